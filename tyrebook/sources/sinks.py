@@ -7,13 +7,17 @@ from typing import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# CSV options that keep text byte for byte: quotes doubled, no trimming, '' kept as ''.
+# CSV options that keep text byte for byte: quotes doubled, no trimming. NULL is
+# written as an empty field and '' as a quoted empty field ("").
 CSV_OPTIONS = {
-    "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"', "emptyValue": "",
-    "nullValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
-    "quoteAll": "false", "multiLine": "true", "lineSep": "\n",
+    "multiLine": "true", "lineSep": "\n",
 }
+CSV_WRITE = {**CSV_OPTIONS, "nullValue": "", "emptyValue": '""'}
+# On reading, an unquoted empty field becomes the marker (then NULL) and "" stays ''.
+CSV_READ = {**CSV_OPTIONS, "nullValue": "\u0001", "emptyValue": ""}
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -66,7 +70,7 @@ def export_csv(df: DataFrame, path: str, hidden: Iterable[str] | None = None,
     out = df.select(*visible_columns(df, hidden))
     if out.isEmpty():
         return out
-    writer = out.write.mode("errorifexists").options(**CSV_OPTIONS)
+    writer = out.write.mode("errorifexists").options(**CSV_WRITE)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.csv(path)
@@ -77,8 +81,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str],
                   partition_by: str | None = None) -> DataFrame:
     """Read an export back with every column as text."""
     schema = ", ".join(f"`{c}` string" for c in columns if c != partition_by)
-    opts = dict(CSV_OPTIONS)
-    df = spark.read.options(**opts).schema(schema).csv(path)
+    df = spark.read.options(**CSV_READ).schema(schema).csv(path)
     if partition_by:
         df = df.withColumn(partition_by, F.col(partition_by))
     return df

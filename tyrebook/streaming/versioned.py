@@ -1,0 +1,49 @@
+"""A keyed table kept current from micro-batches, one Parquet version per batch.
+
+Each batch writes ``<root>/v=<batch_id>`` (replacing rows by key) and the
+newest finished version is the table. A replayed batch finds its version
+already written and skips it, so restarts never apply a batch twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tyrebook.sources.sinks import path_exists
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = keys
+        self.schema = schema
+
+    def _versions(self) -> list[int]:
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(p):
+            return []
+        out = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def current(self) -> DataFrame:
+        versions = self._versions()
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.parquet(f"{self.root}/v={versions[-1]}")
+
+    def upsert(self, batch_id: int, updates: DataFrame) -> None:
+        """Replace rows of the updated keys; skipped if this batch was already applied."""
+        target = f"{self.root}/v={batch_id}"
+        if path_exists(self.spark, f"{target}/_SUCCESS"):
+            return
+        base = self.current()
+        merged = base.join(updates.select(*self.keys), self.keys, "left_anti").unionByName(
+            updates.select(*base.columns))
+        merged.write.mode("overwrite").parquet(target)
