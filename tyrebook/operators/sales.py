@@ -360,3 +360,35 @@ def filter_sales(report: DataFrame, term: str | None = None, status: str | None
         out = out.filter(F.lower("payment_methods_used").contains(method.strip().lower()))
     return date_range(out, "sale_date", start, end)
 
+
+
+AUDITED_FIELDS = ("total_quantity", "total_amount", "amount_paid", "balance", "payment_status",
+                  "payment_method")
+
+
+def reconcile_invoices(invoices: DataFrame, sale_items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Stored header fields that disagree with the values recomputed from lines and payments.
+
+    Covers active invoices with at least one active line; one row per
+    (invoice, field) that differs, values as text (a NULL differs from any value).
+    """
+    totals = sale_totals(sale_items).select(
+        "sale_id", F.col("total_quantity").alias("c_total_quantity"),
+        F.col("total_amount").alias("c_total_amount"))
+    settled = settle_sales(invoices, payments).select(
+        "sale_id", "business_id", F.col("amount_paid").alias("c_amount_paid"),
+        F.col("balance").alias("c_balance"), F.col("payment_status").alias("c_payment_status"),
+        F.col("payment_method").alias("c_payment_method"))
+    heads = active_invoices(invoices).withColumnRenamed("id", "sale_id")
+    j = heads.join(totals, "sale_id", "inner").join(
+        settled.withColumnRenamed("business_id", "_bid"),
+        (heads["sale_id"] == settled["sale_id"]) & heads["business_id"].eqNullSafe(F.col("_bid")),
+        "left").drop(settled["sale_id"]).drop("_bid")
+    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("stored"),
+                               F.col(f"c_{f}").cast("string").alias("computed"))
+                      for f in AUDITED_FIELDS])
+    return (j.select("sale_id", "business_id", F.explode(pairs).alias("p"))
+            .filter(~F.col("p.stored").eqNullSafe(F.col("p.computed")))
+            .select("sale_id", "business_id", F.col("p.field").alias("field"),
+                    F.col("p.stored").alias("stored_value"),
+                    F.col("p.computed").alias("computed_value")))

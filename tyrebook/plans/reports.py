@@ -269,3 +269,7 @@ def clean_contacts(spark, root):
     return cleaned_signups(read_feed(spark, root, "signups")).select(
         "request_id", "business_name", "owner_name", "email", "phone", "country", "complete",
         "email_ok")
+
+
+def reconcile_invoices(spark, root):
+    return sales.reconcile_invoices(*_ledger3(spark, root))
