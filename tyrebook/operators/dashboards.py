@@ -13,7 +13,8 @@ from tyrebook.functions.status import business_status, effective_status, is_acti
 from tyrebook.operators.inventory import stock_by_business, tenant_thresholds
 from tyrebook.schema import BUSINESS_SUSPENDED, LOW_STOCK_DEFAULT, MONEY
 
-ZERO = F.lit(0).cast(MONEY)
+def zero():
+    return F.lit(0).cast(MONEY)
 
 
 def _active_tenant_sales(invoices: DataFrame) -> DataFrame:
@@ -33,17 +34,17 @@ def dashboard(businesses: DataFrame, settings: DataFrame, stock: DataFrame,
                       .cast("long").alias("low_stock_items")))
     sales_agg = (_active_tenant_sales(invoices).groupBy("business_id").agg(
         F.sum(F.coalesce("total_quantity", "quantity_sold", F.lit(0))).cast("long").alias("units_sold"),
-        F.sum(F.coalesce("total_amount", ZERO)).cast(MONEY).alias("total_sales_value"),
-        F.sum(F.coalesce("total_profit", "profit", ZERO)).cast(MONEY).alias("total_profit"),
-        F.sum(F.coalesce("balance", ZERO)).cast(MONEY).alias("outstanding_balance")))
+        F.sum(F.coalesce("total_amount", zero())).cast(MONEY).alias("total_sales_value"),
+        F.sum(F.coalesce("total_profit", "profit", zero())).cast(MONEY).alias("total_profit"),
+        F.sum(F.coalesce("balance", zero())).cast(MONEY).alias("outstanding_balance")))
     return (businesses.select(F.col("id").alias("business_id"))
             .join(stock_agg, "business_id", "left").join(sales_agg, "business_id", "left")
             .select("business_id",
                     F.coalesce("units_in_stock", F.lit(0)).cast("long").alias("units_in_stock"),
                     F.coalesce("units_sold", F.lit(0)).cast("long").alias("units_sold"),
-                    F.coalesce("total_sales_value", ZERO).alias("total_sales_value"),
-                    F.coalesce("total_profit", ZERO).alias("total_profit"),
-                    F.coalesce("outstanding_balance", ZERO).alias("outstanding_balance"),
+                    F.coalesce("total_sales_value", zero()).alias("total_sales_value"),
+                    F.coalesce("total_profit", zero()).alias("total_profit"),
+                    F.coalesce("outstanding_balance", zero()).alias("outstanding_balance"),
                     F.coalesce("low_stock_items", F.lit(0)).cast("long").alias("low_stock_items")))
 
 
@@ -51,8 +52,8 @@ def sales_by_business(invoices: DataFrame) -> DataFrame:
     """Per tenant: count, value and outstanding balance of active sales."""
     return _active_tenant_sales(invoices).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("sales_recorded"),
-        F.sum(F.coalesce("total_amount", ZERO)).cast(MONEY).alias("total_sales_value"),
-        F.sum(F.coalesce("balance", ZERO)).cast(MONEY).alias("outstanding_balance"))
+        F.sum(F.coalesce("total_amount", zero())).cast(MONEY).alias("total_sales_value"),
+        F.sum(F.coalesce("balance", zero())).cast(MONEY).alias("outstanding_balance"))
 
 
 def platform_summary(businesses: DataFrame, users: DataFrame, stock: DataFrame,
@@ -65,28 +66,28 @@ def platform_summary(businesses: DataFrame, users: DataFrame, stock: DataFrame,
         F.when(business_status(status) == "active", 1).otherwise(0).cast("long").alias("active_businesses"),
         F.when(status == BUSINESS_SUSPENDED, 1).otherwise(0).cast("long").alias("suspended_businesses"),
         zero_l.alias("users"), zero_l.alias("stock_records"), zero_l.alias("sales_count"),
-        ZERO.alias("sales_value"), ZERO.alias("outstanding_balance"))
+        zero().alias("sales_value"), zero().alias("outstanding_balance"))
     u = users.select(zero_l.alias("businesses"), zero_l.alias("active_businesses"),
                      zero_l.alias("suspended_businesses"), F.lit(1).cast("long").alias("users"),
                      zero_l.alias("stock_records"), zero_l.alias("sales_count"),
-                     ZERO.alias("sales_value"), ZERO.alias("outstanding_balance"))
+                     zero().alias("sales_value"), zero().alias("outstanding_balance"))
     s = stock.filter(F.col("business_id").isNotNull()).select(
         zero_l.alias("businesses"), zero_l.alias("active_businesses"),
         zero_l.alias("suspended_businesses"), zero_l.alias("users"),
         F.lit(1).cast("long").alias("stock_records"), zero_l.alias("sales_count"),
-        ZERO.alias("sales_value"), ZERO.alias("outstanding_balance"))
+        zero().alias("sales_value"), zero().alias("outstanding_balance"))
     i = _active_tenant_sales(invoices).select(
         zero_l.alias("businesses"), zero_l.alias("active_businesses"),
         zero_l.alias("suspended_businesses"), zero_l.alias("users"),
         zero_l.alias("stock_records"), F.lit(1).cast("long").alias("sales_count"),
-        F.coalesce("total_amount", ZERO).alias("sales_value"),
-        F.coalesce("balance", ZERO).alias("outstanding_balance"))
+        F.coalesce("total_amount", zero()).alias("sales_value"),
+        F.coalesce("balance", zero()).alias("outstanding_balance"))
     cols = ["businesses", "active_businesses", "suspended_businesses", "users", "stock_records",
             "sales_count"]
     return (b.unionByName(u).unionByName(s).unionByName(i)
             .agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in cols],
-                 F.coalesce(F.sum("sales_value"), ZERO).cast(MONEY).alias("sales_value"),
-                 F.coalesce(F.sum("outstanding_balance"), ZERO).cast(MONEY)
+                 F.coalesce(F.sum("sales_value"), zero()).cast(MONEY).alias("sales_value"),
+                 F.coalesce(F.sum("outstanding_balance"), zero()).cast(MONEY)
                  .alias("outstanding_balance")))
 
 
@@ -121,8 +122,8 @@ def business_overview(businesses: DataFrame, settings: DataFrame, stock: DataFra
         F.coalesce("units_in_stock", zl).alias("units_in_stock"),
         F.coalesce("low_stock_items", zl).alias("low_stock_items"),
         F.coalesce("sales_recorded", zl).alias("sales_recorded"),
-        F.coalesce("total_sales_value", ZERO).alias("total_sales_value"),
-        F.coalesce("outstanding_balance", ZERO).alias("outstanding_balance"),
+        F.coalesce("total_sales_value", zero()).alias("total_sales_value"),
+        F.coalesce("outstanding_balance", zero()).alias("outstanding_balance"),
         F.coalesce("last_activity", F.lit("")).alias("last_activity"))
         .orderBy(F.col("date_registered").desc(), F.col("business_id").desc()))
 

@@ -15,7 +15,8 @@ from tyrebook.operators.inventory import tenant_thresholds
 from tyrebook.schema import LOW_STOCK_DEFAULT, MONEY, ledger_schema
 from tyrebook.streaming.versioned import VersionedTable
 
-ZERO = F.lit(0).cast(MONEY)
+def zero():
+    return F.lit(0).cast(MONEY)
 STOCK_SCHEMA = "business_id long, quantity long, lots long"
 SALES_SCHEMA = ("business_id long, units_sold long, total_sales_value decimal(28,2), "
                 "total_profit decimal(28,2), outstanding_balance decimal(28,2)")
@@ -30,9 +31,9 @@ def sales_sums_stream(invoices: DataFrame) -> DataFrame:
     return (invoices.filter(F.col("business_id").isNotNull() & is_active("sale_status"))
             .groupBy("business_id").agg(
                 F.sum(F.coalesce("total_quantity", "quantity_sold", F.lit(0))).cast("long").alias("units_sold"),
-                F.sum(F.coalesce("total_amount", ZERO)).alias("total_sales_value"),
-                F.sum(F.coalesce("total_profit", "profit", ZERO)).alias("total_profit"),
-                F.sum(F.coalesce("balance", ZERO)).alias("outstanding_balance")))
+                F.sum(F.coalesce("total_amount", zero())).alias("total_sales_value"),
+                F.sum(F.coalesce("total_profit", "profit", zero())).alias("total_profit"),
+                F.sum(F.coalesce("balance", zero())).alias("outstanding_balance")))
 
 
 def dashboard_from_state(businesses: DataFrame, settings: DataFrame, stock_counts: DataFrame,
@@ -48,9 +49,9 @@ def dashboard_from_state(businesses: DataFrame, settings: DataFrame, stock_count
             .select("business_id",
                     F.coalesce("units_in_stock", F.lit(0)).cast("long").alias("units_in_stock"),
                     F.coalesce("units_sold", F.lit(0)).cast("long").alias("units_sold"),
-                    F.coalesce("total_sales_value", ZERO).cast(MONEY).alias("total_sales_value"),
-                    F.coalesce("total_profit", ZERO).cast(MONEY).alias("total_profit"),
-                    F.coalesce("outstanding_balance", ZERO).cast(MONEY).alias("outstanding_balance"),
+                    F.coalesce("total_sales_value", zero()).cast(MONEY).alias("total_sales_value"),
+                    F.coalesce("total_profit", zero()).cast(MONEY).alias("total_profit"),
+                    F.coalesce("outstanding_balance", zero()).cast(MONEY).alias("outstanding_balance"),
                     F.coalesce("low_stock_items", F.lit(0)).cast("long").alias("low_stock_items")))
 
 
