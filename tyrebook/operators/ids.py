@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tyrebook.session import checkpoint_root
+from tyrebook.session import materialize
 
 
 def next_id(table: DataFrame, column: str = "id") -> int:
@@ -23,8 +23,7 @@ def next_id(table: DataFrame, column: str = "id") -> int:
 
 def assign_ids(df: DataFrame, order: list, start_id: int, name: str = "new_id") -> DataFrame:
     """Add ``name`` = start_id, start_id + 1, ... following ``order`` (deterministic)."""
-    checkpoint_root(df.sparkSession)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    ordered = materialize(df.orderBy(*order))
     tagged = (ordered.withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id()))
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_m0"))

@@ -27,6 +27,7 @@ from tyrebook.functions.text import is_blank, or_default, strip_or_empty, strip_
 from tyrebook.functions.money import whole_naira
 from tyrebook.operators.ids import assign_ids, invoice_number, next_id
 from tyrebook.operators.sales import ordered_join
+from tyrebook.session import materialize
 from tyrebook.schema import ACTIVE, MONEY, PAYMENT_METHODS, REGULAR, WALK_IN
 from tyrebook.sources.feeds import distinct_requests
 
@@ -130,7 +131,10 @@ def _decide_contended(lines: DataFrame, max_rounds: int) -> DataFrame:
 
     ``lines`` has request_id, business_id, stock_id, requested, quantity.
     """
+    lines = materialize(lines)
     state = lines.select("request_id").distinct().withColumn("state", F.lit(UNDECIDED))
+    if lines.isEmpty():
+        return state
     w = (Window.partitionBy("business_id", "stock_id").orderBy("request_id")
          .rowsBetween(Window.unboundedPreceding, -1))
     for _ in range(max_rounds):
@@ -145,8 +149,8 @@ def _decide_contended(lines: DataFrame, max_rounds: int) -> DataFrame:
                       F.bool_or("fails_any").alias("fails"))
                  .select("request_id", F.when(F.col("state") != UNDECIDED, F.col("state"))
                          .when(F.col("fits"), F.lit(ACCEPT)).when(F.col("fails"), F.lit(REJECT))
-                         .otherwise(F.lit(UNDECIDED)).alias("state"))
-                 .checkpoint(eager=True))
+                         .otherwise(F.lit(UNDECIDED)).alias("state")))
+        state = materialize(state)
         if state.filter(F.col("state") == UNDECIDED).isEmpty():
             return state
     j = lines.join(state, "request_id")
@@ -181,7 +185,7 @@ def admit_sales(requests: DataFrame, stock: DataFrame, max_rounds: int = 8) -> A
     decided = _decide_contended(contended_lines, max_rounds)
     accepted_ids = (in_fold.join(contended_reqs, "request_id", "left_anti")
                     .unionByName(decided.filter(F.col("state") == ACCEPT).select("request_id")))
-    accepted_ids = accepted_ids.checkpoint(eager=True)
+    accepted_ids = materialize(accepted_ids)
     # Over-paid requests are rejected either way; their reason depends on the
     # stock left at their turn by the requests accepted before them.
     over = eligible.filter(F.col("overpaid")).select("request_id")
@@ -242,7 +246,8 @@ def upsert_customers(accepted: DataFrame, customers: DataFrame) -> CustomerUpser
                          ["business_id", "first_request"], next_id(customers), "new_id")
     updates = groups.filter(F.col("match_id").isNotNull()).withColumn("new_id", F.lit(None).cast("long"))
     resolved = inserts.unionByName(updates).withColumn(
-        "customer_id", F.coalesce("match_id", "new_id")).checkpoint(eager=True)
+        "customer_id", F.coalesce("match_id", "new_id"))
+    resolved = materialize(resolved)
     changes = resolved.select("business_id", "phone", "d.name", "d.address", "d.vehicle_type",
                               "d.notes", F.col("match_id").isNull().alias("inserted"))
     upd = resolved.filter(F.col("match_id").isNotNull()).select(
@@ -282,7 +287,7 @@ def post_sales(requests: DataFrame, stock: DataFrame, customers: DataFrame, invo
                sale_items: DataFrame, payments: DataFrame, max_rounds: int = 8) -> Posting:
     """Admit checkout requests and post their invoices, lines, payments, stock and customers."""
     adm = admit_sales(requests, stock, max_rounds)
-    acc = adm.accepted.checkpoint(eager=True)
+    acc = materialize(adm.accepted)
     cust = upsert_customers(acc, customers)
     heads = assign_ids(acc.select("request_id", "business_id"), ["business_id", "request_id"],
                        next_id(invoices), "sale_id")

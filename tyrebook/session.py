@@ -64,3 +64,18 @@ def strip_scheme(path: str) -> str:
 
 def local_path_exists(path: str) -> bool:
     return os.path.exists(strip_scheme(path))
+
+
+def materialize(df):
+    """Cut a DataFrame's lineage with a reliable checkpoint, computing it only once.
+
+    The data is cached while the checkpoint is written (otherwise the write
+    recomputes it), then released; the result reads the checkpoint files in
+    the shared checkpoint folder, so a lost executor does not lose it.
+    """
+    from pyspark import StorageLevel
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

@@ -18,6 +18,7 @@ from tyrebook.operators.posting import post_sales
 from tyrebook.schema import FEED_SCHEMAS
 from tyrebook.sources.feeds import distinct_requests
 from tyrebook.sources.ledger import Ledger
+from tyrebook.session import materialize
 from tyrebook.sources.sinks import path_exists
 
 TABLES = ("stock", "customers", "invoices", "sale_items", "payments")
@@ -66,7 +67,7 @@ def start_posting(spark: SparkSession, requests_stream: DataFrame, base: Ledger,
             fresh = fresh.join(seen.select("request_id"), "request_id", "left_anti")
         else:
             seen = None
-        fresh = fresh.checkpoint(eager=True)
+        fresh = materialize(fresh)
         if fresh.isEmpty():
             return
         if seen is None:
