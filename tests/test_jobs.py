@@ -12,7 +12,7 @@ from tyrebook.operators.ledger_actions import apply_ledger_actions
 from tyrebook.operators.posting import post_sales, upsert_customers
 from tyrebook.operators.tenants import onboard_businesses
 from tyrebook.plans.exports import conform_tables
-from tyrebook.plans.jobs import migrate, migration_report
+from tyrebook.plans.jobs import migrate, migration_counts, migration_diff
 from tyrebook.plans import reports
 from tyrebook.schema import LEDGER_TABLES
 from tyrebook.sources.feeds import read_feed
@@ -24,10 +24,18 @@ def test_migration_rerun_changes_nothing(spark, odd_dir):
     once = migrate(before, noon("06-15"))
     twice = migrate(once, noon("06-15"))
     report = {r["table_name"]: (r["rows_added"], r["rows_changed"])
-              for r in migration_report(once, twice).collect()}
+              for r in migration_diff(once, twice).collect()}
     assert all(v == (0, 0) for v in report.values()), report
 
 
+def test_migration_counts_equal_the_row_diff(spark, odd_dir):
+    before = {n: read_table(spark, odd_dir, n) for n in LEDGER_TABLES}
+    added: dict = {}
+    after = migrate(before, noon("06-15"), added)
+    by_rules = rows_of(migration_counts(before, added["sale_items"], added["payments"]))
+    assert by_rules == rows_of(migration_diff(before, after))
+
+
 def test_ids_do_not_depend_on_partitioning(spark, small_dir):
     reqs = read_feed(spark, small_dir, "sale_requests").select("request_id", "business_id")
     a = assign_ids(reqs.repartition(1), ["business_id", "request_id"], 100, "new_id")

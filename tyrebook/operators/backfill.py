@@ -18,6 +18,10 @@ from tyrebook.operators.ids import assign_ids, invoice_number, next_id
 from tyrebook.schema import ACTIVE, BUSINESS_ACTIVE, MONEY, WALK_IN
 
 MIGRATED_NOTE = "Migrated from old sale payment"
+# Header fields the legacy-header backfill fills when NULL.
+HEADER_FILLS = ("invoice_number", "customer_type", "customer_name", "total_quantity", "total_amount",
+                "total_cost", "total_profit", "payment_method", "amount_paid", "balance",
+                "payment_status", "created_at")
 
 
 def _fill(c: str, default: str):

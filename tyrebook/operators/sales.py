@@ -189,14 +189,36 @@ def cancelled_sales(invoices: DataFrame, sale_items: DataFrame, payments: DataFr
     return sales_report(invoices, sale_items, payments, CANCELLED)
 
 
-def recent_sales(report: DataFrame, k: int | None = 20) -> DataFrame:
-    """The newest k rows of a sales report per tenant; k of 0 or None keeps all."""
+def newest_invoices(invoices: DataFrame, k: int | None = 20) -> DataFrame:
+    """(sale_id, business_id, rank) of each tenant's newest k active invoices.
+
+    Ranking ``row_number() <= k`` lets Spark keep only k rows per tenant in each
+    task before the shuffle, so even the largest tenant sends k rows per task.
+    """
+    heads = (active_invoices(invoices).filter(F.col("business_id").isNotNull())
+             .select(F.col("id").alias("sale_id"), "business_id", "sale_date"))
     w = Window.partitionBy("business_id").orderBy(F.col("sale_date").desc(), F.col("sale_id").desc())
-    ranked = report.withColumn("rank", F.row_number().over(w).cast("long"))
+    ranked = heads.withColumn("rank", F.row_number().over(w).cast("long"))
     if k:
         ranked = ranked.filter(F.col("rank") <= k)
-    return ranked.select("business_id", "rank", "sale_id", "invoice_number", "sale_date",
-                         "total_amount", "outstanding_balance", "payment_status")
+    return ranked.select("sale_id", "business_id", "rank")
+
+
+def recent_sales(invoices: DataFrame, sale_items: DataFrame, payments: DataFrame,
+                 k: int | None = 20) -> DataFrame:
+    """The newest k rows of the sales report per tenant; k of 0 or None keeps all.
+
+    Headers are cut to the newest k first, and only their lines and payments
+    are aggregated.
+    """
+    top = newest_invoices(invoices, k)
+    keep = top.select("sale_id")
+    report = sales_report(invoices.join(keep.withColumnRenamed("sale_id", "id"), "id", "left_semi"),
+                          sale_items.join(keep, "sale_id", "left_semi"),
+                          payments.join(keep, "sale_id", "left_semi"))
+    return (report.join(top, ["sale_id", "business_id"])
+            .select("business_id", "rank", "sale_id", "invoice_number", "sale_date",
+                    "total_amount", "outstanding_balance", "payment_status"))
 
 
 def invoice_index(invoices: DataFrame) -> DataFrame:

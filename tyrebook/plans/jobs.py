@@ -69,24 +69,36 @@ def load_ledger(spark, root):
     return out
 
 
-def migrate(tables: dict[str, DataFrame], now: datetime):
-    """conform, backfill_defaults, backfill_sale_items, backfill_sale_headers, backfill_payments."""
+MIGRATED_TABLES = ("businesses", "business_settings", "invoices", "sale_items", "payments")
+
+
+def migrate(tables: dict[str, DataFrame], now: datetime, added: dict | None = None):
+    """conform, backfill_defaults, backfill_sale_items, backfill_sale_headers, backfill_payments.
+
+    When ``added`` is a dict it receives the backfilled lines and payments.
+    """
     t = {n: conform(df, n) for n, df in tables.items()}
     d = bf.backfill_defaults(t["businesses"], t["invoices"], t["sale_items"], t["payments"],
                              t["business_settings"])
     new_lines, items = bf.backfill_sale_items(d.invoices, d.sale_items)
     _, invoices = bf.backfill_sale_headers(d.invoices, new_lines)
-    _, payments = bf.backfill_payments(invoices, d.payments, now)
+    new_payments, payments = bf.backfill_payments(invoices, d.payments, now)
+    if added is not None:
+        added.update(sale_items=new_lines, payments=new_payments)
     out = dict(t)
     out.update(businesses=d.businesses, business_settings=d.business_settings,
                invoices=invoices, sale_items=items, payments=payments)
     return out
 
 
-def migration_report(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, rows_added, rows_changed) by comparing rows keyed by id."""
+def migration_diff(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, rows_added, rows_changed) by comparing every row keyed by id.
+
+    Exact by definition but joins each table with its previous version; the
+    job itself counts changes from the rules instead (``migration_counts``).
+    """
     parts = []
-    for name in ("businesses", "business_settings", "invoices", "sale_items", "payments"):
+    for name in MIGRATED_TABLES:
         cols = after[name].columns
         a = after[name].select("id", F.struct(*cols).alias("_a"))
         b = before[name].select("id", F.struct(*cols).alias("_b"))
@@ -98,6 +110,51 @@ def migration_report(before: dict[str, DataFrame], after: dict[str, DataFrame])
             F.lit(name).alias("table_name"),
             F.coalesce("rows_added", F.lit(0)).cast("long").alias("rows_added"),
             F.coalesce("rows_changed", F.lit(0)).cast("long").alias("rows_changed")))
+    return _union_all(parts)
+
+
+def migration_counts(before: dict[str, DataFrame], new_lines: DataFrame,
+                     new_payments: DataFrame) -> DataFrame:
+    """(table_name, rows_added, rows_changed) counted from what each rule touches.
+
+    A status rule changes the rows whose status is NULL or ''; the settings
+    rule the rows without a tenant; the header backfill the selected legacy
+    invoices with at least one NULL among the fields it fills (every fill
+    value is non-NULL). Added rows are the backfilled lines and payments.
+    """
+    t = {n: conform(before[n], n) for n in MIGRATED_TABLES}
+
+    def blank(c):
+        return F.coalesce(F.col(c) == "", F.lit(True))
+
+    def count(df, cond, name, added=None):
+        out = df.agg(F.sum(cond.cast("long")).alias("c")).select(
+            F.lit(name).alias("table_name"), F.lit(0).cast("long").alias("rows_added"),
+            F.coalesce("c", F.lit(0)).cast("long").alias("rows_changed"))
+        if added is not None:
+            n = added.agg(F.count(F.lit(1)).alias("n"))
+            out = out.unionByName(n.select(F.lit(name).alias("table_name"),
+                                           F.col("n").cast("long").alias("rows_added"),
+                                           F.lit(0).cast("long").alias("rows_changed")))
+        return out
+
+    legacy = new_lines.select(F.col("sale_id").alias("id"), F.lit(True).alias("_legacy"))
+    inv = t["invoices"].join(legacy, "id", "left")
+    gaps = F.lit(False)
+    for c in bf.HEADER_FILLS:
+        gaps = gaps | F.col(c).isNull()
+    inv_changed = blank("sale_status") | (F.coalesce(F.col("_legacy"), F.lit(False)) & gaps)
+    parts = [count(t["businesses"], blank("status"), "businesses"),
+             count(t["business_settings"], F.col("business_id").isNull(), "business_settings"),
+             count(inv, inv_changed, "invoices"),
+             count(t["sale_items"], blank("item_status"), "sale_items", new_lines),
+             count(t["payments"], blank("payment_status"), "payments", new_payments)]
+    return (_union_all(parts).groupBy("table_name")
+            .agg(F.sum("rows_added").cast("long").alias("rows_added"),
+                 F.sum("rows_changed").cast("long").alias("rows_changed")))
+
+
+def _union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -108,10 +165,13 @@ def migrate_ledger(spark, root, now: datetime = MIGRATION_NOW):
     """Startup migration; writes the five migrated tables and reports rows added and changed."""
     run = _run(spark, "migrate_ledger")
     before = {n: read_table(spark, root, n) for n in LEDGER_TABLES}
-    after = migrate(before, now)
-    saved = {n: run.save(n, after[n]) for n in
-             ("businesses", "business_settings", "invoices", "sale_items", "payments")}
-    return run.save("report", migration_report(before, saved))
+    added: dict = {}
+    after = migrate(before, now, added)
+    new_lines = run.save("added/sale_items", added["sale_items"])
+    new_payments = run.save("added/payments", added["payments"])
+    for n in MIGRATED_TABLES:
+        run.save(n, after[n])
+    return run.save("report", migration_counts(before, new_lines, new_payments))
 
 
 def backfill_defaults(spark, root):

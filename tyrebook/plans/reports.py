@@ -95,7 +95,7 @@ def cancelled_sales(spark, root):
 
 
 def recent_sales(spark, root):
-    return sales.recent_sales(sales.sales_report(*_ledger3(spark, root)), k=20)
+    return sales.recent_sales(*_ledger3(spark, root), k=20)
 
 
 def filter_sales(spark, root):
