@@ -168,10 +168,10 @@ class Admission:
 
 
 def admit_sales(requests: DataFrame, stock: DataFrame, max_rounds: int = 8) -> Admission:
-    reqs = distinct_requests(requests)
-    static = _static_reasons(reqs, stock)
+    reqs = materialize(distinct_requests(requests))
+    static = materialize(_static_reasons(reqs, stock))
     lots = stock.select(F.col("id").alias("stock_id"), "business_id", "quantity")
-    dem = demand(request_lines(reqs)).join(lots, ["stock_id", "business_id"], "inner")
+    dem = materialize(demand(request_lines(reqs)).join(lots, ["stock_id", "business_id"], "inner"))
     eligible = static.filter(F.col("static_reason").isNull())
     in_fold = eligible.filter(~F.col("overpaid")).select("request_id")
     fold_dem = dem.join(in_fold, "request_id", "left_semi")
