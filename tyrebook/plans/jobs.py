@@ -188,7 +188,10 @@ def backfill_sale_items(spark, root):
     new, table = bf.backfill_sale_items(t.invoices, t.sale_items)
     run = _run(spark, "backfill_sale_items")
     run.save("sale_items", table)
-    return run.save("new_lines", new).drop("id")
+    return run.save("new_lines", new).select(
+        "sale_id", "business_id", "stock_id", "size", "brand", "pattern_model", "condition",
+        "quantity_sold", "selling_price", "buying_price", "line_total", "line_cost", "line_profit",
+        "item_status")
 
 
 def backfill_sale_headers(spark, root):
@@ -207,7 +210,9 @@ def backfill_payments(spark, root, now: datetime = MIGRATION_NOW):
     new, table = bf.backfill_payments(invoices, t.payments, now)
     run = _run(spark, "backfill_payments")
     run.save("payments", table)
-    return run.save("new_payments", new).drop("id", "cancelled_at")
+    return run.save("new_payments", new).select(
+        "sale_id", "business_id", "payment_date", "payment_method", "amount_paid", "payment_note",
+        "created_at", "payment_status")
 
 
 def adopt_orphans(spark, root):

@@ -5,8 +5,6 @@ state it keeps current.
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from tyrebook.session import new_run_dir
 from tyrebook.sources.ledger import Ledger, read_table
 from tyrebook.streaming.dashboard import dashboard_from_state, start_dashboard, table_file_stream
@@ -14,6 +12,11 @@ from tyrebook.streaming.posting import requests_file_stream, start_posting
 from tyrebook.streaming.settle import payments_file_stream, settle_from_totals, start_settlement
 
 
+SUMMARY_SCHEMA = ("request_id long, business_id long, total_quantity long, total_amount decimal(18,2), "
+                  "total_cost decimal(18,2), total_profit decimal(18,2), amount_paid decimal(18,2), "
+                  "balance decimal(18,2), payment_status string, line_count long, payment_count long")
+
+
 def _glob(root: str, table: str) -> str:
     """A glob naming one table file, so a file stream can read it."""
     return f"{root.rstrip('/')}/{table}.parque[t]"
@@ -49,5 +52,5 @@ def stream_post_sales(spark, root, max_files: int | None = None):
     q.awaitTermination()
     last = state.latest()
     if last is None:
-        return spark.createDataFrame([], "request_id long").withColumn("business_id", F.lit(None))
+        return spark.createDataFrame([], SUMMARY_SCHEMA)
     return state.read(last, "summary")
