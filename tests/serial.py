@@ -67,36 +67,38 @@ def serial_admission(root: str) -> dict[int, str | None]:
 
 def serial_ledger_actions(root: str) -> dict[int, str | None]:
     reqs = _rows(root, "SELECT DISTINCT ON (request_id) * FROM '@/ledger_requests.parquet' ORDER BY request_id")
-    inv = {(r["id"], r["business_id"]): r["sale_status"]
-           for r in _rows(root, "SELECT id, business_id, sale_status FROM '@/invoices.parquet'")}
+    tenant, status = {}, {}
+    for r in _rows(root, "SELECT id, business_id, sale_status FROM '@/invoices.parquet'"):
+        tenant[r["id"]], status[r["id"]] = r["business_id"], r["sale_status"]
     pay = {(r["id"], r["business_id"]): [r["sale_id"], _active(r["payment_status"])]
            for r in _rows(root, "SELECT id, business_id, sale_id, payment_status FROM '@/payments.parquet'")}
     out = {}
     for r in reqs:
         b, t, a = r["business_id"], r["target_id"], r["action"]
+        known = t in status and tenant[t] == b
         reason = None
         if a == "cancel_sale":
-            if (t, b) not in inv:
+            if not known:
                 reason = "unknown_sale"
-            elif inv[(t, b)] == "Cancelled":
+            elif status[t] == "Cancelled":
                 reason = "already_cancelled"
             else:
-                inv[(t, b)] = "Cancelled"
-                for k, v in pay.items():
-                    if v[0] == t and k[1] == b:
+                status[t] = "Cancelled"
+                for v in pay.values():
+                    if v[0] == t:
                         v[1] = False
         elif a == "record_payment":
             if r["amount_paid"] is None or r["amount_paid"] <= 0:
                 reason = "invalid_amount"
             elif r["payment_method"] not in METHODS:
                 reason = "invalid_method"
-            elif (t, b) not in inv or not _active(inv[(t, b)]):
+            elif not known or not _active(status[t]):
                 reason = "unknown_sale"
         elif a == "remove_payment":
             p = pay.get((t, b))
             if p is None or not p[1]:
                 reason = "unknown_payment"
-            elif (p[0], b) not in inv or not _active(inv[(p[0], b)]):
+            elif p[0] not in status or not _active(status[p[0]]):
                 reason = "inactive_sale"
             else:
                 del pay[(t, b)]

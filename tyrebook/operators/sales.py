@@ -112,16 +112,16 @@ def sale_totals(sale_items: DataFrame) -> DataFrame:
 
 
 def method_summaries(payments: DataFrame) -> DataFrame:
-    """(sale_id, business_id, paid, summary) over active payments.
+    """(sale_id, paid, summary) over an invoice's active payments.
 
     Payments are summed per method, then the methods are listed by their
     first payment id as '{method} ₦{sum}'.
     """
     per_method = (active_payments(payments)
-                  .groupBy("sale_id", "business_id", "payment_method")
+                  .groupBy("sale_id", "payment_method")
                   .agg(F.sum("amount_paid").alias("amount"), F.min("id").alias("first_id")))
     entry = F.concat(F.col("payment_method"), F.lit(" "), whole_naira("amount"))
-    return per_method.groupBy("sale_id", "business_id").agg(
+    return per_method.groupBy("sale_id").agg(
         F.sum("amount").cast(MONEY).alias("paid"),
         ordered_join(F.col("first_id"), entry).alias("summary"))
 
@@ -134,18 +134,15 @@ def _join_children(headers: DataFrame, children: DataFrame) -> DataFrame:
 
 
 def payment_method_summary(invoices: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per invoice: the per-method summary text stored on the header ('' without payments)."""
+    """Per invoice: the per-method summary text of its payments ('' without any)."""
     heads = invoices.select(F.col("id").alias("sale_id"), "business_id")
-    return (_join_children(heads, method_summaries(payments))
+    return (heads.join(method_summaries(payments), "sale_id", "left")
             .select("sale_id", "business_id", F.coalesce("summary", F.lit("")).alias("summary")))
 
 
-def settle_sales(invoices: DataFrame, payments: DataFrame) -> DataFrame:
-    """Recompute paid, balance, overpayment, status and method summary of active invoices."""
-    heads = active_invoices(invoices).select(
-        F.col("id").alias("sale_id"), "business_id",
-        F.coalesce("total_amount", F.lit(0)).cast(MONEY).alias("_total"))
-    j = _join_children(heads, method_summaries(payments))
+def settled(heads: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Settlement columns for headers (sale_id, business_id, _total) and their summaries."""
+    j = heads.join(summaries, "sale_id", "left")
     paid = F.coalesce("paid", F.lit(0)).cast(MONEY)
     balance, status, over = settlement(F.col("_total"), paid)
     return j.select("sale_id", "business_id", paid.alias("amount_paid"), balance.alias("balance"),
@@ -153,6 +150,14 @@ def settle_sales(invoices: DataFrame, payments: DataFrame) -> DataFrame:
                     F.coalesce("summary", F.lit("")).alias("payment_method"))
 
 
+def settle_sales(invoices: DataFrame, payments: DataFrame) -> DataFrame:
+    """Recompute paid, balance, overpayment, status and method summary of active invoices."""
+    heads = active_invoices(invoices).select(
+        F.col("id").alias("sale_id"), "business_id",
+        F.coalesce("total_amount", F.lit(0)).cast(MONEY).alias("_total"))
+    return settled(heads, method_summaries(payments))
+
+
 def sales_report(invoices: DataFrame, sale_items: DataFrame, payments: DataFrame,
                  sale_status: str = ACTIVE) -> DataFrame:
     """One row per tenant invoice in a lifecycle status, with line and payment texts."""
@@ -346,14 +351,14 @@ def receipts(invoices: DataFrame, sale_items: DataFrame, businesses: DataFrame,
     """One printable receipt record per active tenant invoice."""
     heads = (active_invoices(invoices).filter(F.col("business_id").isNotNull())
              .withColumnRenamed("id", "sale_id"))
-    lines = (active_lines(sale_items).groupBy(*SALE_KEYS)
+    lines = (active_lines(sale_items).groupBy("sale_id")
              .agg(F.array_sort(F.collect_list(F.struct(F.col("id").alias("k"),
                                                         receipt_line_text().alias("t"))))
                   .alias("_lines")))
     eff = effective_settings(businesses, settings).select(
         "business_id", F.col("business_name").alias("_bname"), "business_phone",
         "business_address", "receipt_footer")
-    j = _join_children(heads, lines).join(eff, "business_id", "left")
+    j = heads.join(lines, "sale_id", "left").join(eff, "business_id", "left")
     zero = F.lit(0).cast(MONEY)
     return j.select(
         "sale_id", "business_id", "invoice_number", "sale_date",

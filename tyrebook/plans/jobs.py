@@ -247,7 +247,7 @@ def record_payments(spark, root):
     _write_actions(run, res, ("invoices", "payments"))
     inv = run.load("invoices").select(F.col("id").alias("sale_id"), "business_id", "amount_paid",
                                       "balance", "payment_status", "payment_method")
-    return run.save("report", res.touched.join(inv, ["sale_id", "business_id"]))
+    return run.save("report", res.touched.select("sale_id").join(inv, "sale_id"))
 
 
 def remove_payments(spark, root):

@@ -1,17 +1,17 @@
 -- Paid, balance, overpayment, status and method summary of every active invoice.
 WITH m AS (
-  SELECT sale_id, business_id, payment_method, sum(amount_paid) AS amount, min(id) AS first_id
+  SELECT sale_id, payment_method, sum(amount_paid) AS amount, min(id) AS first_id
   FROM payments WHERE coalesce(nullif(payment_status, ''), 'Active') = 'Active'
-  GROUP BY sale_id, business_id, payment_method
+  GROUP BY sale_id, payment_method
 ), s AS (
-  SELECT sale_id, business_id, CAST(sum(amount) AS DECIMAL(18,2)) AS paid,
+  SELECT sale_id, CAST(sum(amount) AS DECIMAL(18,2)) AS paid,
          string_agg(payment_method || ' ₦' || format('{:,}', CAST(round_even(amount, 0) AS BIGINT)), '; '
                     ORDER BY first_id) AS summary
-  FROM m GROUP BY sale_id, business_id
+  FROM m GROUP BY sale_id
 ), j AS (
   SELECT i.id AS sale_id, i.business_id, CAST(coalesce(i.total_amount, 0) AS DECIMAL(18,2)) AS total,
          coalesce(s.paid, CAST(0 AS DECIMAL(18,2))) AS paid, coalesce(s.summary, '') AS summary
-  FROM invoices i LEFT JOIN s ON s.sale_id = i.id AND s.business_id IS NOT DISTINCT FROM i.business_id
+  FROM invoices i LEFT JOIN s ON s.sale_id = i.id
   WHERE coalesce(nullif(i.sale_status, ''), 'Active') = 'Active'
 )
 SELECT sale_id, business_id, paid AS amount_paid,

@@ -11,51 +11,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tyrebook.functions.money import whole_naira
-from tyrebook.functions.status import is_active, settlement
-from tyrebook.operators.sales import _join_children, active_invoices, ordered_join
+from tyrebook.functions.status import is_active
+from tyrebook.operators.sales import active_invoices, ordered_join, settled
 from tyrebook.schema import MONEY, ledger_schema
 from tyrebook.streaming.versioned import VersionedTable
 
-TOTALS_SCHEMA = ("sale_id long, business_id long, payment_method string, amount decimal(28,2), "
-                 "first_id long")
+TOTALS_SCHEMA = "sale_id long, payment_method string, amount decimal(28,2), first_id long"
 
 
 def method_totals_stream(payments: DataFrame) -> DataFrame:
     return (payments.filter(is_active("payment_status"))
-            .groupBy("sale_id", "business_id", "payment_method")
+            .groupBy("sale_id", "payment_method")
             .agg(F.sum("amount_paid").alias("amount"), F.min("id").alias("first_id")))
 
 
 def settle_from_totals(invoices: DataFrame, totals: DataFrame) -> DataFrame:
     """settle_sales computed from per-method totals."""
-    per_sale = totals.groupBy("sale_id", "business_id").agg(
+    per_sale = totals.groupBy("sale_id").agg(
         F.sum("amount").cast(MONEY).alias("paid"),
         ordered_join(F.col("first_id"), F.concat(F.col("payment_method"), F.lit(" "),
                                                  whole_naira("amount"))).alias("summary"))
     heads = active_invoices(invoices).select(
         F.col("id").alias("sale_id"), "business_id",
         F.coalesce("total_amount", F.lit(0)).cast(MONEY).alias("_total"))
-    j = _join_children(heads, per_sale)
-    paid = F.coalesce("paid", F.lit(0)).cast(MONEY)
-    balance, status, over = settlement(F.col("_total"), paid)
-    return j.select("sale_id", "business_id", paid.alias("amount_paid"), balance.alias("balance"),
-                    over.alias("overpayment"), status.alias("payment_status"),
-                    F.coalesce("summary", F.lit("")).alias("payment_method"))
+    return settled(heads, per_sale)
 
 
 def start_settlement(spark: SparkSession, payments_stream: DataFrame, invoices: DataFrame,
                      state_root: str, checkpoint: str, trigger_once: bool = True):
     """Start the settlement stream; returns (query, totals table)."""
-    totals = VersionedTable(spark, f"{state_root}/method_totals",
-                            ["sale_id", "business_id", "payment_method"], TOTALS_SCHEMA)
+    totals = VersionedTable(spark, f"{state_root}/method_totals", ["sale_id", "payment_method"],
+                            TOTALS_SCHEMA)
     headers_root = f"{state_root}/headers"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         totals.upsert(batch_id, batch)
-        touched = batch.select("sale_id", "business_id").distinct()
-        current = totals.current().join(touched, ["sale_id", "business_id"], "left_semi")
-        settle_from_totals(invoices.join(touched.withColumnRenamed("sale_id", "id"),
-                                         ["id", "business_id"], "left_semi"), current) \
+        touched = batch.select("sale_id").distinct()
+        current = totals.current().join(touched, "sale_id", "left_semi")
+        settle_from_totals(invoices.join(touched.withColumnRenamed("sale_id", "id"), "id",
+                                         "left_semi"), current) \
             .write.mode("overwrite").parquet(f"{headers_root}/batch={batch_id}")
 
     writer = (method_totals_stream(payments_stream).writeStream.outputMode("update")
