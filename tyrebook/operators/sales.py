@@ -127,10 +127,12 @@ def method_summaries(payments: DataFrame) -> DataFrame:
 
 
 def _join_children(headers: DataFrame, children: DataFrame) -> DataFrame:
-    """Left join per-invoice aggregates on sale id and (NULL-safe) tenant."""
-    c = children.withColumnRenamed("sale_id", "_sid").withColumnRenamed("business_id", "_bid")
-    cond = (headers["sale_id"] == c["_sid"]) & headers["business_id"].eqNullSafe(c["_bid"])
-    return headers.join(c, cond, "left").drop("_sid", "_bid")
+    """Left join per-(invoice, tenant) aggregates onto tenant headers.
+
+    A plain equi-join on the aggregation keys, so aggregates that were
+    hash-partitioned by (sale_id, business_id) are joined without another shuffle.
+    """
+    return headers.join(children, ["sale_id", "business_id"], "left")
 
 
 def payment_method_summary(invoices: DataFrame, payments: DataFrame) -> DataFrame:
