@@ -8,9 +8,10 @@ lots are decided by joins. Requests on over-demanded ("contended") lots are
 decided in rounds: with U undecided, a request whose demand fits even if all
 earlier undecided requests were accepted is accepted, and one whose demand
 does not fit even if they were all rejected is rejected. The earliest
-undecided request is always decided, and real feeds settle in a few rounds;
-whatever is left after ``max_rounds`` is folded in order per tenant over
-narrow (request, lot, units) rows.
+undecided request of every group of competing requests is decided in each
+round, and real feeds settle in a few rounds; whatever is left after
+``max_rounds`` is folded in request order per connected group of requests
+and lots, over narrow (request, lot, units) rows.
 """
 
 from __future__ import annotations
@@ -110,7 +111,7 @@ def _static_reasons(requests: DataFrame, stock: DataFrame) -> DataFrame:
 
 
 def _fold_contended(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Serial admission of one tenant's undecided requests on contended lots."""
+    """Serial admission of one component's requests on its contended lots."""
     left = dict(zip(pdf["stock_id"], pdf["left"]))
     out = []
     for rid, grp in pdf.sort_values(["request_id", "stock_id"]).groupby("request_id", sort=True):
@@ -153,12 +154,51 @@ def _decide_contended(lines: DataFrame, max_rounds: int) -> DataFrame:
         state = materialize(state)
         if state.filter(F.col("state") == UNDECIDED).isEmpty():
             return state
-    j = lines.join(state, "request_id")
-    folded = (j.select("business_id", "request_id", "stock_id", "requested",
-                       F.col("quantity").alias("left"), "state")
-              .groupBy("business_id")
-              .applyInPandas(_fold_contended, "request_id long, state int"))
-    return folded
+    return _fold_components(lines, state)
+
+
+def lot_components(edges: DataFrame) -> DataFrame:
+    """(request_id, component) for the graph linking requests to the lots they share.
+
+    Min-label propagation: every request starts with its own id as label, a
+    lot takes the smallest label of its requests and a request the smallest
+    label of its lots, until nothing changes (labels only fall, so this ends
+    within the graph's diameter). Each pass is two groupings over the edges,
+    with lineage cut by a checkpoint.
+    """
+    e = edges.select("request_id", "business_id", "stock_id").distinct()
+    labels = e.select("request_id").distinct().withColumn("component", F.col("request_id"))
+    while True:
+        lot_min = (e.join(labels, "request_id").groupBy("business_id", "stock_id")
+                   .agg(F.min("component").alias("lot_label")))
+        new = (e.join(lot_min, ["business_id", "stock_id"]).groupBy("request_id")
+               .agg(F.min("lot_label").alias("component")))
+        new = materialize(new)
+        moved = new.join(labels.withColumnRenamed("component", "old"), "request_id") \
+            .filter(F.col("component") != F.col("old"))
+        labels = new
+        if moved.isEmpty():
+            break
+    return labels
+
+
+def _fold_components(lines: DataFrame, state: DataFrame) -> DataFrame:
+    """Decide the still-undecided requests by a serial fold per lot component.
+
+    A component holds the requests that compete for the same lots, directly or
+    through each other; decided requests in it keep their state and only
+    consume (accepted) or skip (rejected).
+    """
+    undecided = state.filter(F.col("state") == UNDECIDED).select("request_id")
+    lots = lines.join(undecided, "request_id", "left_semi").select("business_id", "stock_id").distinct()
+    involved = lines.join(lots, ["business_id", "stock_id"], "left_semi")
+    comp = lot_components(involved)
+    rows = (involved.join(state, "request_id").join(comp, "request_id")
+            .select("component", "request_id", "stock_id", "requested",
+                    F.col("quantity").alias("left"), "state"))
+    folded = rows.groupBy("component").applyInPandas(_fold_contended, "request_id long, state int")
+    others = state.join(folded.select("request_id"), "request_id", "left_anti")
+    return others.unionByName(folded)
 
 
 @dataclass
