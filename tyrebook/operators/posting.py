@@ -276,6 +276,7 @@ def upsert_customers(accepted: DataFrame, customers: DataFrame) -> CustomerUpser
                   F.min("request_id").alias("first_request"),
                   F.min_by(F.col("submitted_at"), F.col("request_id")).alias("first_at")))
     existing = (customers.filter((F.col("customer_type") == REGULAR) & F.col("business_id").isNotNull())
+                .join(keyed.select("business_id", "phone"), ["business_id", "phone"], "left_semi")
                 .groupBy("business_id", "phone").agg(F.max("id").alias("match_id")))
     keyed = keyed.join(existing, ["business_id", "phone"], "left")
     blank = reg.filter(F.col("phone") == "").select(
