@@ -421,3 +421,24 @@ def reconcile_invoices(invoices: DataFrame, sale_items: DataFrame, payments: Dat
             .select("sale_id", "business_id", F.col("p.field").alias("field"),
                     F.col("p.stored").alias("stored_value"),
                     F.col("p.computed").alias("computed_value")))
+
+
+AGING_BUCKETS = ("no promise", "not due", "1-30", "31-60", "61-90", "over 90")
+
+
+def aged_receivables(outstanding: DataFrame, as_of: date) -> DataFrame:
+    """Outstanding balances per tenant by days past the promised date, as of a date.
+
+    Invoices without a promised date form their own bucket; a promise on or
+    after ``as_of`` is not yet due.
+    """
+    late = F.datediff(F.lit(as_of), F.col("promised_payment_date"))
+    bucket = (F.when(F.col("promised_payment_date").isNull(), "no promise")
+              .when(late <= 0, "not due").when(late <= 30, "1-30").when(late <= 60, "31-60")
+              .when(late <= 90, "61-90").otherwise("over 90"))
+    order = F.array_position(F.array(*[F.lit(b) for b in AGING_BUCKETS]), F.col("bucket"))
+    return (outstanding.withColumn("bucket", bucket)
+            .groupBy("business_id", "bucket")
+            .agg(F.count(F.lit(1)).alias("invoices"),
+                 F.sum("outstanding_balance").cast(MONEY).alias("balance"))
+            .orderBy("business_id", order))

@@ -273,3 +273,8 @@ def clean_contacts(spark, root):
 
 def reconcile_invoices(spark, root):
     return sales.reconcile_invoices(*_ledger3(spark, root))
+
+
+def aged_receivables(spark, root):
+    out = sales.outstanding_balances(_t(spark, root, "invoices"), _t(spark, root, "sale_items"))
+    return sales.aged_receivables(out, AS_OF)
