@@ -95,6 +95,7 @@ def test_last_activity(g):
 
 
 def _requests(spark, rows):
+    # Checkout requests made up for the test.
     base = dict(customer_type="Walk-in Customer", confirm_overpayment=False, payments=[],
                 sale_date=day("06-15"), submitted_at=noon("06-15"))
     return frame(spark, "sale_requests", [{**base, **r} for r in rows])
@@ -111,6 +112,7 @@ def test_admission_is_serial(spark, g):
 
 
 def _ledger_requests(spark, rows):
+    # Ledger actions made up for the test.
     return frame(spark, "ledger_requests", [{"submitted_at": noon("06-15"), **r} for r in rows])
 
 

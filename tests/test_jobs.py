@@ -67,6 +67,7 @@ def test_post_then_cancel_restores_stock(spark, small_dir):
 
 
 def test_intake_rules(spark, small_dir):
+    # Stock submissions made up for the test, one per rejection rule.
     base = dict(business_id=1, size="205/55 R16", brand="Acme", condition="New", quantity=2,
                 buying_price="1,000", selling_price="₦1,200", submitted_at=noon("06-15"))
     rows = [dict(base, request_id=1), dict(base, request_id=1),
@@ -84,6 +85,7 @@ def test_intake_rules(spark, small_dir):
 
 
 def test_customer_upsert(spark):
+    # Customers, names and phones below are made up for the test.
     customers = frame(spark, "customers", [dict(id=5, business_id=1, customer_type="Regular Customer",
                                                 name="Old", phone="080", created_at=noon("01-01"))])
     reg = dict(business_id=1, customer_type="Regular Customer", confirm_overpayment=False, lines=[],
@@ -103,6 +105,7 @@ def test_customer_upsert(spark):
 
 
 def test_onboarding(spark):
+    # Sign-ups and e-mail addresses below are made up for the test.
     g = golden(spark)
     base = dict(business_name="Shop", owner_name="Ada", phone="1", country="NG", accepted_terms=True,
                 submitted_at=noon("06-15"))
