@@ -60,8 +60,12 @@ def test_checkout_stream_with_late_and_repeated_requests(spark, small_dir):
     lo, hi = ids[len(ids) // 3], ids[2 * len(ids) // 3]
     rid = F.col("request_id")
     glob = _chunks(reqs, f"{run}/in", [rid < lo, rid >= hi, (rid >= lo) & (rid < hi), rid < lo])
-    q, state = start_posting(spark, requests_file_stream(spark, glob, 1), t, f"{run}/state", f"{run}/cp")
+    q, log = start_posting(spark, requests_file_stream(spark, glob, 1), t, f"{run}/state", f"{run}/cp")
     q.awaitTermination()
-    got = state.read(state.latest(), "summary")
-    want = post_sales(reqs, t.stock, t.customers, t.invoices, t.sale_items, t.payments).summary
-    assert rows_of(got) == rows_of(want)
+    want = post_sales(reqs, t.stock, t.customers, t.invoices, t.sale_items, t.payments)
+    assert rows_of(log.summary()) == rows_of(want.summary)
+    now = log.current()
+    assert rows_of(now["stock"].select("id", "quantity")) == rows_of(want.stock.select("id", "quantity"))
+    assert now["invoices"].count() == want.invoices.count()
+    assert rows_of(now["customers"].drop("id", "created_at")) == \
+        rows_of(want.customers.drop("id", "created_at"))

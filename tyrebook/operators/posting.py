@@ -260,6 +260,8 @@ class CustomerUpsert:
     customers: DataFrame   # the new customers table
     changes: DataFrame     # business_id, phone, name, address, vehicle_type, notes, inserted
     links: DataFrame       # request_id, customer_id for regular requests
+    inserted: DataFrame    # new customer rows
+    updated: DataFrame     # id, name, address, vehicle_type, notes of matched customers
 
 
 def upsert_customers(accepted: DataFrame, customers: DataFrame) -> CustomerUpsert:
@@ -309,7 +311,10 @@ def upsert_customers(accepted: DataFrame, customers: DataFrame) -> CustomerUpser
         ["business_id", "phone"]).select("request_id", "customer_id")
     links_blank = resolved.filter(F.col("phone") == "").select(
         F.col("first_request").alias("request_id"), "customer_id")
-    return CustomerUpsert(table, changes, links_keyed.unionByName(links_blank))
+    updated = upd.select("id", F.col("_n").alias("name"), F.col("_a").alias("address"),
+                         F.col("_v").alias("vehicle_type"), F.col("_o").alias("notes"))
+    return CustomerUpsert(table, changes, links_keyed.unionByName(links_blank),
+                          new_rows.select(*customers.columns), updated)
 
 
 @dataclass
@@ -322,6 +327,12 @@ class Posting:
     sale_items: DataFrame
     payments: DataFrame
     customer_changes: DataFrame
+    new_invoices: DataFrame     # rows appended to each table
+    new_lines: DataFrame
+    new_payments: DataFrame
+    sold: DataFrame             # id, business_id, units taken from each lot
+    new_customers: DataFrame
+    updated_customers: DataFrame
 
 
 def post_sales(requests: DataFrame, stock: DataFrame, customers: DataFrame, invoices: DataFrame,
@@ -400,9 +411,11 @@ def post_sales(requests: DataFrame, stock: DataFrame, customers: DataFrame, invo
                        F.col("_status").alias("payment_status"),
                        F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count"),
                        F.coalesce("payment_count", F.lit(0)).cast("long").alias("payment_count"))
+    appended = (new_invoices.select(*invoices.columns), new_lines.select(*sale_items.columns),
+                new_pays.select(*payments.columns))
     return Posting(
         adm.decisions, summary, new_stock, cust.customers,
-        invoices.unionByName(new_invoices.select(*invoices.columns)),
-        sale_items.unionByName(new_lines.select(*sale_items.columns)),
-        payments.unionByName(new_pays.select(*payments.columns)),
-        cust.changes)
+        invoices.unionByName(appended[0]), sale_items.unionByName(appended[1]),
+        payments.unionByName(appended[2]), cust.changes, *appended,
+        sold.select("id", "business_id", F.col("_sold").alias("units")),
+        cust.inserted, cust.updated)

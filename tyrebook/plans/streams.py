@@ -47,10 +47,8 @@ def stream_dashboard(spark, root, max_files: int | None = None):
 def stream_post_sales(spark, root, max_files: int | None = None):
     run = new_run_dir(spark, "stream_post_sales")
     base = Ledger.load(spark, root)
-    q, state = start_posting(spark, requests_file_stream(spark, _glob(root, "sale_requests"), max_files),
-                             base, f"{run}/state", f"{run}/checkpoint")
+    q, log = start_posting(spark, requests_file_stream(spark, _glob(root, "sale_requests"), max_files),
+                           base, f"{run}/state", f"{run}/checkpoint")
     q.awaitTermination()
-    last = state.latest()
-    if last is None:
-        return spark.createDataFrame([], SUMMARY_SCHEMA)
-    return state.read(last, "summary")
+    summary = log.summary()
+    return summary if summary is not None else spark.createDataFrame([], SUMMARY_SCHEMA)

@@ -2,100 +2,152 @@
 
 Each micro-batch drops requests already seen (repeats may arrive in later
 batches). When every new request comes after all earlier ones in request_id
-order, the batch is posted on top of the tables the previous batch left;
-otherwise (a late request must take its place in the order) everything seen
-so far is posted again from the starting tables. Each batch writes one
-complete version of the tables, finished by a marker, so a replayed batch is
-skipped and a restart resumes from the last finished version.
+order, the batch is posted on top of the current state; otherwise (a late
+request must take its place in the order) everything seen so far is posted
+again from the starting tables and the batch is marked as a reset.
+
+Only changes are written, one folder per batch: appended invoices, lines,
+payments and customers, customer updates, and units taken from each lot. The
+current tables are the starting tables plus the changes of the batches since
+the last reset. A batch's folder is finished by a marker, so a replayed batch
+is skipped and a restart resumes from the last finished batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tyrebook.operators.posting import post_sales
 from tyrebook.schema import FEED_SCHEMAS
+from tyrebook.session import materialize
 from tyrebook.sources.feeds import distinct_requests
 from tyrebook.sources.ledger import Ledger
-from tyrebook.session import materialize
 from tyrebook.sources.sinks import path_exists
 
-TABLES = ("stock", "customers", "invoices", "sale_items", "payments")
+CHANGES = ("requests", "summary", "decisions", "new_invoices", "new_lines", "new_payments", "sold",
+           "new_customers", "updated_customers")
+
 
+class PostingLog:
+    """The per-batch change folders of a checkout stream."""
 
-class PostingState:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: Ledger):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = base
 
-    def _done(self, batch_id: int) -> bool:
-        return path_exists(self.spark, f"{self.root}/v={batch_id}/_done/_SUCCESS")
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.root}/batch={batch_id}"
 
-    def latest(self) -> int | None:
+    def done(self, batch_id: int) -> bool:
+        return path_exists(self.spark, f"{self._folder(batch_id)}/_done/_SUCCESS")
+
+    def _finished(self) -> list[int]:
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(self.root)
         fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(p):
+            return []
+        ids = [int(s.getPath().getName()[len("batch="):]) for s in fs.listStatus(p)
+               if s.getPath().getName().startswith("batch=")]
+        return sorted(i for i in ids if self.done(i))
+
+    def live(self) -> list[int]:
+        """Finished batches since (and including) the last reset."""
+        ids = self._finished()
+        resets = [i for i in ids if path_exists(self.spark, f"{self._folder(i)}/_reset/_SUCCESS")]
+        start = resets[-1] if resets else None
+        return [i for i in ids if start is None or i >= start]
+
+    def changes(self, name: str) -> DataFrame | None:
+        ids = self.live()
+        if not ids:
             return None
-        ids = [int(s.getPath().getName()[2:]) for s in fs.listStatus(p)
-               if s.getPath().getName().startswith("v=")]
-        ids = [i for i in ids if self._done(i)]
-        return max(ids) if ids else None
-
-    def read(self, batch_id: int, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/v={batch_id}/{name}")
-
-    def write(self, batch_id: int, frames: dict[str, DataFrame]) -> None:
-        base = f"{self.root}/v={batch_id}"
-        for name, df in frames.items():
-            df.write.mode("overwrite").parquet(f"{base}/{name}")
-        self.spark.range(1).write.mode("overwrite").parquet(f"{base}/_done")
+        out = None
+        for i in ids:
+            df = self.spark.read.parquet(f"{self._folder(i)}/{name}").withColumn("_batch", F.lit(i))
+            out = df if out is None else out.unionByName(df)
+        return out
+
+    def current(self) -> dict[str, DataFrame]:
+        """The five tables as they stand after the live batches."""
+        b = self.base
+        if not self.live():
+            return {"stock": b.stock, "customers": b.customers, "invoices": b.invoices,
+                    "sale_items": b.sale_items, "payments": b.payments}
+        sold = (self.changes("sold").groupBy("id", "business_id")
+                .agg(F.sum("units").cast("long").alias("_sold")))
+        stock = (b.stock.join(sold, ["id", "business_id"], "left")
+                 .withColumn("quantity", (F.col("quantity") - F.coalesce("_sold", F.lit(0))).cast("long"))
+                 .select(*b.stock.columns))
+        rows = b.customers.unionByName(self.changes("new_customers").drop("_batch"))
+        w = Window.partitionBy("id").orderBy(F.col("_batch").desc())
+        upd = (self.changes("updated_customers").withColumn("_r", F.row_number().over(w))
+               .filter("_r = 1").select("id", *[F.col(c).alias(f"_u_{c}") for c in
+                                                ("name", "address", "vehicle_type", "notes")]))
+        cust = rows.join(upd, "id", "left").select(*[
+            F.coalesce(F.col(f"_u_{c}"), F.col(c)).alias(c)
+            if c in ("name", "address", "vehicle_type", "notes") else F.col(c)
+            for c in b.customers.columns])
+        return {"stock": stock, "customers": cust,
+                "invoices": b.invoices.unionByName(self.changes("new_invoices").drop("_batch")),
+                "sale_items": b.sale_items.unionByName(self.changes("new_lines").drop("_batch")),
+                "payments": b.payments.unionByName(self.changes("new_payments").drop("_batch"))}
+
+    def seen(self) -> DataFrame | None:
+        df = self.changes("requests")
+        return None if df is None else df.drop("_batch")
+
+    def summary(self) -> DataFrame | None:
+        df = self.changes("summary")
+        return None if df is None else df.drop("_batch")
+
+    def write(self, batch_id: int, frames: dict[str, DataFrame], reset: bool) -> None:
+        folder = self._folder(batch_id)
+        for name in CHANGES:
+            frames[name].write.mode("overwrite").parquet(f"{folder}/{name}")
+        if reset:
+            self.spark.range(1).write.mode("overwrite").parquet(f"{folder}/_reset")
+        self.spark.range(1).write.mode("overwrite").parquet(f"{folder}/_done")
 
 
 def start_posting(spark: SparkSession, requests_stream: DataFrame, base: Ledger, state_root: str,
                   checkpoint: str, trigger_once: bool = True):
-    state = PostingState(spark, state_root)
+    log = PostingLog(spark, state_root, base)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if state._done(batch_id):
+        if log.done(batch_id):
             return
-        prev = state.latest()
+        seen = log.seen()
         fresh = distinct_requests(batch)
-        if prev is not None:
-            seen = state.read(prev, "requests")
+        if seen is not None:
             fresh = fresh.join(seen.select("request_id"), "request_id", "left_anti")
-        else:
-            seen = None
         fresh = materialize(fresh)
         if fresh.isEmpty():
             return
-        if seen is None:
-            res = post_sales(fresh, base.stock, base.customers, base.invoices, base.sale_items,
-                             base.payments)
-            everything, summary, decisions = fresh, res.summary, res.decisions
-        else:
+        reset = False
+        todo = fresh
+        if seen is not None:
             lo = fresh.agg(F.min("request_id")).first()[0]
             hi = seen.agg(F.max("request_id")).first()[0]
-            everything = seen.unionByName(fresh.select(*seen.columns))
-            if hi is None or lo > hi:
-                t = {n: state.read(prev, n) for n in TABLES}
-                res = post_sales(fresh, t["stock"], t["customers"], t["invoices"], t["sale_items"],
-                                 t["payments"])
-                summary = state.read(prev, "summary").unionByName(res.summary)
-                decisions = state.read(prev, "decisions").unionByName(res.decisions)
-            else:
-                res = post_sales(everything, base.stock, base.customers, base.invoices,
-                                 base.sale_items, base.payments)
-                summary, decisions = res.summary, res.decisions
-        frames = {n: getattr(res, n) for n in TABLES}
-        frames.update(requests=everything, summary=summary, decisions=decisions,
-                      rejects=decisions.filter(~F.col("accepted")).select("request_id", "reason"))
-        state.write(batch_id, frames)
+            if hi is not None and lo <= hi:
+                reset = True
+                todo = seen.unionByName(fresh.select(*seen.columns))
+        t = (base.tables() if reset else log.current())
+        res = post_sales(todo, t["stock"], t["customers"], t["invoices"], t["sale_items"],
+                         t["payments"])
+        log.write(batch_id, {
+            "requests": todo, "summary": res.summary, "decisions": res.decisions,
+            "new_invoices": res.new_invoices, "new_lines": res.new_lines,
+            "new_payments": res.new_payments, "sold": res.sold,
+            "new_customers": res.new_customers, "updated_customers": res.updated_customers,
+        }, reset)
 
     w = requests_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     w = w.trigger(availableNow=True) if trigger_once else w
-    return w.start(), state
+    return w.start(), log
 
 
 def requests_file_stream(spark: SparkSession, path_glob: str, max_files: int | None = None) -> DataFrame:
