@@ -31,8 +31,12 @@ def is_blank(c) -> Column:
 
 
 def fold_case(c) -> Column:
-    """Approximation of Unicode case folding: upper then lower ('ß' folds to 'ss')."""
-    return F.lower(F.upper(col_(c)))
+    """Approximation of Unicode case folding: upper then lower ('ß' folds to 'ss').
+
+    The optimizer rewrites lower(upper(x)) as lower(x), which would lose the
+    expansion of 'ß'; the concatenation in between keeps both steps.
+    """
+    return F.lower(F.concat(F.upper(col_(c)), F.lit("")))
 
 
 def empty_as_null(c) -> Column:
