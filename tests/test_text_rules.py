@@ -81,3 +81,45 @@ def test_customer_vocabulary(spark, small_dir, odd_dir, which):
     for r in reports.customer_vocabulary(spark, root).orderBy("business_id", "field", "position").collect():
         got.setdefault((r["business_id"], r["field"]), []).append(r["value"])
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_stock_vocabulary_with_seeds(spark, small_dir, odd_dir, which):
+    root = small_dir if which == "small" else odd_dir
+    con = duckdb.connect()
+    rows = con.execute(f"SELECT business_id, size, brand, pattern_model, supplier FROM '{root}/stock.parquet' "
+                       f"WHERE business_id IS NOT NULL ORDER BY business_id, id DESC").fetchall()
+    tenants = {r[0] for r in con.execute(f"SELECT id FROM '{root}/businesses.parquet'").fetchall()}
+    seeds = {"size": ["215/45 R19", "175 R13C"], "brand": ["Veltrax", "Nordune"]}
+    per = {}
+    for b, *vals in rows:
+        tenants.add(b)
+        for field, v in zip(("size", "brand", "pattern", "supplier"), vals):
+            per.setdefault((b, field), []).append(v)
+    want = {}
+    for b in tenants:
+        for field in ("size", "brand", "pattern", "supplier"):
+            kept = first_seen(per.get((b, field), []) + seeds.get(field, []))
+            if kept:
+                want[(b, field)] = kept
+    got = {}
+    for r in reports.stock_vocabulary(spark, root).orderBy("business_id", "field", "position").collect():
+        got.setdefault((r["business_id"], r["field"]), []).append(r["value"])
+    assert got == want
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_vehicle_types_first_seen(spark, small_dir, odd_dir, which):
+    root = small_dir if which == "small" else odd_dir
+    rows = duckdb.connect().execute(
+        f"SELECT business_id, vehicle_type FROM '{root}/customers.parquet' "
+        f"WHERE business_id IS NOT NULL ORDER BY business_id, id").fetchall()
+    per = {}
+    for b, v in rows:
+        per.setdefault(b, []).append(v)
+    want = {b: first_seen(v) for b, v in per.items()}
+    want = {b: v for b, v in want.items() if v}
+    got = {}
+    for r in reports.distinct_first_seen(spark, root).orderBy("business_id", "position").collect():
+        got.setdefault(r["business_id"], []).append(r["value"])
+    assert got == want
