@@ -123,3 +123,15 @@ def test_vehicle_types_first_seen(spark, small_dir, odd_dir, which):
     for r in reports.distinct_first_seen(spark, root).orderBy("business_id", "position").collect():
         got.setdefault(r["business_id"], []).append(r["value"])
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_stock_labels_match_python_title(spark, small_dir, odd_dir, which):
+    root = small_dir if which == "small" else odd_dir
+    rows = duckdb.connect().execute(
+        f"SELECT id, brand, pattern_model, size, condition, quantity FROM '{root}/stock.parquet' "
+        f"WHERE business_id IS NOT NULL").fetchall()
+    want = {i: f"ID {i} | {b.title()} | {(p or '').upper()} | {s.upper()} | {c.title()} | {q} left"
+            for i, b, p, s, c, q in rows}
+    got = {r["id"]: r["label"] for r in reports.stock_labels(spark, root).collect()}
+    assert got == want
