@@ -135,3 +135,16 @@ def test_stock_labels_match_python_title(spark, small_dir, odd_dir, which):
             for i, b, p, s, c, q in rows}
     got = {r["id"]: r["label"] for r in reports.stock_labels(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_report_money_formatting(spark, small_dir, odd_dir, which):
+    root = small_dir if which == "small" else odd_dir
+    report = {r["sale_id"]: r for r in reports.sales_report(spark, root).collect()}
+    want = {}
+    for sid, r in report.items():
+        want[sid] = tuple(whole(str(r[c])) if r[c] is not None else "₦0"
+                          for c in ("total_amount", "amount_paid", "outstanding_balance", "profit")) + \
+            tuple(rewrite(r[c]) for c in ("items_sold", "payment_methods_used", "payment_history_summary"))
+    got = {r["sale_id"]: tuple(r)[1:] for r in reports.format_report_money(spark, root).collect()}
+    assert got == want
