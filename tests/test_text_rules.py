@@ -148,3 +148,39 @@ def test_report_money_formatting(spark, small_dir, odd_dir, which):
             tuple(rewrite(r[c]) for c in ("items_sold", "payment_methods_used", "payment_history_summary"))
     got = {r["sale_id"]: tuple(r)[1:] for r in reports.format_report_money(spark, root).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_name_lookup_matches_casefold(spark, small_dir, odd_dir, which):
+    root = small_dir if which == "small" else odd_dir
+    con = duckdb.connect()
+    lookups = {(b, n) for b, n in con.execute(
+        f"SELECT DISTINCT business_id, customer_name FROM '{root}/sale_requests.parquet' "
+        f"WHERE customer_type = 'Regular Customer'").fetchall() if n is not None and n.strip()}
+    cust = con.execute(f"SELECT id, business_id, name FROM '{root}/customers.parquet' "
+                       f"WHERE business_id IS NOT NULL AND customer_type = 'Regular Customer'").fetchall()
+    best = {}
+    for i, b, n in cust:
+        key = (b, n.strip().casefold())
+        cand = (n.encode("utf-8"), i)
+        if key not in best or cand < best[key][0]:
+            best[key] = (cand, i)
+    want = {(b, n): best.get((b, n.strip().casefold()), (None, None))[1] for b, n in lookups}
+    got = {(r["business_id"], r["lookup_name"]): r["customer_id"]
+           for r in reports.match_customer_by_name(spark, root).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_contacts_match_python_strip(spark, small_dir, odd_dir, which):
+    root = small_dir if which == "small" else odd_dir
+    rows = duckdb.connect().execute(
+        f"SELECT DISTINCT ON (request_id) request_id, business_name, owner_name, email, phone, country "
+        f"FROM '{root}/signups.parquet' ORDER BY request_id").fetchall()
+    want = {}
+    for rid, bn, on, em, ph, co in rows:
+        vals = [(bn or "").strip(), (on or "").strip(), (em or "").strip().lower(), (ph or "").strip(),
+                (co or "").strip()]
+        want[rid] = (*vals, all(vals), "@" in vals[2] and "." in vals[2])
+    got = {r["request_id"]: tuple(r)[1:] for r in reports.clean_contacts(spark, root).collect()}
+    assert got == want
