@@ -106,3 +106,35 @@ def serial_ledger_actions(root: str) -> dict[int, str | None]:
             reason = "unknown_action"
         out[r["request_id"]] = reason
     return out
+
+
+def serial_customer_upsert(root: str) -> list[tuple]:
+    """Changed or inserted customers after applying accepted checkouts one at a time."""
+    accepted = {k for k, v in serial_admission(root).items() if v is None}
+    reqs = [r for r in _rows(root, "SELECT DISTINCT ON (request_id) * FROM '@/sale_requests.parquet' "
+                                   "ORDER BY request_id") if r["request_id"] in accepted]
+    cust = {r["id"]: dict(r) for r in _rows(root, "SELECT * FROM '@/customers.parquet'")}
+    next_id = max(cust, default=0) + 1
+    touched: dict[int, bool] = {}
+    for r in reqs:
+        if r["customer_type"] != "Regular Customer":
+            continue
+        b = r["business_id"]
+        phone = (r["phone"] or "").strip()
+        details = {k: (r[src] or "").strip() for k, src in
+                   (("name", "customer_name"), ("address", "address"), ("vehicle_type", "vehicle_type"),
+                    ("notes", "notes"))}
+        match = None
+        if phone:
+            ids = [i for i, c in cust.items() if c["business_id"] == b
+                   and c["customer_type"] == "Regular Customer" and c["phone"] == phone]
+            match = max(ids) if ids else None
+        if match is not None:
+            cust[match].update(details)
+            touched.setdefault(match, False)
+        else:
+            cust[next_id] = dict(business_id=b, customer_type="Regular Customer", phone=phone, **details)
+            touched[next_id] = True
+            next_id += 1
+    return sorted((cust[i]["business_id"], cust[i]["phone"], cust[i]["name"], cust[i]["address"],
+                   cust[i]["vehicle_type"], cust[i]["notes"], ins) for i, ins in touched.items())

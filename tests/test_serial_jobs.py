@@ -36,3 +36,14 @@ def test_ledger_actions_match_serial(spark, small_dir, odd_dir, which):
                                t.sale_items, t.payments)
     got = {r["request_id"]: r["reason"] for r in res.decisions.collect()}
     assert got == serial_ledger_actions(root)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_customer_upsert_matches_serial(spark, small_dir, odd_dir, which):
+    from tests.serial import serial_customer_upsert
+    from tyrebook.operators.posting import upsert_customers
+    root = small_dir if which == "small" else odd_dir
+    adm = admit_sales(read_feed(spark, root, "sale_requests"), read_table(spark, root, "stock"))
+    res = upsert_customers(adm.accepted, read_table(spark, root, "customers"))
+    got = sorted(tuple(r) for r in res.changes.collect())
+    assert got == serial_customer_upsert(root)
