@@ -138,3 +138,30 @@ def serial_customer_upsert(root: str) -> list[tuple]:
             next_id += 1
     return sorted((cust[i]["business_id"], cust[i]["phone"], cust[i]["name"], cust[i]["address"],
                    cust[i]["vehicle_type"], cust[i]["notes"], ins) for i, ins in touched.items())
+
+
+def serial_posting_summary(root: str) -> list[tuple]:
+    """Per accepted checkout: totals, settlement and counts, posted one request at a time."""
+    accepted = {k for k, v in serial_admission(root).items() if v is None}
+    reqs = [r for r in _rows(root, "SELECT DISTINCT ON (request_id) * FROM '@/sale_requests.parquet' "
+                                   "ORDER BY request_id") if r["request_id"] in accepted]
+    lots = {(r["id"], r["business_id"]): r for r in
+            _rows(root, "SELECT id, business_id, buying_price, selling_price FROM '@/stock.parquet'")}
+    out = []
+    for r in reqs:
+        b = r["business_id"]
+        qty = amount = cost = Decimal(0)
+        for l in r["lines"]:
+            lot = lots[(l["stock_id"], b)]
+            price = l["selling_price"] if l["selling_price"] is not None else \
+                lot["selling_price"].quantize(Decimal(1), ROUND_HALF_EVEN)
+            qty += l["quantity_sold"]
+            amount += price * l["quantity_sold"]
+            cost += lot["buying_price"] * l["quantity_sold"]
+        paid = sum((p["amount_paid"] for p in r["payments"]), Decimal(0))
+        status = "Paid" if paid >= amount and amount > 0 else "Part Payment" if paid > 0 else "Unpaid"
+        q = Decimal("0.01")
+        out.append((r["request_id"], b, int(qty), amount.quantize(q), cost.quantize(q),
+                    (amount - cost).quantize(q), paid.quantize(q), max(amount - paid, Decimal(0)).quantize(q),
+                    status, len(r["lines"]), len(r["payments"])))
+    return sorted(out)

@@ -47,3 +47,14 @@ def test_customer_upsert_matches_serial(spark, small_dir, odd_dir, which):
     res = upsert_customers(adm.accepted, read_table(spark, root, "customers"))
     got = sorted(tuple(r) for r in res.changes.collect())
     assert got == serial_customer_upsert(root)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_posting_summary_matches_serial(spark, small_dir, odd_dir, which):
+    from tests.serial import serial_posting_summary
+    from tyrebook.operators.posting import post_sales
+    root = small_dir if which == "small" else odd_dir
+    t = Ledger.load(spark, root)
+    res = post_sales(read_feed(spark, root, "sale_requests"), t.stock, t.customers, t.invoices,
+                     t.sale_items, t.payments)
+    assert sorted(tuple(r) for r in res.summary.collect()) == serial_posting_summary(root)
