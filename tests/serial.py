@@ -165,3 +165,25 @@ def serial_posting_summary(root: str) -> list[tuple]:
                     (amount - cost).quantize(q), paid.quantize(q), max(amount - paid, Decimal(0)).quantize(q),
                     status, len(r["lines"]), len(r["payments"])))
     return sorted(out)
+
+
+def serial_onboarding(root: str) -> dict[int, str | None]:
+    """Reason per signup, registering businesses one request at a time."""
+    taken = {(r["email"] or "").strip().lower() for r in _rows(root, "SELECT email FROM '@/users.parquet'")}
+    out = {}
+    for r in _rows(root, "SELECT DISTINCT ON (request_id) * FROM '@/signups.parquet' ORDER BY request_id"):
+        vals = [(r[c] or "").strip() for c in ("business_name", "owner_name", "email", "phone", "country")]
+        email = vals[2].lower()
+        if not all(vals):
+            reason = "missing_fields"
+        elif "@" not in email or "." not in email:
+            reason = "invalid_email"
+        elif r["accepted_terms"] is not True:
+            reason = "terms_not_accepted"
+        elif email in taken:
+            reason = "email_taken"
+        else:
+            reason = None
+            taken.add(email)
+        out[r["request_id"]] = reason
+    return out

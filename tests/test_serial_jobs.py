@@ -58,3 +58,14 @@ def test_posting_summary_matches_serial(spark, small_dir, odd_dir, which):
     res = post_sales(read_feed(spark, root, "sale_requests"), t.stock, t.customers, t.invoices,
                      t.sale_items, t.payments)
     assert sorted(tuple(r) for r in res.summary.collect()) == serial_posting_summary(root)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_onboarding_matches_serial(spark, small_dir, odd_dir, which):
+    from tests.serial import serial_onboarding
+    from tyrebook.operators.tenants import onboard_businesses
+    from tyrebook.schema import LEDGER_TABLES
+    root = small_dir if which == "small" else odd_dir
+    tables = {n: read_table(spark, root, n) for n in LEDGER_TABLES}
+    res = onboard_businesses(read_feed(spark, root, "signups"), tables)
+    assert {r["request_id"]: r["reason"] for r in res.decisions.collect()} == serial_onboarding(root)
