@@ -7,9 +7,9 @@ later than the last of them can't matter and end early. Two signatures agree in
 probability Jaccard similarity of the texts.
 
 Texts that agree in a whole band of registers meet in a bucket. Instead of comparing all pairs there,
-a few pivots of the bucket are compared with the members that aren't connected with them yet; a bucket
-is done once its members are all connected or have all been pivots. So a bucket of thousands of copies
-costs a comparison each, and no link that would join two groups is missed. A comparison counts shingles
+a few pivots from the bucket's largest connected part are compared with the members outside that part,
+in turn, until the bucket is connected or all but one of its parts have been pivots. So a bucket of
+thousands of copies costs few comparisons each, and no link that would join two groups is missed. A comparison counts shingles
 of the two texts and computes their similarity exactly.
 """
 
@@ -130,13 +130,15 @@ def link_texts(docs: DataFrame) -> DataFrame:
     pivots = 1
     while True:
         members = members.select("bucket", "node").join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
-        open_ = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("bucket")
-        members = materialize(members.join(open_, "bucket"))
+        sizes = members.groupBy("bucket", "root").count()
+        largest = (sizes.groupBy("bucket").agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("parts"))
+                   .where("parts > 1").drop("parts"))
+        members = materialize(members.join(largest, "bucket"))
         if members.isEmpty():
             return roots
-        ranked = members.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("node")))
-        chosen = materialize(ranked.where(F.col("rank") <= pivots).select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b")))
-        pairs = (members.join(chosen, "bucket").where("root <> root_b")
+        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
+        chosen = materialize(members.where("root = largest").withColumn("rank", rank).where(F.col("rank") <= pivots).select("bucket", F.col("node").alias("b")))
+        pairs = (members.where("root <> largest").select("bucket", "node").join(chosen, "bucket")
                  .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
         near = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
@@ -145,8 +147,8 @@ def link_texts(docs: DataFrame) -> DataFrame:
         if not found.isEmpty():
             links = links.union(found)
             roots = components(links)
-        members = members.join(chosen.select("bucket", F.col("b").alias("node")), ["bucket", "node"], "left_anti")
-        pivots *= 4
+        members = members.join(chosen.toDF("bucket", "node"), ["bucket", "node"], "left_anti")
+        pivots *= 2
 
 
 def group_documents(docs: DataFrame) -> DataFrame:
