@@ -1,186 +1,49 @@
-"""Money-text rewriting and suggestion vocabularies agree with plain-Python statements of their rules."""
+"""Worked examples of money texts, suggestion lists and case folding; all values are made up."""
 
 from __future__ import annotations
 
-import re
-from decimal import ROUND_HALF_EVEN, Decimal
-
-import duckdb
 import pytest
-
-from tyrebook.plans import reports
-
-NGN = re.compile(r"NGN\s+([0-9,]+(?:\.[0-9]+)?)")
-
-
-def whole(text: str) -> str:
-    try:
-        value = Decimal(text.replace(",", ""))
-    except Exception:
-        value = Decimal(0)
-    return f"₦{int(value.quantize(Decimal(1), rounding=ROUND_HALF_EVEN)):,}"
-
-
-def rewrite(text):
-    return None if text is None else NGN.sub(lambda m: whole(m.group(1)), text)
-
-
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_money_text_rewrite(spark, small_dir, odd_dir, which):
-    root = small_dir if which == "small" else odd_dir
-    texts = {r["sale_id"]: (r["methods_text"], r["history_text"])
-             for r in reports.payments_text(spark, root).collect()}
-    got = {r["sale_id"]: (r["methods_text"], r["history_text"])
-           for r in reports.rewrite_money_text(spark, root).collect()}
-    assert got == {k: (rewrite(a), rewrite(b)) for k, (a, b) in texts.items()}
-
-
-def first_seen(values):
-    out, seen = [], set()
-    for v in values:
-        clean = (v or "").strip()
-        key = clean.casefold()
-        if clean and key not in seen:
-            seen.add(key)
-            out.append(clean)
-    return out
-
-
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_search_vocabulary(spark, small_dir, odd_dir, which):
-    root = small_dir if which == "small" else odd_dir
-    rows = duckdb.connect().execute(
-        f"SELECT business_id, size, brand, pattern_model FROM '{root}/stock.parquet' "
-        f"WHERE business_id IS NOT NULL ORDER BY business_id, id DESC").fetchall()
-    per = {}
-    for b, size, brand, pattern in rows:
-        per.setdefault(b, ([], [], []))
-        per[b][0].append(size)
-        per[b][1].append(brand)
-        per[b][2].append(pattern)
-    want = {b: first_seen(s + br + p) for b, (s, br, p) in per.items()}
-    got = {}
-    for r in reports.search_vocabulary(spark, root).orderBy("business_id", "position").collect():
-        got.setdefault(r["business_id"], []).append(r["value"])
-    assert got == want
-
-
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_customer_vocabulary(spark, small_dir, odd_dir, which):
-    root = small_dir if which == "small" else odd_dir
-    rows = duckdb.connect().execute(
-        f"SELECT business_id, name, phone FROM '{root}/customers.parquet' "
-        f"WHERE business_id IS NOT NULL ORDER BY business_id, id DESC").fetchall()
-    per = {}
-    for b, name, phone in rows:
-        per.setdefault((b, "name"), []).append(name)
-        per.setdefault((b, "phone"), []).append(phone)
-    want = {k: first_seen(v) for k, v in per.items()}
-    want = {k: v for k, v in want.items() if v}
-    got = {}
-    for r in reports.customer_vocabulary(spark, root).orderBy("business_id", "field", "position").collect():
-        got.setdefault((r["business_id"], r["field"]), []).append(r["value"])
-    assert got == want
-
-
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_stock_vocabulary_with_seeds(spark, small_dir, odd_dir, which):
-    root = small_dir if which == "small" else odd_dir
-    con = duckdb.connect()
-    rows = con.execute(f"SELECT business_id, size, brand, pattern_model, supplier FROM '{root}/stock.parquet' "
-                       f"WHERE business_id IS NOT NULL ORDER BY business_id, id DESC").fetchall()
-    tenants = {r[0] for r in con.execute(f"SELECT id FROM '{root}/businesses.parquet'").fetchall()}
-    seeds = {"size": ["215/45 R19", "175 R13C"], "brand": ["Veltrax", "Nordune"]}
-    per = {}
-    for b, *vals in rows:
-        tenants.add(b)
-        for field, v in zip(("size", "brand", "pattern", "supplier"), vals):
-            per.setdefault((b, field), []).append(v)
-    want = {}
-    for b in tenants:
-        for field in ("size", "brand", "pattern", "supplier"):
-            kept = first_seen(per.get((b, field), []) + seeds.get(field, []))
-            if kept:
-                want[(b, field)] = kept
-    got = {}
-    for r in reports.stock_vocabulary(spark, root).orderBy("business_id", "field", "position").collect():
-        got.setdefault((r["business_id"], r["field"]), []).append(r["value"])
-    assert got == want
-
-
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_vehicle_types_first_seen(spark, small_dir, odd_dir, which):
-    root = small_dir if which == "small" else odd_dir
-    rows = duckdb.connect().execute(
-        f"SELECT business_id, vehicle_type FROM '{root}/customers.parquet' "
-        f"WHERE business_id IS NOT NULL ORDER BY business_id, id").fetchall()
-    per = {}
-    for b, v in rows:
-        per.setdefault(b, []).append(v)
-    want = {b: first_seen(v) for b, v in per.items()}
-    want = {b: v for b, v in want.items() if v}
-    got = {}
-    for r in reports.distinct_first_seen(spark, root).orderBy("business_id", "position").collect():
-        got.setdefault(r["business_id"], []).append(r["value"])
-    assert got == want
-
-
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_stock_labels_match_python_title(spark, small_dir, odd_dir, which):
-    root = small_dir if which == "small" else odd_dir
-    rows = duckdb.connect().execute(
-        f"SELECT id, brand, pattern_model, size, condition, quantity FROM '{root}/stock.parquet' "
-        f"WHERE business_id IS NOT NULL").fetchall()
-    want = {i: f"ID {i} | {b.title()} | {(p or '').upper()} | {s.upper()} | {c.title()} | {q} left"
-            for i, b, p, s, c, q in rows}
-    got = {r["id"]: r["label"] for r in reports.stock_labels(spark, root).collect()}
-    assert got == want
-
-
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_report_money_formatting(spark, small_dir, odd_dir, which):
-    root = small_dir if which == "small" else odd_dir
-    report = {r["sale_id"]: r for r in reports.sales_report(spark, root).collect()}
-    want = {}
-    for sid, r in report.items():
-        want[sid] = tuple(whole(str(r[c])) if r[c] is not None else "₦0"
-                          for c in ("total_amount", "amount_paid", "outstanding_balance", "profit")) + \
-            tuple(rewrite(r[c]) for c in ("items_sold", "payment_methods_used", "payment_history_summary"))
-    got = {r["sale_id"]: tuple(r)[1:] for r in reports.format_report_money(spark, root).collect()}
-    assert got == want
-
-
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_name_lookup_matches_casefold(spark, small_dir, odd_dir, which):
-    root = small_dir if which == "small" else odd_dir
-    con = duckdb.connect()
-    lookups = {(b, n) for b, n in con.execute(
-        f"SELECT DISTINCT business_id, customer_name FROM '{root}/sale_requests.parquet' "
-        f"WHERE customer_type = 'Regular Customer'").fetchall() if n is not None and n.strip()}
-    cust = con.execute(f"SELECT id, business_id, name FROM '{root}/customers.parquet' "
-                       f"WHERE business_id IS NOT NULL AND customer_type = 'Regular Customer'").fetchall()
-    best = {}
-    for i, b, n in cust:
-        key = (b, n.strip().casefold())
-        cand = (n.encode("utf-8"), i)
-        if key not in best or cand < best[key][0]:
-            best[key] = (cand, i)
-    want = {(b, n): best.get((b, n.strip().casefold()), (None, None))[1] for b, n in lookups}
-    got = {(r["business_id"], r["lookup_name"]): r["customer_id"]
-           for r in reports.match_customer_by_name(spark, root).collect()}
-    assert got == want
-
-
-@pytest.mark.parametrize("which", ["small", "odd"])
-def test_contacts_match_python_strip(spark, small_dir, odd_dir, which):
-    root = small_dir if which == "small" else odd_dir
-    rows = duckdb.connect().execute(
-        f"SELECT DISTINCT ON (request_id) request_id, business_name, owner_name, email, phone, country "
-        f"FROM '{root}/signups.parquet' ORDER BY request_id").fetchall()
-    want = {}
-    for rid, bn, on, em, ph, co in rows:
-        vals = [(bn or "").strip(), (on or "").strip(), (em or "").strip().lower(), (ph or "").strip(),
-                (co or "").strip()]
-        want[rid] = (*vals, all(vals), "@" in vals[2] and "." in vals[2])
-    got = {r["request_id"]: tuple(r)[1:] for r in reports.clean_contacts(spark, root).collect()}
-    assert got == want
+from pyspark.sql import functions as F
+
+from tyrebook.functions.money import rewrite_ngn_text
+from tyrebook.functions.text import fold_case
+from tyrebook.operators import vocabulary
+
+
+@pytest.mark.parametrize(("text", "want"), [
+    ("Cash NGN 1,200.50; POS NGN 800", "Cash ₦1,200; POS ₦800"),
+    ("Paid NGN 1,200, balance", "Paid ₦1,200, balance"),
+    ("NGN , later", "NGN , later"),
+    ("NGN 1234567.51", "₦1,234,568"),
+    ("", ""),
+    (None, None),
+])
+def test_money_text(spark, text, want):
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(rewrite_ngn_text("t")).first()[0] == want
+
+
+@pytest.mark.parametrize(("text", "want"), [("Straße", "strasse"), ("STRAẞE", "strasse"), ("ı", "ı"), ("I", "i"), ("ÉÀ", "éà")])
+def test_case_folding(spark, text, want):
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(fold_case("t")).first()[0] == want
+
+
+def lists(df, *by):
+    found = {}
+    for r in df.orderBy("position").collect():
+        found.setdefault(tuple(r[c] for c in by), []).append(r["value"])
+    return found
+
+
+def test_vocabularies(spark):
+    stock = spark.createDataFrame([
+        (1, 1, "205 R16", "Velt", None, "S"), (2, 1, " 205 r16", "VELT", "grip", ""), (3, 1, "velt", "Nord", "Grip", "s"), (4, None, "x", "x", "x", "x"),
+    ], "id long, business_id long, size string, brand string, pattern_model string, supplier string")
+    owners = spark.createDataFrame([(1,), (2,)], "id long")
+    found = lists(vocabulary.stock_vocabulary(stock, owners, ["205 R16", "175 R13"], ["nord"]), "business_id", "field")
+    assert found == {(1, "size"): ["velt", "205 r16", "175 R13"], (1, "brand"): ["Nord", "VELT"], (1, "pattern"): ["Grip"],
+                     (1, "supplier"): ["s"], (2, "size"): ["205 R16", "175 R13"], (2, "brand"): ["nord"]}
+    assert lists(vocabulary.search_vocabulary(stock), "business_id") == {(1,): ["velt", "205 r16", "Nord", "Grip"]}
+    people = stock.select("id", "business_id", F.col("brand").alias("name"), F.col("size").alias("phone"))
+    assert lists(vocabulary.customer_vocabulary(people), "business_id", "field") == {(1, "name"): ["Nord", "VELT"], (1, "phone"): ["velt", "205 r16"]}

@@ -34,9 +34,11 @@ def fold_case(c) -> Column:
     """Approximation of Unicode case folding: upper then lower ('ß' folds to 'ss').
 
     The optimizer rewrites lower(upper(x)) as lower(x), which would lose the
-    expansion of 'ß'; the concatenation in between keeps both steps.
+    expansion of 'ß'; the concatenation in between keeps both steps. 'ẞ' folds
+    like 'ß', and a dotless 'ı' stays apart from 'i' behind a private character.
     """
-    return F.lower(F.concat(F.upper(col_(c)), F.lit("")))
+    text = F.replace(F.replace(col_(c), F.lit("ẞ"), F.lit("ss")), F.lit("ı"), F.lit("\ue000"))
+    return F.replace(F.lower(F.concat(F.upper(text), F.lit(""))), F.lit("\ue000"), F.lit("ı"))
 
 
 def empty_as_null(c) -> Column:

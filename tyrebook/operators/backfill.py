@@ -138,7 +138,7 @@ def backfill_payments(invoices: DataFrame, payments: DataFrame,
         F.col("id").alias("sale_id"), "business_id", F.col("sale_date").alias("payment_date"),
         F.coalesce(empty_as_null(F.col("payment_method")), F.lit("Cash")).alias("payment_method"),
         amount.cast(MONEY).alias("amount_paid"), F.lit(MIGRATED_NOTE).alias("payment_note"),
-        F.lit(now).cast("timestamp_ntz").alias("created_at"), F.lit(ACTIVE).alias("payment_status"),
+        F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz").alias("created_at"), F.lit(ACTIVE).alias("payment_status"),
         F.lit(None).cast("timestamp_ntz").alias("cancelled_at"))
     with_ids = assign_ids(new, ["sale_id"], next_id(payments), "id").select(*payments.columns)
     return with_ids, payments.unionByName(with_ids)

@@ -12,10 +12,10 @@ DETAIL_COLUMNS = ("name", "phone", "address", "vehicle_type", "notes")
 
 
 def regular_customers(customers: DataFrame) -> DataFrame:
-    """Each tenant's regular customers in name order (binary), then id."""
+    """The regular customers of all tenants in name order (binary), then id."""
     return (customers.filter(F.col("business_id").isNotNull() & (F.col("customer_type") == REGULAR))
             .select("business_id", "id", *DETAIL_COLUMNS)
-            .orderBy("business_id", "name", "id"))
+            .orderBy("name", "id"))
 
 
 def customers_by_phone(customers: DataFrame) -> DataFrame:

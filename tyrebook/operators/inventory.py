@@ -101,7 +101,7 @@ def low_stock(stock: DataFrame, settings: DataFrame) -> DataFrame:
                     (F.col("quantity") * F.col("selling_price")).cast("decimal(18,2)")
                     .alias("total_stock_value"),
                     "date_added")
-            .orderBy("business_id", "quantity_left", "brand", "pattern_model", "size", "id"))
+            .orderBy("quantity_left", "brand", "pattern_model", "size", "id"))
 
 
 def _search_term(term: str | None) -> str | None:
@@ -148,7 +148,7 @@ def quick_search_stock(stock: DataFrame, term: str | None) -> DataFrame:
         text = F.lower(F.concat_ws(" ", *[null_as_empty(F.col(c).cast("string")) for c in
                                           ("id", "brand", "pattern_model", "size", "condition")]))
         lots = lots.filter(text.contains(t))
-    return lots.select(*_stock_row(False)).orderBy("business_id", *CATALOGUE_ORDER)
+    return lots.select(*_stock_row(False)).orderBy(*CATALOGUE_ORDER)
 
 
 def stock_valuation(stock: DataFrame) -> DataFrame:
