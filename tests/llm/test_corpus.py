@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from tyrebook.llm import encoding, exact, fingerprints, neardup, packing, repeats, scoring, toxicity, urls, webpages
+from tyrebook.llm.graphs import components
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
 BASE = " ".join(f"w{k}" for k in range(60))
@@ -47,6 +48,30 @@ def test_near_duplicates(spark, docs):
     assert groups[8] == 8 and groups[7] == 7 and groups[9] == 9
 
 
+def test_members_of_a_large_family_are_linked_as_by_brute_force(spark, monkeypatch):
+    """A made-up text with up to four words changed: many copies are near the original but not each other."""
+    monkeypatch.setattr(neardup, "BLOCK_BYTES", 20_000)
+    rng = np.random.default_rng(4)
+    texts = []
+    for _ in range(60):
+        words = BASE.split() + ["again and again and again"]
+        for place in rng.integers(0, len(words), rng.integers(0, 5)):
+            words[place] = f"x{rng.integers(10**6)}"
+        texts.append(" ".join(words))
+    row, shingle, weight, _ = neardup.weigh_shingles(pa.array(texts))
+    sets = [(shingle[row == k], weight[row == k]) for k in range(len(texts))]
+    group = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if neardup.similarity(sets[i], sets[j]) >= neardup.SIMILARITY:
+                group = [min(group[i], group[j]) if g in (group[i], group[j]) else g for g in group]
+    nodes = spark.createDataFrame([(0, k, k, t, len(t) + 1000) for k, t in enumerate(texts)], "home long, node long, root long, text string, size long")
+    members = nodes.select("home", "node", "root")
+    links = neardup.compare_members(members, members, nodes.select("node", "text", "size"))
+    found = {r.node: r.root for r in components(links).collect()}
+    assert [found.get(k, k) for k in range(len(texts))] == group
+
+
 def test_probability_jaccard_by_definition():
     a, b = {1: 2, 2: 1, 4: 5}, {1: 1, 2: 3, 3: 2, 4: 5}
     want = sum(1 / sum(max(a.get(j, 0) / a[i], b.get(j, 0) / b[i]) for j in a.keys() | b.keys()) for i in a.keys() & b.keys())

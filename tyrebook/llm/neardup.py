@@ -6,11 +6,12 @@ register, and a register keeps the shingle that arrives first. Once all register
 later than the last of them can't matter and end early. Two signatures agree in a register with the
 probability Jaccard similarity of the texts.
 
-Texts that agree in a whole band of registers meet in a bucket. Instead of comparing all pairs there,
-a few pivots from the bucket's largest connected part are compared with the members outside that part,
-in turn, until the bucket is connected or all but one of its parts have been pivots. So a bucket of
-thousands of copies costs few comparisons each, and no link that would join two groups is missed. A comparison counts shingles
-of the two texts and computes their similarity exactly.
+Texts that agree in a whole band of registers meet in a bucket. Comparing all pairs there would cost the
+square of its size, so its members are first compared with one of them, the text that shares most
+buckets with others. In a family of edited copies that is the text closest to the original, which links
+nearly all of them. Members still apart from the largest part of their bucket are then compared with all
+others there, a block of texts against a block at a time, so no link that would join two groups is
+missed. Comparisons count the shingles of both texts and compute their similarity exactly.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tyrebook.llm.graphs import components
 from tyrebook.llm.words import hash_runs, hash_words, mix, slices, split_words
@@ -28,6 +30,8 @@ from tyrebook.session import materialize, new_run_dir
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 5
+#: Texts of a block, each counted with 1,000 bytes more than it has, and shingles of one matrix product.
+BLOCK_BYTES, CHUNK = 500_000, 4096
 
 
 def weigh_shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
@@ -96,17 +100,67 @@ def band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch["node"][begin:end], pa.ListArray.from_arrays(offsets, bands[filled].ravel().view(np.int64))], ["node", "bands"])
 
 
-def compare_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keeps the pairs (a, b) whose texts are similar enough."""
-    for batch in batches:
-        for begin, end in slices(batch["text_a"]):
-            part, sets = batch.slice(begin, end - begin), []
-            for column in ("text_a", "text_b"):
-                row, shingle, weight, rows = weigh_shingles(part[column])
-                at = np.searchsorted(row, np.arange(rows + 1))
-                sets.append([(shingle[a:b], weight[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)])
-            near = [similarity(a, b) >= SIMILARITY for a, b in zip(*sets, strict=True)]
-            yield part.filter(pa.array(near)).select(["a", "b"])
+def shared_weights(left: tuple, right: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """Which part of its weight each left text shares with each right text, and the reverse.
+
+    Works through the shingles found on both sides by matrix products of ``CHUNK`` shingles at a time.
+    """
+    keys = np.intersect1d(left[1], right[1])
+    shape = (left[3], right[3])
+    of_left, of_right = np.zeros(shape, np.float32), np.zeros(shape, np.float32)
+    for begin in range(0, len(keys), CHUNK):
+        chunk, dense = keys[begin:begin + CHUNK], []
+        for row, shingle, weight, rows in (left, right):
+            at = np.minimum(np.searchsorted(chunk, shingle), len(chunk) - 1)
+            hit = chunk[at] == shingle
+            share = np.zeros((rows, len(chunk)), np.float32)
+            share[row[hit], at[hit]] = (weight / np.bincount(row, weight, rows)[row])[hit]
+            dense.append(share)
+        of_left += dense[0] @ (dense[1] > 0).T.astype(np.float32)
+        of_right += (dense[0] > 0).astype(np.float32) @ dense[1].T
+    return of_left, of_right
+
+
+def compare_block(block: pa.Table) -> pa.Table:
+    """Links (a, b) between the left and the right texts of a block that are similar enough.
+
+    Texts that share the parts p and q of their weights have a similarity of at most
+    pq / (p + q - pq), and of just that if no shingle repeats. Only pairs that can reach
+    ``SIMILARITY`` are computed exactly, and one link of a text with each ``root`` is enough.
+    """
+    sides = [block.filter(pc.equal(block["is_left"], side)) for side in (True, False)]
+    held = [weigh_shingles(side["text"]) for side in sides]
+    node, root = ([side[name].to_numpy() for side in sides] for name in ("node", "root"))
+    p, q = shared_weights(*held)
+    most = p * q / np.maximum(p + q - p * q, 1e-9)
+    x, y = np.nonzero((most >= SIMILARITY - 1e-3) & (root[0][:, None] != root[1][None]))
+    order = np.argsort(-most[x, y], kind="stable")
+    first = [np.searchsorted(side[0], np.arange(side[3] + 1)) for side in held]
+    linked = {}
+    for i, j in zip(x[order].tolist(), y[order].tolist(), strict=True):
+        if (i, root[1][j]) not in linked:
+            sets = [(side[1][at[k]:at[k + 1]], side[2][at[k]:at[k + 1]]) for side, at, k in zip(held, first, (i, j), strict=True)]
+            if similarity(*sets) >= SIMILARITY:
+                linked[i, root[1][j]] = (node[0][i], node[1][j])
+    a, b = zip(*linked.values(), strict=True) if linked else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def compare_members(left: DataFrame, right: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between the left and right members (home, node, root) of each home.
+
+    Each side of a home is dealt into blocks of about ``BLOCK_BYTES``, and every left block meets every
+    right one in a group of its own, so a large home spreads over many tasks.
+    """
+    members = (left.withColumn("is_left", F.lit(True)).unionByName(right.withColumn("is_left", F.lit(False)))
+               .join(texts.select("node", "size"), "node"))
+    blocks = [F.ceil(F.sum(F.when(F.col("is_left") == side, F.col("size"))) / BLOCK_BYTES).alias(name) for side, name in ((True, "lefts"), (False, "rights"))]
+    dealt = members.drop("size").join(members.groupBy("home").agg(*blocks), "home")
+    own, others = F.when(F.col("is_left"), F.col("lefts")).otherwise(F.col("rights")), F.when(F.col("is_left"), F.col("rights")).otherwise(F.col("lefts"))
+    dealt = (dealt.withColumn("own", F.pmod(F.xxhash64("node"), own)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), others - 1)))
+             .select("home", "node", "root", "is_left", F.when(F.col("is_left"), F.col("own")).otherwise(F.col("other")).alias("i"),
+                     F.when(F.col("is_left"), F.col("other")).otherwise(F.col("own")).alias("j")))
+    return dealt.join(texts.drop("size"), "node").groupBy("home", "i", "j").applyInArrow(compare_block, "a long, b long")
 
 
 def link_texts(docs: DataFrame) -> DataFrame:
@@ -116,39 +170,29 @@ def link_texts(docs: DataFrame) -> DataFrame:
     banded = docs.select("node", "text").mapInArrow(band_keys, "node long, bands array<long>")
     members = banded.groupBy("node").agg(F.first("bands").alias("bands")).select("node", F.explode("bands").alias("bucket"))
     members = materialize(members)
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(members.join(shared, "bucket"))
     wanted = members.select("node").distinct().join(one, "node")
     folder = new_run_dir(spark, "near-duplicate-texts")
     (docs.join(wanted.select(F.col("node").alias("_node"), F.col("doc_id").alias("_id")),
                (F.col("node") == F.col("_node")) & F.col("doc_id").eqNullSafe(F.col("_id")))
-     .select("node", "text").dropDuplicates(["node"]).write.parquet(folder))
-    texts = spark.read.schema("node long, text string").parquet(folder)
-
-    links = spark.createDataFrame([], "a long, b long")
-    roots = spark.createDataFrame([], "node long, root long")
-    pivots = 1
-    while True:
-        members = members.select("bucket", "node").join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
-        sizes = members.groupBy("bucket", "root").count()
-        largest = (sizes.groupBy("bucket").agg(F.max_by("root", F.struct("count", "root")).alias("largest"), F.count("*").alias("parts"))
-                   .where("parts > 1").drop("parts"))
-        members = materialize(members.join(largest, "bucket"))
-        if members.isEmpty():
-            return roots
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-        chosen = materialize(members.where("root = largest").withColumn("rank", rank).where(F.col("rank") <= pivots).select("bucket", F.col("node").alias("b")))
-        pairs = (members.where("root <> largest").select("bucket", "node").join(chosen, "bucket")
-                 .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
-        near = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-                .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-                .mapInArrow(compare_pairs, "a long, b long"))
-        found = materialize(near)
-        if not found.isEmpty():
-            links = links.union(found)
-            roots = components(links)
-        members = members.join(chosen.toDF("bucket", "node"), ["bucket", "node"], "left_anti")
-        pivots *= 2
+     .select("node", "text", (F.octet_length("text") + 1000).cast("long").alias("size")).dropDuplicates(["node"]).write.parquet(folder))
+    texts = spark.read.schema("node long, text string, size long").parquet(folder)
+
+    met = members.groupBy("node").agg(F.sum("n").alias("met"))
+    hubs = members.join(met, "node").groupBy("bucket").agg(F.max_by("node", F.struct("met", "node")).alias("home"))
+    spokes = members.join(hubs, "bucket").where("node <> home").select("home", "node", F.col("node").alias("root")).distinct()
+    centres = spokes.select("home", F.col("home").alias("node"), F.col("home").alias("root")).distinct()
+    links = materialize(compare_members(spokes, centres, texts))
+    roots = components(links)
+
+    placed = members.join(roots, "node", "left").select("bucket", "node", F.coalesce("root", "node").alias("root"))
+    largest = (placed.groupBy("bucket", "root").count().groupBy("bucket")
+               .agg(F.max_by("root", F.struct("count", "root")).alias("home"), F.count("*").alias("parts"), F.sum("count").alias("n"))
+               .where("parts > 1 and n > 2").select("bucket", "home"))
+    open_members = materialize(placed.join(largest, "bucket").select("home", "node", "root").distinct())
+    more = materialize(compare_members(open_members.where("root <> home"), open_members, texts))
+    return roots if more.isEmpty() else components(links.union(more))
 
 
 def group_documents(docs: DataFrame) -> DataFrame:
