@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +39,16 @@ class Defaults:
     counts: DataFrame   # table_name, column_name, rows_changed
 
 
+def _total(hit):
+    return F.coalesce(F.sum(hit.cast("long")), F.lit(0)).cast("long")
+
+
+def _count(df: DataFrame, table: str, column: str, hit) -> DataFrame:
+    """One row for a rule, also over an empty table."""
+    return df.agg(_total(hit).alias("rows_changed")).select(
+        F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "rows_changed")
+
+
 def backfill_defaults(businesses, invoices, sale_items, payments, settings) -> Defaults:
     rules = (("businesses", businesses, "status", BUSINESS_ACTIVE),
              ("invoices", invoices, "sale_status", ACTIVE),
@@ -46,17 +57,10 @@ def backfill_defaults(businesses, invoices, sale_items, payments, settings) -> D
     out, counts = {}, []
     for name, df, col, default in rules:
         out[name] = df.withColumn(col, _fill(col, default))
-        counts.append(df.select(F.lit(name).alias("table_name"), F.lit(col).alias("column_name"),
-                                F.coalesce(F.col(col) == "", F.lit(True)).alias("_hit")))
+        counts.append(_count(df, name, col, F.coalesce(F.col(col) == "", F.lit(True))))
     out["business_settings"] = settings.withColumn("business_id", F.coalesce("business_id", "id"))
-    counts.append(settings.select(F.lit("business_settings").alias("table_name"),
-                                  F.lit("business_id").alias("column_name"),
-                                  F.col("business_id").isNull().alias("_hit")))
-    all_counts = counts[0]
-    for c in counts[1:]:
-        all_counts = all_counts.unionByName(c)
-    agg = (all_counts.groupBy("table_name", "column_name")
-           .agg(F.sum(F.col("_hit").cast("long")).alias("rows_changed")))
+    counts.append(_count(settings, "business_settings", "business_id", F.col("business_id").isNull()))
+    agg = reduce(DataFrame.unionByName, counts)
     return Defaults(out["businesses"], out["invoices"], out["sale_items"], out["payments"],
                     out["business_settings"], agg)
 
@@ -157,18 +161,12 @@ def adopt_orphans(tables: dict[str, DataFrame], business_id: int) -> tuple[dict,
     for name in ORPHAN_TABLES:
         df = tables[name]
         out[name] = df.withColumn("business_id", F.coalesce(F.col("business_id"), b))
-        parts.append(df.select(F.lit(name).alias("table_name"),
-                               F.col("business_id").isNull().cast("long").alias("a"),
-                               F.lit(0).cast("long").alias("d")))
+        parts.append(df.agg(_total(F.col("business_id").isNull()).alias("rows_adopted"))
+                     .select(F.lit(name).alias("table_name"), "rows_adopted", F.lit(0).cast("long").alias("rows_dropped")))
     s = tables["business_settings"]
     drop = F.col("business_id").isNull() | (F.col("id") == b)
     out["business_settings"] = s.filter(~drop)
-    parts.append(s.select(F.lit("business_settings").alias("table_name"),
-                          F.lit(0).cast("long").alias("a"), drop.cast("long").alias("d")))
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    report = u.groupBy("table_name").agg(
-        F.coalesce(F.sum("a"), F.lit(0)).cast("long").alias("rows_adopted"),
-        F.coalesce(F.sum("d"), F.lit(0)).cast("long").alias("rows_dropped"))
+    parts.append(s.agg(_total(drop).alias("rows_dropped"))
+                 .select(F.lit("business_settings").alias("table_name"), F.lit(0).cast("long").alias("rows_adopted"), "rows_dropped"))
+    report = reduce(DataFrame.unionByName, parts)
     return out, report

@@ -152,12 +152,27 @@ def settled(heads: DataFrame, summaries: DataFrame) -> DataFrame:
                     F.coalesce("summary", F.lit("")).alias("payment_method"))
 
 
+def own_payments(payments: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Payments whose invoice exists in the same tenant; rows without a tenant match each other."""
+    heads = invoices.select(F.col("id").alias("_sale"), F.col("business_id").alias("_tenant"))
+    return payments.join(heads, (F.col("sale_id") == F.col("_sale")) & F.col("business_id").eqNullSafe(F.col("_tenant")), "left_semi")
+
+
 def settle_sales(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """Recompute paid, balance, overpayment, status and method summary of active invoices."""
     heads = active_invoices(invoices).select(
         F.col("id").alias("sale_id"), "business_id",
         F.coalesce("total_amount", F.lit(0)).cast(MONEY).alias("_total"))
-    return settled(heads, method_summaries(payments))
+    return settled(heads, method_summaries(own_payments(payments, invoices)))
+
+
+def refresh_headers(invoices: DataFrame, settlement: DataFrame) -> DataFrame:
+    """The invoices table with the header values of ``settle_sales``; other rows stay as they are."""
+    fresh = ("amount_paid", "balance", "payment_status", "payment_method")
+    new = settlement.select(F.col("sale_id").alias("id"), F.lit(True).alias("_settled"), *[F.col(c).alias(f"_{c}") for c in fresh])
+    joined = invoices.join(new, "id", "left")
+    return joined.select(*[F.when(F.col("_settled"), F.col(f"_{c}")).otherwise(F.col(c)).alias(c) if c in fresh else c
+                           for c in invoices.columns])
 
 
 def sales_report(invoices: DataFrame, sale_items: DataFrame, payments: DataFrame,

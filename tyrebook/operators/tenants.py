@@ -107,8 +107,11 @@ def _last_per_tenant(requests: DataFrame) -> DataFrame:
 
 def save_settings(requests: DataFrame, businesses: DataFrame, settings: DataFrame,
                   default_name: str = DEFAULT_BUSINESS_NAME) -> SettingsChange:
-    """Replace tenants' settings rows and copy name, phone and country onto the business."""
-    r = _last_per_tenant(requests)
+    """Replace tenants' settings rows and copy name, phone and country onto the business.
+
+    Every request gets a decision; of a tenant's accepted ones the last by ``request_id`` takes effect.
+    """
+    r = requests
     reason = (F.when(F.coalesce(strip_ws("country"), F.lit("")) == "", "missing_country")
               .when(F.col("low_stock_alert_level").isNull() | (F.col("low_stock_alert_level") < 1),
                     "invalid_threshold"))
@@ -116,14 +119,14 @@ def save_settings(requests: DataFrame, businesses: DataFrame, settings: DataFram
     ok = F.col("reason").isNull()
     name = F.coalesce(empty_as_null(strip_ws("business_name")), F.lit(default_name))
     footer = F.coalesce(empty_as_null(strip_ws("receipt_footer")), F.lit(DEFAULT_RECEIPT_FOOTER))
-    new = r.select("business_id", ok.alias("accepted"), "reason",
+    new = r.select(*[c for c in r.columns if c == "request_id"], "business_id", ok.alias("accepted"), "reason",
                    F.when(ok, name).alias("business_name"),
                    F.when(ok, strip_or_empty("business_phone")).alias("business_phone"),
                    F.when(ok, strip_or_empty("business_address")).alias("business_address"),
                    F.when(ok, F.col("low_stock_alert_level").cast("long")).alias("low_stock_alert_level"),
                    F.when(ok, footer).alias("receipt_footer"),
                    F.when(ok, strip_or_empty("country")).alias("_country"))
-    acc = new.filter("accepted")
+    acc = _last_per_tenant(new.filter("accepted"))
     rows = acc.select(F.col("business_id").alias("id"), "business_id", "business_name",
                       "business_phone", "business_address", "low_stock_alert_level", "receipt_footer")
     kept = settings.join(acc.select("business_id"), "business_id", "left_anti")

@@ -323,6 +323,8 @@ def onboard_businesses(spark, root):
     run.save("businesses", res.businesses)
     run.save("users", res.users)
     run.save("business_settings", res.business_settings)
+    for name in bf.ORPHAN_TABLES if res.adopted else ():
+        run.save(name, res.adopted[name])
     run.save("rejects", _rejects(res.decisions))
     return run.save("decisions", res.decisions)
 

@@ -19,8 +19,10 @@ from tyrebook.operators import sales
 from tyrebook.operators import vocabulary as vocab
 from tyrebook.operators.search import date_range as _date_range
 from tyrebook.operators.search import search_rows as _search_rows
+from tyrebook.session import new_run_dir
 from tyrebook.sources.feeds import read_feed
 from tyrebook.sources.ledger import read_table
+from tyrebook.sources.sinks import RunFolder
 
 AS_OF = date(2026, 12, 31)
 
@@ -127,7 +129,12 @@ def sale_totals(spark, root):
 
 
 def settle_sales(spark, root):
-    return sales.settle_sales(_t(spark, root, "invoices"), _t(spark, root, "payments"))
+    """Settles every active invoice and writes the invoices table with the refreshed headers."""
+    invoices = _t(spark, root, "invoices")
+    run = RunFolder(spark, new_run_dir(spark, "settle_sales"))
+    settlement = run.save("settlement", sales.settle_sales(invoices, _t(spark, root, "payments")))
+    run.save("invoices", sales.refresh_headers(invoices, settlement))
+    return settlement
 
 
 def outstanding_balances(spark, root):
@@ -257,11 +264,17 @@ def date_range(spark, root):
 
 
 def clean_money_columns(spark, root):
+    """Parses the prices of the stock feed; requests with an invalid one go to the rejects."""
     feed = read_feed(spark, root, "stock_intake")
     buy, buy_ok = parse_price("buying_price")
     sell, sell_ok = parse_price("selling_price")
-    return feed.select("request_id", buy.alias("buying_price"), buy_ok.alias("buying_valid"),
-                       sell.alias("selling_price"), sell_ok.alias("selling_valid"))
+    run = RunFolder(spark, new_run_dir(spark, "clean_money_columns"))
+    prices = run.save("prices", feed.select(
+        "request_id", buy.alias("buying_price"), buy_ok.alias("buying_valid"),
+        sell.alias("selling_price"), sell_ok.alias("selling_valid")))
+    run.save("rejects", prices.filter(~(F.col("buying_valid") & F.col("selling_valid")))
+             .select("request_id", F.lit("invalid_price").alias("reason")))
+    return prices
 
 
 def clean_contacts(spark, root):

@@ -1,7 +1,8 @@
 -- Paid, balance, overpayment, status and method summary of every active invoice.
 WITH m AS (
   SELECT sale_id, payment_method, sum(amount_paid) AS amount, min(id) AS first_id
-  FROM payments WHERE coalesce(nullif(payment_status, ''), 'Active') = 'Active'
+  FROM payments p WHERE coalesce(nullif(payment_status, ''), 'Active') = 'Active'
+    AND EXISTS (SELECT 1 FROM invoices i WHERE i.id = p.sale_id AND i.business_id IS NOT DISTINCT FROM p.business_id)
   GROUP BY sale_id, payment_method
 ), s AS (
   SELECT sale_id, CAST(sum(amount) AS DECIMAL(18,2)) AS paid,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tyrebook.functions.money import whole_naira
 from tyrebook.functions.status import is_active
-from tyrebook.operators.sales import active_invoices, ordered_join, settled
+from tyrebook.operators.sales import active_invoices, ordered_join, own_payments, settled
 from tyrebook.schema import MONEY, ledger_schema
 from tyrebook.streaming.versioned import VersionedTable
 
@@ -52,7 +52,7 @@ def start_settlement(spark: SparkSession, payments_stream: DataFrame, invoices:
                                          "left_semi"), current) \
             .write.mode("overwrite").parquet(f"{headers_root}/batch={batch_id}")
 
-    writer = (method_totals_stream(payments_stream).writeStream.outputMode("update")
+    writer = (method_totals_stream(own_payments(payments_stream, invoices)).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(apply))
     writer = writer.trigger(availableNow=True) if trigger_once else writer
     return writer.start(), totals
