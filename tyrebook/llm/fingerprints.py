@@ -20,6 +20,8 @@ from tyrebook.llm.words import BYTE_KEYS, Words, hash_words, slices, text_bytes
 
 SHORTEST, USUAL, LONGEST = 16, 32, 128
 STRICT, LOOSE = np.uint32(31 << 27), np.uint32(7 << 29)
+#: Texts chunked at once; the work on a byte takes about 100 bytes of memory.
+CHUNKED_BYTES = 1 << 18
 ENTRY = np.dtype([("digest", ">u4"), ("length", "u1")])
 
 
@@ -78,8 +80,10 @@ def add_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            new = [pa.array([f for a, b in slices(batch[c]) for f in fingerprint(batch[c][a:b])], pa.string()) for c in columns]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *new], [*names, *columns.values()])
+            for begin, end in slices(batch[next(iter(columns))]):
+                part = batch.slice(begin, end - begin)
+                new = [pa.array([f for a, b in slices(part[c], CHUNKED_BYTES) for f in fingerprint(part[c][a:b])], pa.string()) for c in columns]
+                yield pa.RecordBatch.from_arrays([*part.columns, *new], [*names, *columns.values()])
 
     return docs.mapInArrow(add, T.StructType([*docs.schema.fields, *(T.StructField(c, T.StringType()) for c in columns.values())]))
 
