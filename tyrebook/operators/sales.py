@@ -272,7 +272,8 @@ def outstanding_balances(invoices: DataFrame, sale_items: DataFrame) -> DataFram
     heads = (active_invoices(invoices).filter(F.col("business_id").isNotNull())
              .filter(F.coalesce("balance", F.lit(0)) > 0)
              .withColumnRenamed("id", "sale_id"))
-    j = _join_children(heads, item_facets(sale_items, SALE_KEYS))
+    owed_lines = sale_items.join(heads.select(*SALE_KEYS), list(SALE_KEYS), "left_semi")
+    j = _join_children(heads, item_facets(owed_lines, SALE_KEYS))
     zero = F.lit(0).cast(MONEY)
     return j.select(
         "business_id", "sale_id", "invoice_number", "sale_date",
@@ -353,7 +354,7 @@ def payment_history(payments: DataFrame, invoices: DataFrame) -> DataFrame:
         F.col("id").alias("payment_id"), "sale_id", "business_id", "payment_date",
         "payment_method", "amount_paid", "payment_note")
     j = pays.join(heads, ["sale_id", "business_id"], "inner")
-    w = (Window.partitionBy("sale_id").orderBy("payment_date", "payment_id")
+    w = (Window.partitionBy("sale_id", "business_id").orderBy("payment_date", "payment_id")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     running = F.sum("amount_paid").over(w).cast(MONEY)
     return j.select(
