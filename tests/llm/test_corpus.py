@@ -48,6 +48,17 @@ def test_near_duplicates(spark, docs):
     assert groups[8] == 8 and groups[7] == 7 and groups[9] == 9
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    """Made-up texts, some without an id and some that share one."""
+    other = " ".join(f"v{k}" for k in range(60))
+    rows = [(None, "first text without an id"), (None, "second text without an id"), (None, "second text without an id"), (None, BASE + " end"),
+            (1, BASE), (2, BASE + " tail"), (2, other), (3, other + " tail"), (5, "one of two texts"), (5, "two of two texts"), (6, None), (7, "")]
+    docs = spark.createDataFrame([(i, t, k) for k, (i, t) in enumerate(rows)], "doc_id long, text string, place int")
+    kept = neardup.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([rows[k] for k in (0, 1, 4, 6, 8, 9, 10)])
+
+
 def test_members_of_a_large_family_are_linked_as_by_brute_force(spark, monkeypatch):
     """A made-up text with up to four words changed: many copies are near the original but not each other."""
     monkeypatch.setattr(neardup, "BLOCK_BYTES", 20_000)

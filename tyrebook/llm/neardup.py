@@ -195,6 +195,12 @@ def link_texts(docs: DataFrame) -> DataFrame:
     return roots if more.isEmpty() else components(links.union(more))
 
 
+def place_documents(docs: DataFrame) -> DataFrame:
+    """doc_id, node (hash of the text) and root (node that stands for the group) of each row of ``docs``."""
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
+    return docs.select("doc_id", "node").join(link_texts(docs), "node", "left").select("doc_id", "node", F.coalesce("root", "node").alias("root"))
+
+
 def group_documents(docs: DataFrame) -> DataFrame:
     """Near-duplicate groups: doc_id, group_id and group_size for each row of ``docs`` (doc_id, text).
 
@@ -202,17 +208,22 @@ def group_documents(docs: DataFrame) -> DataFrame:
     of ``SIMILARITY`` or more. Equal texts are in one group, also empty ones; a null text counts as
     empty. ``group_id`` is the smallest doc_id of the group, null only if none of its rows has an id.
     """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("node", F.xxhash64("text"))
-    roots = link_texts(docs)
-    placed = materialize(docs.select("doc_id", "node").join(roots, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root")))
+    placed = materialize(place_documents(docs).select("doc_id", "root"))
     groups = placed.groupBy("root").agg(F.min("doc_id").alias("group_id"), F.count("*").alias("group_size"))
     return placed.join(groups, "root").select("doc_id", "group_id", "group_size")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` with one document of each near-duplicate group: the smallest doc_id."""
-    kept = group_documents(docs).where("doc_id <=> group_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi").dropDuplicates(["doc_id"])
+    """The rows of ``docs`` with one document of each near-duplicate group: the smallest doc_id.
+
+    A row without an id only stays if its whole group has none. Ids may repeat: the text's hash tells
+    rows of one id apart.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("_id"), F.col("node").alias("_text")))
+    kept = place_documents(docs).groupBy("root").agg(first.alias("first")).select("first._id", "first._text")
+    keyed = docs.withColumn("_node", F.xxhash64(F.coalesce("text", F.lit(""))))
+    return (keyed.join(kept, (F.col("_node") == F.col("_text")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+            .dropDuplicates(["doc_id", "_node"]).drop("_node"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
