@@ -114,6 +114,19 @@ def test_page_text():
     assert webpages.main_text(None) == webpages.main_text("") == ""
 
 
+def test_marks_around_the_article_do_not_hide_it():
+    """Made-up pages."""
+    text = "word " * 30 + "end"
+    nav, ad = '<nav><a href="/">Home</a></nav>', '<div class="ad">Buy now, and buy a lot of it</div>'
+    assert webpages.main_text(f"<form>{nav}<article><p>{text}</p>{ad}</article><footer>Someone</footer></form>") == text
+    assert webpages.main_text(f'{nav}<article class="post has-sidebar"><p>{text}</p>{ad}</article>') == text
+    assert webpages.main_text(f'{nav}<div role="main" class="has-sidebar"><p>{text}</p>{ad}</div>') == text
+    assert webpages.main_text(f'<form>{nav}<div><p>{text}</p></div>{ad}</form>') == text
+    assert webpages.main_text(f'<article class="has-sidebar"><p>{text}</p></article><article class="has-sidebar"><p>Two</p></article>') == f"{text}\nTwo"
+    assert webpages.main_text(f'<article><p>{text}</p></article><div class="comments"><article><p>I agree</p></article></div>') == text
+    assert webpages.main_text(f'<div class="cookie-notice"><p>{text}</p></div>') == ""
+
+
 def test_fingerprints_survive_an_edit():
     rng = np.random.default_rng(1)
     text = " ".join(map(str, rng.integers(0, 10**6, 300)))

@@ -100,16 +100,28 @@ LABELLED = """
 #: A comment, a declaration, or a tag: its slash, name and attributes.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>""", re.DOTALL)
 NAMED = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+#: Attributes that say that an element is the page's article, whatever its tag.
+ROLE = re.compile(r"""\b(?:role\s*=\s*["']?main|itemprop\s*=\s*["']?articlebody)(?=["'\s]|\Z)""", re.IGNORECASE)
 #: Elements whose content is text up to their own end tag, whatever it looks like.
 RAW = {tag: re.compile(rf"</{tag}\b", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
 
 
 class BlockReader:
-    """Collects (text, words, linked words, in an article, in furniture) of each block of a page."""
+    """Collects (text, words, linked words, in an article, in furniture) of each block of a page.
+
+    Everything inside an element marked as furniture is furniture. But forms and names like "has-sidebar"
+    also surround whole articles, so marks around the page's article don't count; see ``page_wide``.
+    """
 
     def __init__(self) -> None:
-        self.blocks: list[tuple[str, int, int, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool, bool, bool]] = [("", False, False, False, False)]
+        #: Text, words, linked words, in an article, innermost mark and outermost article of each block.
+        self.blocks: list[tuple[str, int, int, bool, int, int]] = []
+        #: Tag, in an article, innermost mark, hidden, linked and outermost article of each open element.
+        self.open: list[tuple[str, bool, int, bool, bool, int]] = [("", False, 0, False, False, 0)]
+        #: The mark around each mark, and its name; 0 is no mark.
+        self.marks: list[tuple[int, int | frozenset[str]]] = [(0, 0)]
+        #: The innermost mark of each outermost article; 0 is no article.
+        self.articles = [0]
         self.parts: list[str] = []
         self.linked = 0
 
@@ -128,13 +140,37 @@ class BlockReader:
                     self.start_tag(tag, found[3])
         self.add_text(page[at:])
         self.end_block()
-        return self.blocks
+        ignored, furniture = self.page_wide(), [False]
+        for around, name in self.marks[1:]:
+            furniture.append(furniture[around] or name not in ignored)
+        return [(*block[:4], furniture[block[4]]) for block in self.blocks]
+
+    def page_wide(self) -> set[int | frozenset[str]]:
+        """Names of the marks on and around the page's article: of the outermost ones, that with most words outside links.
+
+        On a page without one, these are the marks around all of its text, if there are others inside.
+        """
+        size, held = [0] * len(self.articles), [0] * len(self.marks)
+        for _, words, linked, _, mark, article in self.blocks:
+            size[article] += words - linked
+            held[mark] += 1
+        if len(size) > 1:
+            names, mark = set(), self.articles[max(range(1, len(size)), key=size.__getitem__)]
+            while mark:
+                mark, name = self.marks[mark]
+                names.add(name)
+            return names
+        for mark in range(len(held) - 1, 0, -1):
+            held[self.marks[mark][0]] += held[mark]
+        around = {self.marks[mark][1] for mark in range(1, len(held)) if held[mark] == len(self.blocks)}
+        inside = {self.marks[block[4]][1] in around for block in self.blocks}
+        return around if len(inside) == 2 else set()
 
     def end_block(self) -> None:
         if self.parts:
             words = "".join(self.parts).split()
             if words:
-                self.blocks.append((" ".join(words), len(words), min(self.linked, len(words)), self.open[-1][1], self.open[-1][2]))
+                self.blocks.append((" ".join(words), len(words), min(self.linked, len(words)), *self.open[-1][1:3], self.open[-1][5]))
             self.parts, self.linked = [], 0
 
     def start_tag(self, tag: str, attributes: str) -> None:
@@ -147,11 +183,21 @@ class BlockReader:
             self.close_implied(tag)
         if tag in VOID:
             return
-        _, article, furniture, hidden, link = self.open[-1]
+        _, article, mark, hidden, link, outermost = self.open[-1]
         names = {w for m in NAMED.finditer(attributes) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())} if "=" in attributes else set()
         article |= tag in ARTICLE or bool(names & ARTICLE_NAMES)
-        furniture |= tag in FURNITURE or bool(names & FURNITURE_NAMES) or not article and (tag == "header" or "header" in names)
-        self.open.append((tag, article, furniture and tag not in ("html", "body"), hidden or tag in HIDDEN, link or tag == "a"))
+        found = names & FURNITURE_NAMES | {tag} & FURNITURE | (set() if article else (names | {tag}) & {"header"})
+        begins = not outermost and (tag in ARTICLE or "=" in attributes and ROLE.search(attributes) is not None)
+        if tag in ("html", "body"):
+            mark = 0
+        elif found:
+            # Articles side by side with the same mark, as in a list of posts, share its name.
+            self.marks.append((mark, frozenset(found) if begins else len(self.marks)))
+            mark = len(self.marks) - 1
+        if begins:
+            self.articles.append(mark)
+            outermost = len(self.articles) - 1
+        self.open.append((tag, article, mark, hidden or tag in HIDDEN, link or tag == "a", outermost))
 
     def close_implied(self, tag: str) -> None:
         for at in range(len(self.open) - 1, 0, -1):
