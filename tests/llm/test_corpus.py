@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tyrebook.llm import encoding, exact, fingerprints, neardup, packing, repeats, scoring, toxicity, urls, webpages
+from tyrebook.llm import encoding, exact, fingerprints, neardup, packing, repeats, scoring, toxicity, urls, webpages, wordtree
 from tyrebook.llm.graphs import components
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -162,6 +162,26 @@ def test_class_model_is_normalised_and_learns():
     assert chance[1, 2] > 0.7 and chance[2, 1] > 0.7
 
 
+def test_words_of_a_class_are_predicted_from_the_words_before(spark):
+    """Made-up words: "red" ones are followed by one word and "blue" ones by another of the same last letters."""
+    filler = " ".join(f"f{k}" for k in range(scoring.SINGLES)) + " "
+    pairs = "redstone applecart " * 3, "bluestone pushcart " * 3
+    train = [(k, filler * 30 + " . ".join(pairs * 5)) for k in range(800)]
+    tests = [(1, "redstone applecart"), (2, "redstone pushcart"), (3, "bluestone pushcart"), (4, "bluestone applecart")]
+    train, docs = (spark.createDataFrame(x, "doc_id long, text string") for x in (train, tests))
+    score = {r.doc_id: r.score for r in scoring.score_texts(docs, train).collect()}
+    assert score[1] > score[2] + 0.3 and score[3] > score[4] + 0.3
+
+
+def test_leaves_of_a_class_have_the_probability_one():
+    rng = np.random.default_rng(6)
+    tree = wordtree.plant(rng.integers(1, 90, 2 << 4).astype(float), 4, 20)
+    leaf, places = np.arange(32), np.full(32, 3)
+    assert np.allclose(10 ** wordtree.log_leaves(tree, leaf, places, places) * tree.mass.reshape(2, -1).sum(axis=1).repeat(16), tree.mass, rtol=1e-4)
+    wordtree.learn(tree, (np.zeros(len(tree.words), np.float32), np.zeros(32, np.float32)), rng.integers(0, 32, 500), *rng.integers(0, 8, (2, 500)))
+    assert np.allclose((10 ** wordtree.log_leaves(tree, leaf, places, places)).reshape(2, -1).sum(axis=1), 1, atol=1e-4)
+
+
 def test_toxicity_on_held_out_texts(spark):
     """The insult is invented."""
     rng = np.random.default_rng(2)

@@ -1,16 +1,18 @@
 """Log-probabilities of whole texts from a log-bilinear neural model.
 
 A word is predicted in two steps: its class from the classes of the two words before it, and then the
-word within its class. The most frequent words are classes of their own; all others share classes by
-their last letters, which also serve words never seen before.
+word within its class from those two words themselves. The most frequent words are classes of their own;
+all others share classes by their last letters, which also serve words never seen before.
 
 The first step is a log-bilinear model: context matrices turn the vectors of the last two classes into
 a prediction, whose product with a class's vector says how likely that class is. Spark counts the class
 triples of all training texts, at most ``CLASSES`` cubed numbers however large the corpus is. The
 model is trained on these counts with noise-contrastive estimation. Matrix products over all contexts
-then give normalised log-probabilities. The second step has add-one estimates from exact counts of all
-words in all training texts. They stay spread over the cluster; tasks only hold the ``COMMON`` most
-frequent ones, and all other words of the texts are joined with their counts.
+then give normalised log-probabilities.
+
+The second step, also log-bilinear, has vectors of words and learns from every word of all training
+texts; see ``wordtree``. It starts from exact counts of all words. They stay spread over the cluster; tasks
+only hold the ``COMMON`` most frequent ones, and all other words of the texts are joined with their counts.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tyrebook.llm import wordtree
 from tyrebook.llm.toxicity import held_out
 from tyrebook.llm.words import LOWER, hash_words, slices, split_words
 from tyrebook.session import new_run_dir
@@ -31,6 +34,7 @@ SINGLES = 90
 END = SINGLES
 COMMON = 20_000
 END_KEY = -1
+SHARED = CLASSES - END - 1
 DIMENSIONS, NOISE, BATCH, STEPS = 32, 64, 4096, 1500
 
 
@@ -66,7 +70,7 @@ def read_tokens(column: pa.Array) -> Tokens:
     key[at] = hash_words(words, lower=True).view(np.int64)
     last = LOWER[words.data[words.end - 1]].astype(np.int64)
     before = np.where(words.end - words.start > 1, LOWER[words.data[np.maximum(words.end - 2, 0)]], 0).astype(np.int64)
-    shape[at] = END + 1 + (last * 31 + before * 17) % (CLASSES - SINGLES - 1)
+    shape[at] = END + 1 + (last * 31 + before * 17) % SHARED
     row = np.zeros(size, np.int64)
     row[words.first()[1:] + np.arange(words.rows)] = np.arange(words.rows)
     row[at] = words.row
@@ -86,6 +90,18 @@ def classes(tokens: Tokens, common: Lookup, at: np.ndarray) -> tuple[np.ndarray,
     return own, triple
 
 
+def place_words(tokens: Tokens, own: np.ndarray, tree: wordtree.Tree) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of shared classes, their leaves, and the places of the two tokens before each."""
+    at = np.flatnonzero(own > END)
+    places = []
+    for back in (1, 2):
+        before = np.full(len(own), END_KEY)
+        same = tokens.row[back:] == tokens.row[:-back]
+        before[back:][same] = tokens.key[:-back][same]
+        places.append(wordtree.context_places(before[at], back, tree))
+    return at, wordtree.leaf_of(tokens.key[at], own[at] - END - 1, tree.depth), *places
+
+
 def train_classes(triple: np.ndarray, count: np.ndarray) -> np.ndarray:
     """Log10-probability of each class (last axis) after each pair of classes.
 
@@ -158,16 +174,34 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
     single[np.flatnonzero(key != END_KEY)[:SINGLES]] = np.arange(min(SINGLES, (key != END_KEY).sum()))
     order = np.argsort(key)
     common = Lookup(key[order], count[order], single[order])
-    shapes = counts.groupBy("shape").agg(F.sum("n").alias("n"), F.count("*").alias("v")).toArrow()
-    size, kinds = np.zeros(CLASSES), np.zeros(CLASSES)
-    size[shapes["shape"].to_numpy()], kinds[shapes["shape"].to_numpy()] = shapes["n"].to_numpy(), shapes["v"].to_numpy()
-    total, distinct = int(size.sum()), int(kinds.sum())
+    totals = counts.agg(F.sum("n"), F.count("*"), F.count(F.when(F.col("n") >= wordtree.REPEATS, 1))).first()
+    total, distinct, repeated = (int(x or 0) for x in totals)
+    depth = wordtree.levels(repeated, SHARED)
+
+    def weigh_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leaf = wordtree.leaf_of(batch["key"].to_numpy(), batch["shape"].to_numpy().astype(np.int64) - END - 1, depth)
+            yield pa.RecordBatch.from_arrays([pa.array(leaf), pa.array(batch["n"].to_numpy() + 1)], ["leaf", "n"])
+
+    leaves = counts.where(F.col("shape") > END).mapInArrow(weigh_leaves, "leaf long, n long").groupBy("leaf").agg(F.sum("n").alias("n")).toArrow()
+    mass = np.ones(SHARED << depth)
+    mass[leaves["leaf"].to_numpy()] += leaves["n"].to_numpy()
     own = single >= 0
-    shape = top["shape"].to_numpy()
-    size -= np.bincount(shape[own], count[own], CLASSES)
-    kinds -= np.bincount(shape[own], minlength=CLASSES)
-    within = np.log10(size + kinds + 1)
-    within[:END + 1] = 0
+    np.subtract.at(mass, wordtree.leaf_of(key[own], top["shape"].to_numpy()[own].astype(np.int64) - END - 1, depth), count[own] + 1)
+    planted = spark.sparkContext.broadcast(mass)
+
+    def train_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree = wordtree.plant(planted.value, depth, repeated)
+        seen = np.zeros(len(tree.words), np.float32), np.zeros(len(tree.nodes), np.float32)
+        for batch in batches:
+            for begin, end in slices(batch["text"]):
+                tokens = read_tokens(batch["text"][begin:end])
+                wordtree.learn(tree, seen, *place_words(tokens, classes(tokens, common, common.find(tokens.key))[0], tree)[1:])
+        yield from wordtree.blocks(tree, seen)
+
+    learned = (train.select("text").coalesce(spark.sparkContext.defaultParallelism).mapInArrow(train_words, wordtree.BLOCKS)
+               .groupBy("kind", "block").applyInArrow(wordtree.average, wordtree.BLOCKS).select("kind", "block", "vectors").toArrow())
+    words = spark.sparkContext.broadcast(wordtree.assemble(wordtree.plant(mass, depth, repeated), learned))
 
     def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(CLASSES**3, np.int32)
@@ -193,7 +227,10 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
                 known = at >= 0
                 log = np.where(known, logs[at], 0) if len(logs) else np.zeros(len(at))
                 by_row = lambda w, t=tokens: np.bincount(t.row, w, t.rows)
-                model = by_row(chance.value[triple] + np.where(own <= END, 0, log) - within[own])
+                shared, leaf, *before = place_words(tokens, own, words.value)
+                inside = np.zeros(len(own))
+                inside[shared] = log[shared] + wordtree.log_leaves(words.value, leaf, *before) - np.log10(words.value.mass[leaf])
+                model = by_row(chance.value[triple] + inside)
                 rare = np.flatnonzero(~known)
                 offsets = np.searchsorted(tokens.row[rare], np.arange(tokens.rows + 1)).astype(np.int32)
                 part = batch.slice(begin, end - begin)

@@ -1,0 +1,132 @@
+"""A log-bilinear model of words within their classes, as a tree of binary decisions.
+
+The words of a class are the leaves of a binary tree, placed by the bits of their hashes. The vectors of
+the two words before, added up, predict at every inner node which way to go: their product with the node's
+vector shifts the odds that the words' counts give. So a word's probability takes a few products rather
+than a sum over the vocabulary, and all words of a class together have the probability 1. Without
+training, and after words never seen, it is the word's share of the class's counts.
+
+The places for word vectors and the leaves grow with the training vocabulary: there are at least as many as
+words that occur ``REPEATS`` times or more. Rarer words, which are too rare to learn from, share them.
+
+Tasks each learn from their own texts, beginning alike, and then their vectors are averaged. A row weighs
+as much as the task has learned about it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from tyrebook.llm.words import mix
+
+DIMENSIONS, BATCH, RATE, REPEATS = 16, 1024, 0.15, 5
+#: Rows of vectors that travel together.
+BLOCK = 4096
+BLOCKS = "kind int, block long, vectors binary, weights binary"
+
+
+class Tree(NamedTuple):
+    """Levels of each class's tree, the counted odds of its nodes, the masses of its leaves, and vectors."""
+
+    depth: int
+    bias: np.ndarray
+    mass: np.ndarray
+    words: np.ndarray
+    nodes: np.ndarray
+
+
+def levels(distinct: int, classes: int) -> int:
+    return max(1, int(np.ceil(np.log2(max(2, distinct / classes)))) + 1)
+
+
+def leaf_of(key: np.ndarray, group: np.ndarray, depth: int) -> np.ndarray:
+    return (group << depth) + (mix(key.view(np.uint64)) >> np.uint64(64 - depth)).astype(np.int64)
+
+
+def plant(mass: np.ndarray, depth: int, distinct: int) -> Tree:
+    """The untrained tree of the leaves' ``mass``: the sum of their words' counts, with what unseen words get."""
+    part, odds = mass.reshape(-1, 1 << depth), np.zeros((len(mass) >> depth, 1 << depth), np.float32)
+    for level in range(depth - 1, -1, -1):
+        odds[:, 1 << level:2 << level] = np.log(part[:, 1::2] / part[:, ::2])
+        part = part[:, ::2] + part[:, 1::2]
+    places = 1 << int(np.ceil(np.log2(max(2, distinct)))) + 1
+    words = np.random.default_rng(3).normal(0, 0.3, (places, DIMENSIONS)).astype(np.float32)
+    return Tree(depth, odds.ravel(), mass, words, np.zeros((len(mass), DIMENSIONS), np.float32))
+
+
+def context_places(key: np.ndarray, back: int, tree: Tree) -> np.ndarray:
+    return (mix(key.view(np.uint64) + np.uint64(back)) % np.uint64(len(tree.words))).astype(np.int64)
+
+
+def path(leaf: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes (last axis) from the root to each leaf, and whether the way goes right (1) or left (-1)."""
+    group, place = (leaf >> depth << depth)[:, None], ((leaf & (1 << depth) - 1) | 1 << depth)[:, None]
+    down = np.arange(depth, 0, -1)
+    return group + (place >> down), ((place >> down - 1 & 1) * 2 - 1).astype(np.float32)
+
+
+def add_rows(to: np.ndarray, seen: np.ndarray, row: np.ndarray, slope: np.ndarray) -> None:
+    """Moves rows of ``to`` along the sums of their slopes, by steps that shrink as slopes add up (Adagrad)."""
+    order = np.argsort(row, kind="stable")
+    row = row[order]
+    first = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
+    total, row = np.add.reduceat(slope[order], first), row[first]
+    seen[row] += (total * total).mean(axis=1)
+    to[row] += RATE * total / np.sqrt(seen[row] + 1)[:, None]
+
+
+def learn(tree: Tree, seen: tuple[np.ndarray, np.ndarray], leaf: np.ndarray, near: np.ndarray, far: np.ndarray) -> None:
+    """One pass over words (leaves) and the places of the two words before each."""
+    for begin in range(0, len(leaf), BATCH):
+        a, b = near[begin:begin + BATCH], far[begin:begin + BATCH]
+        node, way = path(leaf[begin:begin + BATCH], tree.depth)
+        ahead, vectors = tree.words[a] + tree.words[b], tree.nodes[node]
+        slope = way / (1 + np.exp(way * (np.einsum("nld,nd->nl", vectors, ahead) + tree.bias[node])))
+        back = np.einsum("nl,nld->nd", slope, vectors)
+        add_rows(tree.nodes, seen[1], node.ravel(), (slope[:, :, None] * ahead[:, None]).reshape(-1, DIMENSIONS))
+        add_rows(tree.words, seen[0], np.concatenate([a, b]), np.concatenate([back, back]))
+
+
+def log_leaves(tree: Tree, leaf: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
+    """Log10-probability of each leaf within its class."""
+    out = np.zeros(len(leaf))
+    for begin in range(0, len(leaf), BATCH):
+        end = begin + BATCH
+        node, way = path(leaf[begin:end], tree.depth)
+        ahead = tree.words[near[begin:end]].astype(np.float32) + tree.words[far[begin:end]]
+        out[begin:end] = -np.logaddexp(0, -way * (np.einsum("nld,nd->nl", tree.nodes[node].astype(np.float32), ahead) + tree.bias[node])).sum(axis=1)
+    return out / np.log(10)
+
+
+def blocks(tree: Tree, seen: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The vectors that a task has learned, and their weights, in ``BLOCKS``."""
+    for kind, (vectors, weight) in enumerate(zip((tree.words, tree.nodes), seen, strict=True)):
+        for begin in range(0, len(vectors), BLOCK):
+            if weight[begin:begin + BLOCK].any():
+                part = vectors[begin:begin + BLOCK], weight[begin:begin + BLOCK]
+                yield pa.RecordBatch.from_arrays([pa.array([kind], pa.int32()), pa.array([begin]), pa.array([part[0].astype(np.float16).tobytes()]),
+                                                  pa.array([part[1].tobytes()])], ["kind", "block", "vectors", "weights"])
+
+
+def average(parts: pa.Table) -> pa.Table:
+    """One block of the vectors that several tasks have learned for the same rows."""
+    total = weights = 0
+    for vectors, weight in zip(parts["vectors"], parts["weights"], strict=True):
+        own = np.frombuffer(weight.as_py(), np.float32) + np.float32(1e-6)
+        total = total + own[:, None] * np.frombuffer(vectors.as_py(), np.float16).reshape(-1, DIMENSIONS)
+        weights = weights + own
+    return pa.table([parts["kind"][:1], parts["block"][:1], pa.array([(total / weights[:, None]).astype(np.float16).tobytes()]),
+                     pa.array([weights.tobytes()])], ["kind", "block", "vectors", "weights"])
+
+
+def assemble(tree: Tree, learned: pa.Table) -> Tree:
+    """The tree with all learned blocks, its vectors in half precision."""
+    held = tree.words.astype(np.float16), tree.nodes.astype(np.float16)
+    for kind, block, vectors in zip(*(learned[name] for name in ("kind", "block", "vectors")), strict=True):
+        rows = np.frombuffer(vectors.as_buffer(), np.float16).reshape(-1, DIMENSIONS)
+        held[kind.as_py()][block.as_py():block.as_py() + len(rows)] = rows
+    return tree._replace(words=held[0], nodes=held[1])
