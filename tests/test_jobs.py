@@ -12,7 +12,7 @@ from tyrebook.operators.ledger_actions import apply_ledger_actions
 from tyrebook.operators.posting import post_sales, upsert_customers
 from tyrebook.operators.tenants import onboard_businesses
 from tyrebook.plans.exports import conform_tables
-from tyrebook.plans.jobs import migrate, migration_counts, migration_diff
+from tyrebook.plans.jobs import migrate, migration_changes, migration_counts, migration_diff
 from tyrebook.plans import reports
 from tyrebook.schema import LEDGER_TABLES
 from tyrebook.sources.feeds import read_feed
@@ -30,9 +30,9 @@ def test_migration_rerun_changes_nothing(spark, odd_dir):
 
 def test_migration_counts_equal_the_row_diff(spark, odd_dir):
     before = {n: read_table(spark, odd_dir, n) for n in LEDGER_TABLES}
-    added: dict = {}
-    after = migrate(before, noon("06-15"), added)
-    by_rules = rows_of(migration_counts(before, added["sale_items"], added["payments"]))
+    changes = migration_changes(before, noon("06-15"))
+    after = {n: changes[n].apply(df) if n in changes else df for n, df in before.items()}
+    by_rules = rows_of(migration_counts(before, changes["sale_items"].added, changes["payments"].added))
     assert by_rules == rows_of(migration_diff(before, after))
 
 
@@ -130,7 +130,7 @@ def test_first_account_adopts_orphans(spark):
     rows = [dict(request_id=1, business_name="S", owner_name="O", email="first@x.test", phone="1",
                  country="NG", accepted_terms=True, submitted_at=noon("06-15"))]
     res = onboard_businesses(frame(spark, "signups", rows), g)
-    assert res.adopted["stock"].filter("id = 99").first()["business_id"] == 4
+    assert res.adopted["stock"].changed.filter("id = 99").first()["business_id"] == 4
 
 
 def test_conform_is_idempotent(spark, small_dir):

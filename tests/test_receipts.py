@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
+from decimal import ROUND_HALF_EVEN, Decimal
 
 import duckdb
 import pytest
 
-from tests.test_text_rules import whole
 from tyrebook.plans import reports
 
 
+def _naira(amount: Decimal) -> str:
+    return f"₦{amount.quantize(Decimal(1), ROUND_HALF_EVEN):,}"
+
+
 def _active(s) -> bool:
     return s in (None, "", "Active")
 
@@ -24,7 +27,7 @@ def test_receipts(spark, small_dir, odd_dir, which):
             f"SELECT sale_id, brand, pattern_model, size, quantity_sold, selling_price, item_status "
             f"FROM '{root}/sale_items.parquet' ORDER BY id").fetchall():
         if _active(status):
-            lines.setdefault(sid, []).append(f"{brand} {pattern or ''} {size} x {qty} @ {whole(str(price))}")
+            lines.setdefault(sid, []).append(f"{brand} {pattern or ''} {size} x {qty} @ {_naira(price)}")
     settings = {}
     for sid, bid, name, phone, addr, footer in con.execute(
             f"SELECT id, business_id, business_name, business_phone, business_address, receipt_footer "

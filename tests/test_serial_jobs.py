@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tests.ledger_builder import D, day, frame, noon
 from tests.serial import serial_admission, serial_ledger_actions
 from tyrebook.operators.ledger_actions import apply_ledger_actions
 from tyrebook.operators.posting import admit_sales
@@ -20,12 +21,15 @@ def test_admission_matches_serial(spark, small_dir, odd_dir, which):
     assert got == serial_admission(root)
 
 
-def test_admission_fold_after_few_rounds(spark, small_dir):
-    """With no bound rounds at all, the per-tenant fold alone gives the same answer."""
-    reqs = read_feed(spark, small_dir, "sale_requests")
-    stock = read_table(spark, small_dir, "stock")
-    got = {r["request_id"]: r["reason"] for r in admit_sales(reqs, stock, max_rounds=0).decisions.collect()}
-    assert got == serial_admission(small_dir)
+def test_admission_of_a_long_chain(spark):
+    """Made-up requests, each for the last unit of two lots that its neighbours want too: one round decides one."""
+    lines = [[dict(line_no=1, stock_id=k, quantity_sold=1), dict(line_no=2, stock_id=k + 1, quantity_sold=1)] for k in range(14)]
+    reqs = frame(spark, "sale_requests", [dict(request_id=k, business_id=1, customer_type="Walk-in Customer", confirm_overpayment=False,
+                                               lines=ls, payments=[], sale_date=day("06-15"), submitted_at=noon("06-15")) for k, ls in enumerate(lines)])
+    stock = frame(spark, "stock", [dict(id=k, business_id=1, size="S", brand="B", condition="New", quantity=1, buying_price=D(1),
+                                        selling_price=D(2), date_added=day("01-01")) for k in range(15)])
+    got = {r["request_id"]: r["accepted"] for r in admit_sales(reqs, stock).decisions.collect()}
+    assert got == {k: k % 2 == 0 for k in range(14)}
 
 
 @pytest.mark.parametrize("which", ["small", "odd"])

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tyrebook.functions.text import empty_as_null
+from tyrebook.operators.changes import Changes
 from tyrebook.operators.ids import assign_ids, invoice_number, next_id
 from tyrebook.schema import ACTIVE, BUSINESS_ACTIVE, MONEY, WALK_IN
 
@@ -37,6 +38,12 @@ class Defaults:
     payments: DataFrame
     business_settings: DataFrame
     counts: DataFrame   # table_name, column_name, rows_changed
+    changes: dict[str, Changes]
+
+
+def is_missing(column: str):
+    """True where a status is NULL or ''."""
+    return F.coalesce(F.col(column) == "", F.lit(True))
 
 
 def _total(hit):
@@ -54,15 +61,17 @@ def backfill_defaults(businesses, invoices, sale_items, payments, settings) -> D
              ("invoices", invoices, "sale_status", ACTIVE),
              ("sale_items", sale_items, "item_status", ACTIVE),
              ("payments", payments, "payment_status", ACTIVE))
-    out, counts = {}, []
+    out, counts, changes = {}, [], {}
     for name, df, col, default in rules:
         out[name] = df.withColumn(col, _fill(col, default))
-        counts.append(_count(df, name, col, F.coalesce(F.col(col) == "", F.lit(True))))
+        counts.append(_count(df, name, col, is_missing(col)))
+        changes[name] = Changes(changed=df.filter(is_missing(col)).withColumn(col, F.lit(default)))
     out["business_settings"] = settings.withColumn("business_id", F.coalesce("business_id", "id"))
+    changes["business_settings"] = Changes(changed=settings.filter(F.col("business_id").isNull()).withColumn("business_id", F.col("id")))
     counts.append(_count(settings, "business_settings", "business_id", F.col("business_id").isNull()))
     agg = reduce(DataFrame.unionByName, counts)
     return Defaults(out["businesses"], out["invoices"], out["sale_items"], out["payments"],
-                    out["business_settings"], agg)
+                    out["business_settings"], agg, changes)
 
 
 def legacy_invoices(invoices: DataFrame, sale_items: DataFrame) -> DataFrame:
@@ -151,22 +160,24 @@ def backfill_payments(invoices: DataFrame, payments: DataFrame,
 ORPHAN_TABLES = ("stock", "customers", "invoices", "sale_items", "payments")
 
 
-def adopt_orphans(tables: dict[str, DataFrame], business_id: int) -> tuple[dict, DataFrame]:
-    """Give NULL-tenant rows to one business and drop orphan settings rows.
+def adopt_orphans(tables: dict[str, DataFrame], business_id: int | None) -> tuple[dict[str, Changes], DataFrame]:
+    """Give NULL-tenant rows to one business and drop orphan settings rows and the business's own.
 
-    Returns the changed tables and a (table_name, rows_adopted, rows_dropped) report.
+    Returns what changes in each table and a (table_name, rows_adopted, rows_dropped) report. Without a
+    business nothing changes.
     """
-    out, parts = {}, []
+    changes, parts = {}, []
     b = F.lit(business_id).cast("long")
+    orphan = F.lit(business_id is not None) & F.col("business_id").isNull()
+    none = F.lit(0).cast("long")
     for name in ORPHAN_TABLES:
         df = tables[name]
-        out[name] = df.withColumn("business_id", F.coalesce(F.col("business_id"), b))
-        parts.append(df.agg(_total(F.col("business_id").isNull()).alias("rows_adopted"))
-                     .select(F.lit(name).alias("table_name"), "rows_adopted", F.lit(0).cast("long").alias("rows_dropped")))
+        changes[name] = Changes(changed=df.filter(orphan).withColumn("business_id", b))
+        parts.append(df.agg(_total(orphan).alias("rows_adopted"))
+                     .select(F.lit(name).alias("table_name"), "rows_adopted", none.alias("rows_dropped")))
     s = tables["business_settings"]
-    drop = F.col("business_id").isNull() | (F.col("id") == b)
-    out["business_settings"] = s.filter(~drop)
+    drop = orphan | F.coalesce(F.col("id") == b, F.lit(False))
+    changes["business_settings"] = Changes(removed=s.filter(drop).select("id"))
     parts.append(s.agg(_total(drop).alias("rows_dropped"))
-                 .select(F.lit("business_settings").alias("table_name"), F.lit(0).cast("long").alias("rows_adopted"), "rows_dropped"))
-    report = reduce(DataFrame.unionByName, parts)
-    return out, report
+                 .select(F.lit("business_settings").alias("table_name"), none.alias("rows_adopted"), "rows_dropped"))
+    return changes, reduce(DataFrame.unionByName, parts)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from tyrebook.functions.money import parse_price
 from tyrebook.functions.text import is_blank, strip_or_empty, strip_ws
+from tyrebook.operators.changes import Changes
 from tyrebook.operators.ids import assign_ids, next_id
 from tyrebook.schema import CONDITIONS
+from tyrebook.session import keep
 from tyrebook.sources.feeds import distinct_requests
 
 LOT_COLUMNS = ("size", "brand", "pattern_model", "condition", "quantity", "buying_price",
@@ -45,15 +47,17 @@ class Intake:
     decisions: DataFrame   # the per-request report
     stock: DataFrame       # the new stock table
     new_lots: DataFrame
+    changes: dict[str, Changes]
 
 
-def receive_stock(intake: DataFrame, stock: DataFrame) -> Intake:
-    v = validate_intake(intake)
-    ok = v.filter(F.col("reason").isNull())
-    lots = assign_ids(ok.select("request_id", "business_id", *LOT_COLUMNS),
-                      ["business_id", "request_id"], next_id(stock), "id")
-    new_lots = lots.select("id", "business_id", *LOT_COLUMNS)
+def receive_stock(intake: DataFrame, stock: DataFrame, save=keep) -> Intake:
+    """Validates raw lots and gives ids to accepted ones; ``save`` keeps the checked requests."""
+    checked = save("checked", lambda: validate_intake(intake))
     accepted = F.col("reason").isNull()
-    decisions = v.select("request_id", "business_id", accepted.alias("accepted"), "reason",
-                         *[F.when(accepted, F.col(c)).alias(c) for c in LOT_COLUMNS])
-    return Intake(decisions, stock.unionByName(new_lots.select(*stock.columns)), new_lots)
+    new_lots = save("added/stock", lambda: assign_ids(
+        checked.filter(accepted).select("request_id", "business_id", *LOT_COLUMNS),
+        ["business_id", "request_id"], next_id(stock), "id").select(*stock.columns))
+    decisions = checked.select("request_id", "business_id", accepted.alias("accepted"), "reason",
+                               *[F.when(accepted, F.col(c)).alias(c) for c in LOT_COLUMNS])
+    changes = Changes(added=new_lots)
+    return Intake(decisions, changes.apply(stock), new_lots, {"stock": changes})

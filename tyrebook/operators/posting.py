@@ -5,30 +5,29 @@ it names still holds what it asks for after all earlier accepted requests,
 and a rejected request uses no stock. Lots whose total demand in the batch
 fits their quantity can never refuse anyone, so requests touching only such
 lots are decided by joins. Requests on over-demanded ("contended") lots are
-decided in rounds: with U undecided, a request whose demand fits even if all
-earlier undecided requests were accepted is accepted, and one whose demand
-does not fit even if they were all rejected is rejected. The earliest
-undecided request of every group of competing requests is decided in each
-round, and real feeds settle in a few rounds; whatever is left after
-``max_rounds`` is folded in request order per connected group of requests
-and lots, over narrow (request, lot, units) rows.
+decided in rounds: a request whose demand fits even if all earlier undecided
+requests were accepted is accepted, and one whose demand does not fit even if
+they were all rejected is rejected. The earliest undecided request is always
+decided, so the rounds end; real feeds need a few. Each round looks only at
+lots with undecided requests, and sums demand in ranges, so no task holds all
+requests for a popular lot.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tyrebook.functions.status import settlement
 from tyrebook.functions.text import is_blank, or_default, strip_or_empty, strip_ws
 from tyrebook.functions.money import whole_naira
+from tyrebook.operators.changes import Changes
 from tyrebook.operators.ids import assign_ids, invoice_number, next_id
+from tyrebook.operators.running import in_ranges, sums_before
 from tyrebook.operators.sales import ordered_join
-from tyrebook.session import materialize
+from tyrebook.session import keep, materialize
 from tyrebook.schema import ACTIVE, MONEY, PAYMENT_METHODS, REGULAR, WALK_IN
 from tyrebook.sources.feeds import distinct_requests
 
@@ -110,95 +109,30 @@ def _static_reasons(requests: DataFrame, stock: DataFrame) -> DataFrame:
                     overpaid.alias("overpaid"))
 
 
-def _fold_contended(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Serial admission of one component's requests on its contended lots."""
-    left = dict(zip(pdf["stock_id"], pdf["left"]))
-    out = []
-    for rid, grp in pdf.sort_values(["request_id", "stock_id"]).groupby("request_id", sort=True):
-        fixed = int(grp["state"].iloc[0])
-        if fixed == UNDECIDED:
-            ok = all(int(q) <= left[s] for s, q in zip(grp["stock_id"], grp["requested"]))
-        else:
-            ok = fixed == ACCEPT
-        if ok:
-            for s, q in zip(grp["stock_id"], grp["requested"]):
-                left[s] -= int(q)
-        out.append((rid, ACCEPT if ok else REJECT))
-    return pd.DataFrame(out, columns=["request_id", "state"])
-
-
-def _decide_contended(lines: DataFrame, max_rounds: int) -> DataFrame:
+LOT = ["business_id", "stock_id"]
+
+
+def _decide_contended(lines: DataFrame) -> DataFrame:
     """(request_id, state) for requests touching contended lots.
 
     ``lines`` has request_id, business_id, stock_id, requested, quantity.
     """
-    lines = materialize(lines)
+    lines = in_ranges(lines, LOT, ["request_id"])
     state = lines.select("request_id").distinct().withColumn("state", F.lit(UNDECIDED))
-    if lines.isEmpty():
-        return state
-    w = (Window.partitionBy("business_id", "stock_id").orderBy("request_id")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    for _ in range(max_rounds):
-        j = lines.join(state, "request_id")
-        upper = F.coalesce(F.sum(F.when(F.col("state") != REJECT, F.col("requested"))).over(w), F.lit(0))
-        lower = F.coalesce(F.sum(F.when(F.col("state") == ACCEPT, F.col("requested"))).over(w), F.lit(0))
-        per_line = j.select("request_id", "state",
-                            (upper + F.col("requested") <= F.col("quantity")).alias("fits_all"),
-                            (lower + F.col("requested") > F.col("quantity")).alias("fails_any"))
-        state = (per_line.groupBy("request_id")
-                 .agg(F.first("state").alias("state"), F.bool_and("fits_all").alias("fits"),
-                      F.bool_or("fails_any").alias("fails"))
-                 .select("request_id", F.when(F.col("state") != UNDECIDED, F.col("state"))
-                         .when(F.col("fits"), F.lit(ACCEPT)).when(F.col("fails"), F.lit(REJECT))
-                         .otherwise(F.lit(UNDECIDED)).alias("state")))
-        state = materialize(state)
-        if state.filter(F.col("state") == UNDECIDED).isEmpty():
-            return state
-    return _fold_components(lines, state)
-
-
-def lot_components(edges: DataFrame) -> DataFrame:
-    """(request_id, component) for the graph linking requests to the lots they share.
-
-    Min-label propagation: every request starts with its own id as label, a
-    lot takes the smallest label of its requests and a request the smallest
-    label of its lots, until nothing changes (labels only fall, so this ends
-    within the graph's diameter). Each pass is two groupings over the edges,
-    with lineage cut by a checkpoint.
-    """
-    e = edges.select("request_id", "business_id", "stock_id").distinct()
-    labels = e.select("request_id").distinct().withColumn("component", F.col("request_id"))
+    undecided = F.col("state") == UNDECIDED
     while True:
-        lot_min = (e.join(labels, "request_id").groupBy("business_id", "stock_id")
-                   .agg(F.min("component").alias("lot_label")))
-        new = (e.join(lot_min, ["business_id", "stock_id"]).groupBy("request_id")
-               .agg(F.min("lot_label").alias("component")))
-        new = materialize(new)
-        moved = new.join(labels.withColumnRenamed("component", "old"), "request_id") \
-            .filter(F.col("component") != F.col("old"))
-        labels = new
-        if moved.isEmpty():
-            break
-    return labels
-
-
-def _fold_components(lines: DataFrame, state: DataFrame) -> DataFrame:
-    """Decide the still-undecided requests by a serial fold per lot component.
-
-    A component holds the requests that compete for the same lots, directly or
-    through each other; decided requests in it keep their state and only
-    consume (accepted) or skip (rejected).
-    """
-    undecided = state.filter(F.col("state") == UNDECIDED).select("request_id")
-    lots = lines.join(undecided, "request_id", "left_semi").select("business_id", "stock_id").distinct()
-    involved = lines.join(lots, ["business_id", "stock_id"], "left_semi")
-    comp = lot_components(involved)
-    rows = (involved.join(state, "request_id").join(comp, "request_id")
-            .select("component", "request_id", "stock_id", "requested",
-                    F.col("quantity").alias("left"), "state"))
-    folded = rows.groupBy("component").applyInPandas(_fold_contended, "request_id long, state int")
-    others = state.join(folded.select("request_id"), "request_id", "left_anti")
-    return others.unionByName(folded)
+        stated = lines.join(state, "request_id")
+        open_lots = stated.filter(undecided).select(*LOT).distinct()
+        demands = {"upper": F.when(F.col("state") != REJECT, F.col("requested")),
+                   "lower": F.when(F.col("state") == ACCEPT, F.col("requested"))}
+        summed = sums_before(stated.join(open_lots, LOT, "left_semi"), LOT, ["request_id"], demands)
+        decided = (summed.filter(undecided).groupBy("request_id")
+                   .agg(F.bool_and(F.col("upper") + F.col("requested") <= F.col("quantity")).alias("fits"),
+                        F.bool_or(F.col("lower") + F.col("requested") > F.col("quantity")).alias("fails")))
+        now = F.when(F.col("fits"), ACCEPT).when(F.col("fails"), REJECT).otherwise(F.col("state"))
+        state = materialize(state.join(decided, "request_id", "left").select("request_id", now.alias("state")))
+        if state.filter(undecided).isEmpty():
+            return state
 
 
 @dataclass
@@ -207,8 +141,8 @@ class Admission:
     accepted: DataFrame    # the accepted requests, all columns
 
 
-def admit_sales(requests: DataFrame, stock: DataFrame, max_rounds: int = 8) -> Admission:
-    reqs = materialize(distinct_requests(requests))
+def _decide(reqs: DataFrame, stock: DataFrame) -> DataFrame:
+    """(request_id, business_id, accepted, reason) of each request."""
     static = materialize(_static_reasons(reqs, stock))
     lots = stock.select(F.col("id").alias("stock_id"), "business_id", "quantity")
     dem = materialize(demand(request_lines(reqs)).join(lots, ["stock_id", "business_id"], "inner"))
@@ -222,7 +156,7 @@ def admit_sales(requests: DataFrame, stock: DataFrame, max_rounds: int = 8) -> A
     contended_reqs = touching.select("request_id").distinct()
     contended_lines = fold_dem.join(contended_reqs, "request_id", "left_semi") \
         .join(contended, ["stock_id", "business_id"], "left_semi")
-    decided = _decide_contended(contended_lines, max_rounds)
+    decided = _decide_contended(contended_lines)
     accepted_ids = (in_fold.join(contended_reqs, "request_id", "left_anti")
                     .unionByName(decided.filter(F.col("state") == ACCEPT).select("request_id")))
     accepted_ids = materialize(accepted_ids)
@@ -233,14 +167,11 @@ def admit_sales(requests: DataFrame, stock: DataFrame, max_rounds: int = 8) -> A
     acc_lines = (dem.join(accepted_ids, "request_id", "left_semi")
                  .join(over_lines.select("stock_id", "business_id").distinct(),
                        ["stock_id", "business_id"], "left_semi"))
-    wl = (Window.partitionBy("business_id", "stock_id").orderBy("request_id")
-          .rowsBetween(Window.unboundedPreceding, -1))
-    both = (acc_lines.withColumn("_acc", F.lit(True))
-            .unionByName(over_lines.withColumn("_acc", F.lit(False))))
-    used = F.coalesce(F.sum(F.when(F.col("_acc"), F.col("requested"))).over(wl), F.lit(0))
-    short = (both.withColumn("_short", used + F.col("requested") > F.col("quantity"))
-             .filter(~F.col("_acc")).groupBy("request_id")
-             .agg(F.bool_or("_short").alias("_short")))
+    both = in_ranges(acc_lines.withColumn("_acc", F.lit(True))
+                     .unionByName(over_lines.withColumn("_acc", F.lit(False))), LOT, ["request_id"])
+    used = sums_before(both, LOT, ["request_id"], {"used": F.when(F.col("_acc"), F.col("requested"))})
+    short = (used.filter(~F.col("_acc")).groupBy("request_id")
+             .agg(F.bool_or(F.col("used") + F.col("requested") > F.col("quantity")).alias("_short")))
     acc_flag = accepted_ids.withColumn("_accepted", F.lit(True))
     d = (static.join(acc_flag, "request_id", "left").join(short, "request_id", "left"))
     reason = (F.when(F.col("static_reason").isNotNull(), F.col("static_reason"))
@@ -248,29 +179,27 @@ def admit_sales(requests: DataFrame, stock: DataFrame, max_rounds: int = 8) -> A
               .when(F.col("overpaid") & ~F.coalesce(F.col("_short"), F.lit(False)),
                     "unconfirmed_overpayment")
               .otherwise("insufficient_stock"))
-    decisions = d.select("request_id", "business_id", reason.alias("reason")) \
-        .withColumn("accepted", F.col("reason").isNull()) \
-        .select("request_id", "business_id", "accepted", "reason")
-    accepted = reqs.join(accepted_ids, "request_id", "left_semi")
-    return Admission(decisions, accepted)
+    return d.select("request_id", "business_id", reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
-@dataclass
-class CustomerUpsert:
-    customers: DataFrame   # the new customers table
-    changes: DataFrame     # business_id, phone, name, address, vehicle_type, notes, inserted
-    links: DataFrame       # request_id, customer_id for regular requests
-    inserted: DataFrame    # new customer rows
-    updated: DataFrame     # id, name, address, vehicle_type, notes of matched customers
+def admit_sales(requests: DataFrame, stock: DataFrame, save=keep) -> Admission:
+    """Decides requests in request_id order; ``save`` keeps the distinct requests and the decisions."""
+    reqs = save("requests", lambda: distinct_requests(requests))
+    decisions = save("decisions", lambda: _decide(reqs, stock))
+    return Admission(decisions, reqs.join(decisions.filter("accepted"), "request_id", "left_semi"))
 
 
-def upsert_customers(accepted: DataFrame, customers: DataFrame) -> CustomerUpsert:
-    """Insert or update regular customers from accepted requests, matching by trimmed phone."""
-    reg = accepted.filter(F.col("customer_type") == REGULAR).select(
+def _regular(accepted: DataFrame) -> DataFrame:
+    """Requests of regular customers with trimmed details."""
+    return accepted.filter(F.col("customer_type") == REGULAR).select(
         "request_id", "business_id", "submitted_at",
         strip_or_empty("phone").alias("phone"), strip_or_empty("customer_name").alias("name"),
         strip_or_empty("address").alias("address"),
         strip_or_empty("vehicle_type").alias("vehicle_type"), strip_or_empty("notes").alias("notes"))
+
+
+def _match_customers(reg: DataFrame, customers: DataFrame) -> DataFrame:
+    """One row per phone (or request without one) with the customer it belongs to, a new id if none does."""
     details = F.struct("name", "address", "vehicle_type", "notes")
     keyed = (reg.filter(F.col("phone") != "")
              .groupBy("business_id", "phone")
@@ -288,24 +217,40 @@ def upsert_customers(accepted: DataFrame, customers: DataFrame) -> CustomerUpser
     inserts = assign_ids(groups.filter(F.col("match_id").isNull()),
                          ["business_id", "first_request"], next_id(customers), "new_id")
     updates = groups.filter(F.col("match_id").isNotNull()).withColumn("new_id", F.lit(None).cast("long"))
-    resolved = inserts.unionByName(updates).withColumn(
-        "customer_id", F.coalesce("match_id", "new_id"))
-    resolved = materialize(resolved)
+    return inserts.unionByName(updates).withColumn("customer_id", F.coalesce("match_id", "new_id"))
+
+
+@dataclass
+class CustomerUpsert:
+    customers: DataFrame   # the new customers table
+    changes: DataFrame     # business_id, phone, name, address, vehicle_type, notes, inserted
+    links: DataFrame       # request_id, customer_id for regular requests
+    inserted: DataFrame    # new customer rows
+    updated: DataFrame     # id, name, address, vehicle_type, notes of matched customers
+    table_changes: Changes
+
+
+def upsert_customers(accepted: DataFrame, customers: DataFrame, save=keep) -> CustomerUpsert:
+    """Insert or update regular customers from accepted requests, matching by trimmed phone.
+
+    ``save`` keeps the customer that each phone or nameless request resolves to.
+    """
+    resolved = save("customer_matches", lambda: _match_customers(_regular(accepted), customers))
+    reg = _regular(accepted)
     changes = resolved.select("business_id", "phone", "d.name", "d.address", "d.vehicle_type",
                               "d.notes", F.col("match_id").isNull().alias("inserted"))
     upd = resolved.filter(F.col("match_id").isNotNull()).select(
         F.col("match_id").alias("id"), F.col("d.name").alias("_n"), F.col("d.address").alias("_a"),
         F.col("d.vehicle_type").alias("_v"), F.col("d.notes").alias("_o"))
-    kept = customers.join(upd, "id", "left").select(*[
-        F.coalesce(F.col(alias), F.col(c)).alias(c) if alias else F.col(c)
-        for c, alias in ((c, {"name": "_n", "address": "_a", "vehicle_type": "_v",
-                              "notes": "_o"}.get(c)) for c in customers.columns)])
+    changed = customers.join(upd, "id").select(*[
+        F.col({"name": "_n", "address": "_a", "vehicle_type": "_v", "notes": "_o"}.get(c, c)).alias(c)
+        for c in customers.columns])
     new_rows = resolved.filter(F.col("match_id").isNull()).select(
         F.col("new_id").alias("id"), "business_id", F.lit(REGULAR).alias("customer_type"),
         F.col("d.name").alias("name"), "phone", F.col("d.address").alias("address"),
         F.col("d.vehicle_type").alias("vehicle_type"), F.col("d.notes").alias("notes"),
-        F.col("first_at").alias("created_at"))
-    table = kept.unionByName(new_rows.select(*customers.columns))
+        F.col("first_at").alias("created_at")).select(*customers.columns)
+    table_changes = Changes(added=new_rows, changed=changed)
     links_keyed = reg.filter(F.col("phone") != "").join(
         resolved.select("business_id", "phone", "customer_id").filter(F.col("phone") != ""),
         ["business_id", "phone"]).select("request_id", "customer_id")
@@ -313,8 +258,8 @@ def upsert_customers(accepted: DataFrame, customers: DataFrame) -> CustomerUpser
         F.col("first_request").alias("request_id"), "customer_id")
     updated = upd.select("id", F.col("_n").alias("name"), F.col("_a").alias("address"),
                          F.col("_v").alias("vehicle_type"), F.col("_o").alias("notes"))
-    return CustomerUpsert(table, changes, links_keyed.unionByName(links_blank),
-                          new_rows.select(*customers.columns), updated)
+    return CustomerUpsert(table_changes.apply(customers), changes, links_keyed.unionByName(links_blank),
+                          new_rows, updated, table_changes)
 
 
 @dataclass
@@ -333,20 +278,27 @@ class Posting:
     sold: DataFrame             # id, business_id, units taken from each lot
     new_customers: DataFrame
     updated_customers: DataFrame
+    changes: dict[str, Changes]
 
 
 def post_sales(requests: DataFrame, stock: DataFrame, customers: DataFrame, invoices: DataFrame,
-               sale_items: DataFrame, payments: DataFrame, max_rounds: int = 8) -> Posting:
-    """Admit checkout requests and post their invoices, lines, payments, stock and customers."""
-    adm = admit_sales(requests, stock, max_rounds)
-    acc = materialize(adm.accepted)
-    cust = upsert_customers(acc, customers)
-    heads = assign_ids(acc.select("request_id", "business_id"), ["business_id", "request_id"],
-                       next_id(invoices), "sale_id")
-    priced = price_lines(request_lines(acc), stock).join(heads, ["request_id", "business_id"])
-    lines = assign_ids(priced, ["business_id", "request_id", "line_no"], next_id(sale_items), "id")
-    pays = assign_ids(request_payments(acc).join(heads, ["request_id", "business_id"]),
-                      ["business_id", "request_id", "line_no"], next_id(payments), "id")
+               sale_items: DataFrame, payments: DataFrame, save=keep) -> Posting:
+    """Admit checkout requests and post their invoices, lines, payments, stock and customers.
+
+    ``save`` keeps what the outputs share, all of it as large as the batch: the accepted requests, the
+    ids of their sales, and their lines and payments. Every table is then built from these.
+    """
+    adm = admit_sales(requests, stock, save)
+    acc = save("accepted", lambda: adm.accepted)
+    cust = upsert_customers(acc, customers, save)
+    heads = save("sale_ids", lambda: assign_ids(
+        acc.select("request_id", "business_id"), ["business_id", "request_id"], next_id(invoices), "sale_id"))
+    lines = save("lines", lambda: assign_ids(
+        price_lines(request_lines(acc), stock).join(heads, ["request_id", "business_id"]),
+        ["business_id", "request_id", "line_no"], next_id(sale_items), "id"))
+    pays = save("instalments", lambda: assign_ids(
+        request_payments(acc).join(heads, ["request_id", "business_id"]),
+        ["business_id", "request_id", "line_no"], next_id(payments), "id"))
 
     line_tot = lines.groupBy("request_id").agg(
         F.sum("quantity_sold").cast("long").alias("total_quantity"),
@@ -402,20 +354,23 @@ def post_sales(requests: DataFrame, stock: DataFrame, customers: DataFrame, invo
                            F.lit(None).cast("timestamp_ntz").alias("cancelled_at"))
     sold = lines.groupBy(F.col("stock_id").alias("id"), "business_id").agg(
         F.sum("quantity_sold").cast("long").alias("_sold"))
-    new_stock = (stock.join(sold, ["id", "business_id"], "left")
-                 .withColumn("quantity", (F.col("quantity") - F.coalesce("_sold", F.lit(0))).cast("long"))
-                 .select(*stock.columns))
+    sold_lots = (stock.join(sold, ["id", "business_id"])
+                 .withColumn("quantity", (F.col("quantity") - F.col("_sold")).cast("long")).select(*stock.columns))
     summary = h.select("request_id", "business_id", "total_quantity", "total_amount", "total_cost",
                        (F.col("total_amount") - F.col("total_cost")).cast(MONEY).alias("total_profit"),
                        F.col("_paid").alias("amount_paid"), F.col("_balance").alias("balance"),
                        F.col("_status").alias("payment_status"),
                        F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count"),
                        F.coalesce("payment_count", F.lit(0)).cast("long").alias("payment_count"))
-    appended = (new_invoices.select(*invoices.columns), new_lines.select(*sale_items.columns),
-                new_pays.select(*payments.columns))
+    changes = {
+        "stock": Changes(changed=sold_lots), "customers": cust.table_changes,
+        "invoices": Changes(added=new_invoices.select(*invoices.columns)),
+        "sale_items": Changes(added=new_lines.select(*sale_items.columns)),
+        "payments": Changes(added=new_pays.select(*payments.columns))}
     return Posting(
-        adm.decisions, summary, new_stock, cust.customers,
-        invoices.unionByName(appended[0]), sale_items.unionByName(appended[1]),
-        payments.unionByName(appended[2]), cust.changes, *appended,
+        adm.decisions, summary, changes["stock"].apply(stock), cust.customers,
+        changes["invoices"].apply(invoices), changes["sale_items"].apply(sale_items),
+        changes["payments"].apply(payments), cust.changes, changes["invoices"].added,
+        changes["sale_items"].added, changes["payments"].added,
         sold.select("id", "business_id", F.col("_sold").alias("units")),
-        cust.inserted, cust.updated)
+        cust.inserted, cust.updated, changes)

@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 
 from tyrebook.functions.text import empty_as_null, strip_or_empty, strip_ws
 from tyrebook.operators.backfill import adopt_orphans
+from tyrebook.operators.changes import Changes
 from tyrebook.operators.ids import assign_ids, next_id
 from tyrebook.schema import (BUSINESS_ACTIVE, DEFAULT_BUSINESS_NAME, DEFAULT_RECEIPT_FOOTER,
                              LOW_STOCK_DEFAULT)
@@ -43,7 +44,7 @@ class Onboarding:
     businesses: DataFrame
     users: DataFrame
     business_settings: DataFrame
-    adopted: dict | None
+    adopted: dict[str, Changes] | None   # what the first account takes over
 
 
 def onboard_businesses(signups: DataFrame, tables: dict[str, DataFrame]) -> Onboarding:
@@ -85,7 +86,7 @@ def onboard_businesses(signups: DataFrame, tables: dict[str, DataFrame]) -> Onbo
         first = acc.agg(F.min_by("business_id", "request_id").alias("b")).first()["b"]
         if first is not None:
             adopted, _ = adopt_orphans(tables, int(first))
-            settings = adopted["business_settings"]
+            settings = adopted["business_settings"].apply(settings)
     return Onboarding(decisions, b.unionByName(new_b.select(*b.columns)),
                       tables["users"].unionByName(new_u.select(*tables["users"].columns)),
                       settings.unionByName(new_s.select(*settings.columns)), adopted)

@@ -1,6 +1,12 @@
-"""Batch jobs over a ledger folder: each takes (spark, ledger_dir), writes its
-changed tables and rejects to a new run folder under the checkpoint root, and
-returns its report read back from what it wrote.
+"""Batch jobs over a ledger folder: each takes (spark, ledger_dir), writes what it
+changes and rejects to a run folder, and returns its report read back from there.
+
+A run folder holds ``added/<table>``, ``changed/<table>`` and ``removed/<table>``:
+only the rows that a job touches, never copies of whole tables. ``ledger_after``
+puts the tables together again. Without ``run_dir`` a job makes a new folder under
+the checkpoint root. Given the folder of a run that was stopped, it goes on from
+the outputs finished there: the requests and the decisions on them are saved first,
+so no request is judged or posted twice.
 """
 
 from __future__ import annotations
@@ -11,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tyrebook.operators import backfill as bf
+from tyrebook.operators.changes import Changes
 from tyrebook.operators.ids import assign_ids, invoice_number, next_id
 from tyrebook.operators.intake import receive_stock as _receive_stock
 from tyrebook.operators.ledger_actions import apply_ledger_actions, settled_touched
@@ -21,8 +28,8 @@ from tyrebook.operators.posting import price_lines as _price_lines
 from tyrebook.operators.posting import request_lines
 from tyrebook.operators.posting import upsert_customers as _upsert_customers
 from tyrebook.operators.tenants import onboard_businesses as _onboard
-from tyrebook.schema import LEDGER_TABLES
-from tyrebook.session import new_run_dir
+from tyrebook.schema import ACTIVE, LEDGER_TABLES
+from tyrebook.session import keep, new_run_dir
 from tyrebook.sources.feeds import distinct_requests, read_feed
 from tyrebook.sources.ledger import Ledger, conform, read_table, table_path
 from tyrebook.sources.sinks import RunFolder
@@ -31,26 +38,37 @@ from tyrebook.sources.sinks import RunFolder
 MIGRATION_NOW = datetime(2027, 1, 1, 0, 0, 0)
 
 
-def _run(spark: SparkSession, name: str) -> RunFolder:
-    return RunFolder(spark, new_run_dir(spark, name))
+def _run(spark: SparkSession, name: str, run_dir: str | None = None) -> RunFolder:
+    return RunFolder(spark, run_dir or new_run_dir(spark, name))
+
+
+def ledger_after(spark: SparkSession, root: str, *run_dirs: str) -> dict[str, DataFrame]:
+    """The tables of a ledger folder after the jobs that wrote these run folders, in this order."""
+    tables = {n: read_table(spark, root, n) for n in LEDGER_TABLES}
+    for run_dir in run_dirs:
+        run = RunFolder(spark, run_dir)
+        tables = {n: run.changes(n).apply(df) for n, df in tables.items()}
+    return tables
+
+
+def _save_all(run: RunFolder, changes: dict[str, Changes]) -> dict[str, Changes]:
+    return {name: run.save_changes(name, c) for name, c in changes.items()}
 
 
 def _rejects(decisions: DataFrame) -> DataFrame:
     return decisions.filter(~F.col("accepted")).select("request_id", "reason")
 
 
-def _ledger_actions(spark, root, actions):
+def _ledger_actions(spark, root, run: RunFolder, actions=None, tables=("stock", "invoices", "sale_items", "payments")):
+    """Applies the actions of the feed and writes what they do to the given tables."""
     req = read_feed(spark, root, "ledger_requests")
     if actions is not None:
         req = req.filter(F.col("action").isin(*actions))
     t = Ledger.load(spark, root)
-    return apply_ledger_actions(req, t.stock, t.invoices, t.sale_items, t.payments)
-
-
-def _write_actions(run: RunFolder, res, tables=("stock", "invoices", "sale_items", "payments")):
-    for name in tables:
-        run.save(name, getattr(res, name))
+    res = apply_ledger_actions(req, t.stock, t.invoices, t.sale_items, t.payments, run.save)
+    _save_all(run, {name: res.changes[name] for name in tables})
     run.save("rejects", _rejects(res.decisions))
+    return res
 
 
 # --- loading -----------------------------------------------------------------
@@ -72,23 +90,33 @@ def load_ledger(spark, root):
 MIGRATED_TABLES = ("businesses", "business_settings", "invoices", "sale_items", "payments")
 
 
-def migrate(tables: dict[str, DataFrame], now: datetime, added: dict | None = None):
-    """conform, backfill_defaults, backfill_sale_items, backfill_sale_headers, backfill_payments.
+def migration_changes(tables: dict[str, DataFrame], now: datetime, save=keep) -> dict[str, Changes]:
+    """What conforming, default statuses and the backfills of lines, headers and payments do to each table.
 
-    When ``added`` is a dict it receives the backfilled lines and payments.
+    ``save`` keeps the backfilled lines and payments.
     """
     t = {n: conform(df, n) for n, df in tables.items()}
     d = bf.backfill_defaults(t["businesses"], t["invoices"], t["sale_items"], t["payments"],
                              t["business_settings"])
-    new_lines, items = bf.backfill_sale_items(d.invoices, d.sale_items)
-    _, invoices = bf.backfill_sale_headers(d.invoices, new_lines)
-    new_payments, payments = bf.backfill_payments(invoices, d.payments, now)
-    if added is not None:
-        added.update(sale_items=new_lines, payments=new_payments)
-    out = dict(t)
-    out.update(businesses=d.businesses, business_settings=d.business_settings,
-               invoices=invoices, sale_items=items, payments=payments)
-    return out
+    new_lines = save("added/sale_items", lambda: bf.backfill_sale_items(t["invoices"], t["sale_items"])[0])
+    # The status as it was shows which invoices the defaults changed, beside those with a new line.
+    marked = t["invoices"].withColumn("_filled", bf.is_missing("sale_status")).withColumn(
+        "sale_status", F.when(F.col("_filled"), ACTIVE).otherwise(F.col("sale_status")))
+    _, invoices = bf.backfill_sale_headers(marked, new_lines)
+    legacy = new_lines.select(F.col("sale_id").alias("id"), F.lit(True).alias("_legacy"))
+    changed = invoices.join(legacy, "id", "left").filter(F.col("_filled") | F.col("_legacy"))
+    new_payments = save("added/payments", lambda: bf.backfill_payments(invoices.drop("_filled"), t["payments"], now)[0])
+    changes = dict(d.changes)
+    changes["invoices"] = Changes(changed=changed.select(*t["invoices"].columns))
+    changes["sale_items"].added, changes["payments"].added = new_lines, new_payments
+    return changes
+
+
+def migrate(tables: dict[str, DataFrame], now: datetime) -> dict[str, DataFrame]:
+    """The tables after the startup migration."""
+    changes = migration_changes(tables, now)
+    conformed = {n: conform(df, n) for n, df in tables.items()}
+    return {n: changes[n].apply(df) if n in changes else df for n, df in conformed.items()}
 
 
 def migration_diff(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
@@ -161,114 +189,101 @@ def _union_all(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def migrate_ledger(spark, root, now: datetime = MIGRATION_NOW):
-    """Startup migration; writes the five migrated tables and reports rows added and changed."""
-    run = _run(spark, "migrate_ledger")
+def migrate_ledger(spark, root, now: datetime = MIGRATION_NOW, run_dir: str | None = None):
+    """Startup migration; writes what changes in five tables and reports rows added and changed."""
+    run = _run(spark, "migrate_ledger", run_dir)
     before = {n: read_table(spark, root, n) for n in LEDGER_TABLES}
-    added: dict = {}
-    after = migrate(before, now, added)
-    new_lines = run.save("added/sale_items", added["sale_items"])
-    new_payments = run.save("added/payments", added["payments"])
-    for n in MIGRATED_TABLES:
-        run.save(n, after[n])
-    return run.save("report", migration_counts(before, new_lines, new_payments))
+    changes = _save_all(run, migration_changes(before, now, run.save))
+    return run.save("report", migration_counts(before, changes["sale_items"].added, changes["payments"].added))
 
 
-def backfill_defaults(spark, root):
+def backfill_defaults(spark, root, run_dir: str | None = None):
     t = Ledger.load(spark, root)
     d = bf.backfill_defaults(t.businesses, t.invoices, t.sale_items, t.payments, t.business_settings)
-    run = _run(spark, "backfill_defaults")
-    for n in ("businesses", "invoices", "sale_items", "payments", "business_settings"):
-        run.save(n, getattr(d, n))
+    run = _run(spark, "backfill_defaults", run_dir)
+    _save_all(run, d.changes)
     return run.save("report", d.counts)
 
 
-def backfill_sale_items(spark, root):
+def backfill_sale_items(spark, root, run_dir: str | None = None):
     t = Ledger.load(spark, root)
-    new, table = bf.backfill_sale_items(t.invoices, t.sale_items)
-    run = _run(spark, "backfill_sale_items")
-    run.save("sale_items", table)
-    return run.save("new_lines", new).select(
+    run = _run(spark, "backfill_sale_items", run_dir)
+    new = run.save("added/sale_items", lambda: bf.backfill_sale_items(t.invoices, t.sale_items)[0])
+    return new.select(
         "sale_id", "business_id", "stock_id", "size", "brand", "pattern_model", "condition",
         "quantity_sold", "selling_price", "buying_price", "line_total", "line_cost", "line_profit",
         "item_status")
 
 
-def backfill_sale_headers(spark, root):
+def backfill_sale_headers(spark, root, run_dir: str | None = None):
     t = Ledger.load(spark, root)
-    new, _ = bf.backfill_sale_items(t.invoices, t.sale_items)
-    report, table = bf.backfill_sale_headers(t.invoices, new)
-    run = _run(spark, "backfill_sale_headers")
-    run.save("invoices", table)
-    return run.save("report", report)
+    lines = bf.legacy_lines(bf.legacy_invoices(t.invoices, t.sale_items))
+    report, table = bf.backfill_sale_headers(t.invoices, lines)
+    run = _run(spark, "backfill_sale_headers", run_dir)
+    report = run.save("report", report)
+    run.save("changed/invoices", table.join(report.select(F.col("sale_id").alias("id")), "id", "left_semi"))
+    return report
 
 
-def backfill_payments(spark, root, now: datetime = MIGRATION_NOW):
+def backfill_payments(spark, root, now: datetime = MIGRATION_NOW, run_dir: str | None = None):
     t = Ledger.load(spark, root)
-    new_lines, _ = bf.backfill_sale_items(t.invoices, t.sale_items)
-    _, invoices = bf.backfill_sale_headers(t.invoices, new_lines)
-    new, table = bf.backfill_payments(invoices, t.payments, now)
-    run = _run(spark, "backfill_payments")
-    run.save("payments", table)
-    return run.save("new_payments", new).select(
+    lines = bf.legacy_lines(bf.legacy_invoices(t.invoices, t.sale_items))
+    _, invoices = bf.backfill_sale_headers(t.invoices, lines)
+    run = _run(spark, "backfill_payments", run_dir)
+    new = run.save("added/payments", lambda: bf.backfill_payments(invoices, t.payments, now)[0])
+    return new.select(
         "sale_id", "business_id", "payment_date", "payment_method", "amount_paid", "payment_note",
         "created_at", "payment_status")
 
 
-def adopt_orphans(spark, root):
+def adopt_orphans(spark, root, run_dir: str | None = None):
+    """The business with the lowest id takes over all rows without a tenant."""
     tables = {n: read_table(spark, root, n) for n in LEDGER_TABLES}
-    b = tables["businesses"].agg(F.min("id").alias("b")).first()["b"]
-    out, report = bf.adopt_orphans(tables, int(b))
-    run = _run(spark, "adopt_orphans")
-    for n, df in out.items():
-        run.save(n, df)
+    first = tables["businesses"].agg(F.min("id")).first()[0]
+    changes, report = bf.adopt_orphans(tables, first)
+    run = _run(spark, "adopt_orphans", run_dir)
+    _save_all(run, changes)
     return run.save("report", report)
 
 
 # --- stock and checkout --------------------------------------------------------
 
-def receive_stock(spark, root):
-    res = _receive_stock(read_feed(spark, root, "stock_intake"), read_table(spark, root, "stock"))
-    run = _run(spark, "receive_stock")
-    run.save("stock", res.stock)
+def receive_stock(spark, root, run_dir: str | None = None):
+    run = _run(spark, "receive_stock", run_dir)
+    res = _receive_stock(read_feed(spark, root, "stock_intake"), read_table(spark, root, "stock"), run.save)
+    _save_all(run, res.changes)
     run.save("rejects", _rejects(res.decisions))
-    return run.save("decisions", res.decisions)
+    return res.decisions
 
 
-def remove_stock(spark, root):
-    res = _ledger_actions(spark, root, ["remove_stock"])
-    run = _run(spark, "remove_stock")
-    return run.save("stock", res.stock).select("id", "business_id", "quantity")
+def remove_stock(spark, root, run_dir: str | None = None):
+    """Removes the named lots and lists those that stay."""
+    run = _run(spark, "remove_stock", run_dir)
+    _ledger_actions(spark, root, run, ["remove_stock"], ["stock"])
+    return run.changes("stock").apply(read_table(spark, root, "stock")).select("id", "business_id", "quantity")
 
 
-def record_payments(spark, root):
-    res = _ledger_actions(spark, root, ["record_payment"])
-    run = _run(spark, "record_payments")
-    _write_actions(run, res, ("invoices", "payments"))
-    inv = run.load("invoices").select(F.col("id").alias("sale_id"), "business_id", "amount_paid",
-                                      "balance", "payment_status", "payment_method")
-    return run.save("report", res.touched.select("sale_id").join(inv, "sale_id"))
+def record_payments(spark, root, run_dir: str | None = None):
+    run = _run(spark, "record_payments", run_dir)
+    res = _ledger_actions(spark, root, run, ["record_payment"], ["invoices", "payments"])
+    return run.save("report", settled_touched(res.touched, run.changes("invoices")))
 
 
-def remove_payments(spark, root):
-    res = _ledger_actions(spark, root, ["remove_payment"])
-    run = _run(spark, "remove_payments")
-    _write_actions(run, res, ("invoices", "payments"))
-    return run.save("report", settled_touched(res))
+def remove_payments(spark, root, run_dir: str | None = None):
+    run = _run(spark, "remove_payments", run_dir)
+    res = _ledger_actions(spark, root, run, ["remove_payment"], ["invoices", "payments"])
+    return run.save("report", settled_touched(res.touched, run.changes("invoices")))
 
 
-def cancel_sales(spark, root):
-    res = _ledger_actions(spark, root, ["cancel_sale"])
-    run = _run(spark, "cancel_sales")
-    _write_actions(run, res)
-    return run.save("report", res.cancellations)
+def cancel_sales(spark, root, run_dir: str | None = None):
+    run = _run(spark, "cancel_sales", run_dir)
+    return run.save("report", _ledger_actions(spark, root, run, ["cancel_sale"]).cancellations)
 
 
-def apply_ledger_requests(spark, root):
-    res = _ledger_actions(spark, root, None)
-    run = _run(spark, "apply_ledger_requests")
-    _write_actions(run, res)
-    return run.save("decisions", res.decisions.select("request_id", "action", "accepted", "reason"))
+def apply_ledger_requests(spark, root, run_dir: str | None = None):
+    run = _run(spark, "apply_ledger_requests", run_dir)
+    res = _ledger_actions(spark, root, run)
+    return run.save("report", res.decisions.select("request_id", "action", "accepted", "reason"))
 
 
 def price_lines(spark, root):
@@ -281,27 +296,25 @@ def check_availability(spark, root):
                                read_table(spark, root, "stock"))
 
 
-def admit_sales(spark, root):
-    adm = _admit_sales(read_feed(spark, root, "sale_requests"), read_table(spark, root, "stock"))
-    run = _run(spark, "admit_sales")
-    return run.save("decisions", adm.decisions)
+def admit_sales(spark, root, run_dir: str | None = None):
+    run = _run(spark, "admit_sales", run_dir)
+    return _admit_sales(read_feed(spark, root, "sale_requests"), read_table(spark, root, "stock"), run.save).decisions
 
 
-def upsert_customers(spark, root):
-    adm = _admit_sales(read_feed(spark, root, "sale_requests"), read_table(spark, root, "stock"))
-    res = _upsert_customers(adm.accepted, read_table(spark, root, "customers"))
-    run = _run(spark, "upsert_customers")
-    run.save("customers", res.customers)
-    return run.save("changes", res.changes)
+def upsert_customers(spark, root, run_dir: str | None = None):
+    run = _run(spark, "upsert_customers", run_dir)
+    adm = _admit_sales(read_feed(spark, root, "sale_requests"), read_table(spark, root, "stock"), run.save)
+    res = _upsert_customers(adm.accepted, read_table(spark, root, "customers"), run.save)
+    _save_all(run, {"customers": res.table_changes})
+    return run.save("report", res.changes)
 
 
-def post_sales(spark, root):
+def post_sales(spark, root, run_dir: str | None = None):
     t = Ledger.load(spark, root)
+    run = _run(spark, "post_sales", run_dir)
     p = _post_sales(read_feed(spark, root, "sale_requests"), t.stock, t.customers, t.invoices,
-                    t.sale_items, t.payments)
-    run = _run(spark, "post_sales")
-    for n in ("stock", "customers", "invoices", "sale_items", "payments"):
-        run.save(n, getattr(p, n))
+                    t.sale_items, t.payments, run.save)
+    _save_all(run, p.changes)
     run.save("rejects", _rejects(p.decisions))
     return run.save("summary", p.summary)
 
@@ -324,47 +337,43 @@ def onboard_businesses(spark, root):
     run.save("users", res.users)
     run.save("business_settings", res.business_settings)
     for name in bf.ORPHAN_TABLES if res.adopted else ():
-        run.save(name, res.adopted[name])
+        run.save_changes(name, res.adopted[name])
     run.save("rejects", _rejects(res.decisions))
     return run.save("decisions", res.decisions)
 
 
 def nightly_batch(spark, root, feeds=("stock_intake", "sale_requests", "ledger_requests"),
-                  now: datetime = MIGRATION_NOW):
-    """Migrate, then apply the stock, checkout and ledger-action feeds in turn."""
-    run = _run(spark, "nightly_batch")
-    tables = {n: read_table(spark, root, n) for n in LEDGER_TABLES}
-    migrated = migrate(tables, now)
-    state = {n: run.save(f"migrated/{n}", df) for n, df in migrated.items()}
+                  now: datetime = MIGRATION_NOW, run_dir: str | None = None):
+    """Migrate, then apply the stock, checkout and ledger-action feeds in turn.
+
+    Each step has a run folder of its own inside the batch's: ``migration`` and one named after each
+    feed. ``ledger_after`` takes them in this order.
+    """
+    run = _run(spark, "nightly_batch", run_dir)
+    state = {n: read_table(spark, root, n) for n in LEDGER_TABLES}
+    step = RunFolder(spark, f"{run.root}/migration")
+    done = _save_all(step, migration_changes(state, now, step.save))
     reports = []
-    for feed in feeds:
-        if feed == "stock_intake":
-            res = _receive_stock(read_feed(spark, root, feed), state["stock"])
-            changed = {"stock": res.stock}
-        elif feed == "sale_requests":
-            res = _post_sales(read_feed(spark, root, feed), state["stock"], state["customers"],
-                              state["invoices"], state["sale_items"], state["payments"])
-            changed = {n: getattr(res, n) for n in
-                       ("stock", "customers", "invoices", "sale_items", "payments")}
-        elif feed == "ledger_requests":
-            res = apply_ledger_actions(read_feed(spark, root, feed), state["stock"],
-                                       state["invoices"], state["sale_items"], state["payments"])
-            changed = {n: getattr(res, n) for n in ("stock", "invoices", "sale_items", "payments")}
-        else:
-            raise ValueError(f"unknown feed {feed}")
-        decisions = run.save(f"{feed}/decisions", res.decisions.select("request_id", "accepted", "reason"))
-        run.save(f"{feed}/rejects", _rejects(decisions))
-        for n, df in changed.items():
-            state[n] = run.save(f"{feed}/{n}", df)
-        reports.append(decisions.agg(
-            F.count(F.lit(1)).alias("requests"),
-            F.sum(F.col("accepted").cast("long")).alias("accepted"))
-            .select(F.lit(feed).alias("feed"), "requests",
-                    F.coalesce("accepted", F.lit(0)).cast("long").alias("accepted"),
-                    (F.col("requests") - F.coalesce("accepted", F.lit(0))).cast("long").alias("rejected")))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    for n, df in state.items():
-        run.save(f"final/{n}", df)
-    return run.save("report", out)
+    for feed in (None, *feeds):
+        if feed is not None:
+            step = RunFolder(spark, f"{run.root}/{feed}")
+            res = _apply_feed(feed, read_feed(spark, root, feed), state, step.save)
+            done = _save_all(step, res.changes)
+            decisions = step.save("report", res.decisions.select("request_id", "accepted", "reason"))
+            step.save("rejects", _rejects(decisions))
+            accepted = F.coalesce(F.sum(F.col("accepted").cast("long")), F.lit(0)).cast("long")
+            reports.append(decisions.agg(F.count(F.lit(1)).alias("requests"), accepted.alias("accepted"))
+                           .select(F.lit(feed).alias("feed"), "requests", "accepted",
+                                   (F.col("requests") - F.col("accepted")).alias("rejected")))
+        state |= {n: changes.apply(state[n]) for n, changes in done.items()}
+    return run.save("report", _union_all(reports))
+
+
+def _apply_feed(feed: str, requests: DataFrame, t: dict[str, DataFrame], save):
+    if feed == "stock_intake":
+        return _receive_stock(requests, t["stock"], save)
+    if feed == "sale_requests":
+        return _post_sales(requests, t["stock"], t["customers"], t["invoices"], t["sale_items"], t["payments"], save)
+    if feed == "ledger_requests":
+        return apply_ledger_actions(requests, t["stock"], t["invoices"], t["sale_items"], t["payments"], save)
+    raise ValueError(f"unknown feed {feed}")

@@ -79,3 +79,8 @@ def materialize(df):
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+def keep(name: str, make):
+    """Computes an intermediate result once for all that use it; jobs put their run folder in its place."""
+    return materialize(make())

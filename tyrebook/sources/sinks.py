@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from typing import Iterable
+import uuid
+from dataclasses import fields
+from typing import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tyrebook.operators.changes import Changes
+
 # CSV options that keep text byte for byte: quotes doubled, no trimming. NULL is
 # written as an empty field and '' as a quoted empty field ("").
 CSV_OPTIONS = {
@@ -21,37 +25,58 @@ CSV_READ = {**CSV_OPTIONS, "nullValue": "\u0001", "emptyValue": ""}
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(_matches(spark, path))
+
+
+def _matches(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob, in order."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
+    return sorted(str(f.getPath()) for f in fs.globStatus(p) or ())
+
+
+KINDS = tuple(field.name for field in fields(Changes))
 
 
 class RunFolder:
-    """Output folder of one job run.
+    """Output folder of one job run, which a later call can pick up after a stop.
 
-    Each output is written once under ``<root>/<name>``; Spark's commit
-    protocol leaves ``_SUCCESS`` only when a write finished, so a resumed run
-    reads finished outputs back instead of writing them again.
+    Every attempt to write an output has a folder of its own, ``<root>/<name>/<attempt>``, and Spark's
+    commit protocol leaves ``_SUCCESS`` there only when the write finished. An output that has a
+    finished attempt is read back instead of being computed again; unfinished attempts are ignored.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def done(self, name: str) -> bool:
-        return path_exists(self.spark, f"{self.path(name)}/_SUCCESS")
+    def finished(self, name: str) -> str | None:
+        """Folder of the output's finished attempt."""
+        found = _matches(self.spark, f"{self.root}/{name}/*/_SUCCESS")
+        return found[0].rpartition("/")[0] if found else None
 
-    def save(self, name: str, df: DataFrame) -> DataFrame:
-        if not self.done(name):
-            df.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+    def save(self, name: str, make: DataFrame | Callable[[], DataFrame]) -> DataFrame:
+        """Writes an output unless that was done before, and reads it back."""
+        path = self.finished(name)
+        if path is None:
+            path = f"{self.root}/{name}/{uuid.uuid4().hex[:12]}"
+            (make() if callable(make) else make).write.parquet(path)
+        return self.spark.read.parquet(path)
 
     def load(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        """Reads a finished output."""
+        path = self.finished(name)
+        if path is None:
+            raise FileNotFoundError(f"{self.root} has no finished output {name}")
+        return self.spark.read.parquet(path)
+
+    def changes(self, table: str) -> Changes:
+        """What this run did to a table."""
+        return Changes(**{kind: self.load(f"{kind}/{table}") for kind in KINDS if self.finished(f"{kind}/{table}")})
+
+    def save_changes(self, table: str, changes: Changes) -> Changes:
+        """Writes what a job does to a table as ``added/<table>``, ``changed/<table>`` and ``removed/<table>``."""
+        return Changes(**{kind: self.save(f"{kind}/{table}", df) for kind, df in vars(changes).items() if df is not None})
 
 
 def visible_columns(df: DataFrame, hidden: Iterable[str] | None) -> list[str]:
