@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tyrebook.functions.text import fold_case, strip_ws
+from tyrebook.operators.running import in_ranges, sums_before
 
 
-def first_seen(values: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+def first_seen(values: DataFrame, group_cols: Sequence[str], large: bool = False) -> DataFrame:
     """Distinct values per group in first-seen order.
 
     ``values`` has the group columns, ``value`` and an orderable ``seq``; extra
     columns (such as a source tag) follow the kept spelling. Returns the group
-    columns, the kept value, the extra columns and ``position`` from 1.
+    columns, the kept value, the extra columns and ``position`` from 1. Where ``large`` is set, a list may be
+    too long for one task and is numbered in ranges.
     """
     extra = [c for c in values.columns if c not in (*group_cols, "value", "seq")]
     clean = (values.withColumn("value", strip_ws("value"))
@@ -31,6 +33,10 @@ def first_seen(values: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     kept = (clean.groupBy(*group_cols, "_fold")
             .agg(F.min_by(F.struct("value", *extra), F.col("seq")).alias("k"),
                  F.min("seq").alias("seq")))
+    if large:
+        keys = list(group_cols)
+        counted = sums_before(in_ranges(kept, keys, ["seq"]), keys, ["seq"], {"position": F.lit(1)})
+        return counted.select(*keys, "k.*", (F.col("position") + 1).cast("long").alias("position"))
     w = Window.partitionBy(*group_cols).orderBy("seq")
     return kept.select(*group_cols, "k.*", F.row_number().over(w).cast("long").alias("position"))
 
@@ -71,7 +77,7 @@ def customer_vocabulary(customers: DataFrame) -> DataFrame:
         F.struct(F.lit("name").alias("field"), F.col("name").alias("value")),
         F.struct(F.lit("phone").alias("field"), F.col("phone").alias("value")))).alias("e"),
         (-F.col("id")).alias("seq")).select("business_id", "e.field", "e.value", "seq")
-    return first_seen(values, ["business_id", "field"]).select(
+    return first_seen(values, ["business_id", "field"], large=True).select(
         "business_id", "field", "value", "position")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tyrebook.operators import backfill as bf
 from tyrebook.operators.changes import Changes
-from tyrebook.operators.ids import assign_ids, invoice_number, next_id
+from tyrebook.operators.ids import assign_ids, invoice_number
 from tyrebook.operators.intake import receive_stock as _receive_stock
 from tyrebook.operators.ledger_actions import apply_ledger_actions, settled_touched
 from tyrebook.operators.posting import admit_sales as _admit_sales
@@ -31,7 +31,7 @@ from tyrebook.operators.tenants import onboard_businesses as _onboard
 from tyrebook.schema import ACTIVE, LEDGER_TABLES
 from tyrebook.session import keep, new_run_dir
 from tyrebook.sources.feeds import distinct_requests, read_feed
-from tyrebook.sources.ledger import Ledger, conform, read_table, table_path
+from tyrebook.sources.ledger import Ledger, cluster_by_tenant, conform, next_stored_id, read_table
 from tyrebook.sources.sinks import RunFolder
 
 # The run instant used by the migration when none is given.
@@ -73,18 +73,18 @@ def _ledger_actions(spark, root, run: RunFolder, actions=None, tables=("stock",
 
 # --- loading -----------------------------------------------------------------
 
-def load_ledger(spark, root):
-    """Typed snapshot of the eight ledger tables; reports rows per table."""
-    run = _run(spark, "load_ledger")
-    parts = []
-    for name in LEDGER_TABLES:
-        snap = run.save(name, read_table(spark, root, name))
-        parts.append(snap.agg(F.count(F.lit(1)).alias("row_count"))
-                     .select(F.lit(name).alias("table_name"), "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+# Row groups small enough that the statistics of a large file tell tenants apart.
+SNAPSHOT_GROUP_BYTES = 16 << 20
+
+
+def load_ledger(spark, root, run_dir: str | None = None, group_bytes: int = SNAPSHOT_GROUP_BYTES):
+    """Typed snapshot of the eight ledger tables, laid out by tenant; reports rows per table."""
+    run = _run(spark, "load_ledger", run_dir)
+    options = {"parquet.block.size": str(group_bytes)}
+    return _union_all([
+        run.save(name, cluster_by_tenant(read_table(spark, root, name)), **options)
+        .agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name in LEDGER_TABLES])
 
 
 MIGRATED_TABLES = ("businesses", "business_settings", "invoices", "sale_items", "payments")
@@ -323,8 +323,7 @@ def assign_ids_query(spark, root):
     """New invoice ids and numbers for a batch of checkout requests."""
     reqs = distinct_requests(read_feed(spark, root, "sale_requests", dedupe=False)) \
         .select("request_id", "business_id")
-    start = next_id(read_table(spark, root, "invoices"))
-    ids = assign_ids(reqs, ["business_id", "request_id"], start, "new_id")
+    ids = assign_ids(reqs, ["business_id", "request_id"], next_stored_id(spark, root, "invoices"), "new_id")
     return ids.select("request_id", "business_id", "new_id",
                       invoice_number(F.col("new_id")).alias("invoice_number"))
 

@@ -53,6 +53,32 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(root, table)), table)
 
 
+def highest_id(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """The highest id of a stored table, taken from the footers of its files without reading rows.
+
+    Only Spark's newer file source answers maxima from footers, and it is off by default. A session of
+    its own turns it on, so the caller's settings stay as they are.
+    """
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.sources.useV1SourceList", "")
+    reader.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return reader.read.parquet(table_path(root, table)).agg(F.max("id").cast("long").alias("id"))
+
+
+def next_stored_id(spark: SparkSession, root: str, table: str) -> int:
+    """One more than the highest id of a stored table, 1 for an empty one."""
+    return (highest_id(spark, root, table).first()["id"] or 0) + 1
+
+
+def cluster_by_tenant(df: DataFrame) -> DataFrame:
+    """Rows sorted by tenant and id over all files, a large tenant over several.
+
+    The statistics of files and row groups then let Spark skip what belongs to other tenants.
+    """
+    keys = [c for c in ("business_id", "id") if c in df.columns]
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 @dataclass(frozen=True)
 class Ledger:
     """The eight ledger tables of every tenant, as typed DataFrames."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tyrebook.operators.changes import Changes
+from tyrebook.session import materialize
 
 # CSV options that keep text byte for byte: quotes doubled, no trimming. NULL is
 # written as an empty field and '' as a quoted empty field ("").
@@ -55,12 +56,12 @@ class RunFolder:
         found = _matches(self.spark, f"{self.root}/{name}/*/_SUCCESS")
         return found[0].rpartition("/")[0] if found else None
 
-    def save(self, name: str, make: DataFrame | Callable[[], DataFrame]) -> DataFrame:
-        """Writes an output unless that was done before, and reads it back."""
+    def save(self, name: str, make: DataFrame | Callable[[], DataFrame], **options) -> DataFrame:
+        """Writes an output unless that was done before, and reads it back; options go to the Parquet writer."""
         path = self.finished(name)
         if path is None:
             path = f"{self.root}/{name}/{uuid.uuid4().hex[:12]}"
-            (make() if callable(make) else make).write.parquet(path)
+            (make() if callable(make) else make).write.options(**options).parquet(path)
         return self.spark.read.parquet(path)
 
     def load(self, name: str) -> DataFrame:
@@ -85,21 +86,46 @@ def visible_columns(df: DataFrame, hidden: Iterable[str] | None) -> list[str]:
     return [c for c in df.columns if c not in hide]
 
 
+# A tenant with more rows than this gets several files.
+ROWS_PER_FILE = 1_000_000
+
+
+def deal_by_tenant(df: DataFrame, tenant: str, order: dict[str, str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Rows dealt out to tasks so that each tenant's lie in one, or in several that follow each other if there are many.
+
+    ``order`` names columns and how to sort each (``asc``, ``desc``, ``asc_nulls_last``...). ``df`` is read
+    twice, so it should be a written table.
+    """
+    counts = df.groupBy(tenant).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.agg(F.sum("_rows")).first()[0] or 0
+    large = counts.filter(F.col("_rows") > rows_per_file).select(tenant, F.lit(True).alias("_large"))
+    spread = [getattr(F.when(F.col("_large"), F.col(c)), how)() for c, how in order.items()]
+    within = [getattr(F.col(c), how)() for c, how in order.items()]
+    dealt = df.join(large, tenant, "left").repartitionByRange(total // rows_per_file + 1, tenant, *spread)
+    return dealt.sortWithinPartitions(tenant, *within).select(*df.columns)
+
+
 def export_csv(df: DataFrame, path: str, hidden: Iterable[str] | None = None,
-               partition_by: str | None = None) -> DataFrame:
+               partition_by: str | None = None, order: dict[str, str] | None = None,
+               rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Write a report as UTF-8 CSV with a header; no file is written for an empty report.
 
-    With ``partition_by`` each value (a tenant) gets its own folder. Returns
-    the columns as written.
+    With ``partition_by`` each value (a tenant) gets its own folder: one file, or more above
+    ``rows_per_file`` rows, whose names follow ``order`` like the rows inside them. Returns the columns
+    as written.
     """
-    out = df.select(*visible_columns(df, hidden))
-    if out.isEmpty():
-        return out
-    writer = out.write.mode("errorifexists").options(**CSV_WRITE)
+    shown = visible_columns(df, hidden)
+    if partition_by:
+        df = materialize(df)
+    if df.isEmpty():
+        return df.select(*shown)
+    if partition_by:
+        df = deal_by_tenant(df, partition_by, order or {}, rows_per_file)
+    writer = df.select(*shown).write.mode("errorifexists").options(**CSV_WRITE)
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.csv(path)
-    return out
+    return df.select(*shown)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str],
