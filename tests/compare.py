@@ -32,7 +32,7 @@ def rows_of(df) -> Counter:
 
 def duck(root: str, sql: str):
     con = duckdb.connect()
-    for t in (*LEDGER_TABLES, *FEED_SCHEMAS):
+    for t in (*LEDGER_TABLES, *FEED_SCHEMAS, "stock_log"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

@@ -69,3 +69,17 @@ def test_checkout_stream_with_late_and_repeated_requests(spark, small_dir):
     assert now["invoices"].count() == want.invoices.count()
     assert rows_of(now["customers"].drop("id", "created_at")) == \
         rows_of(want.customers.drop("id", "created_at"))
+
+
+def test_streams_go_on_after_a_stop(spark, small_dir, tmp_path):
+    """Rows that arrive after a stream ended are added once by a second call with the same folders."""
+    payments, invoices = (read_table(spark, small_dir, n) for n in ("payments", "invoices"))
+    glob = f"{tmp_path}/in/part-*"
+    for k in range(2):
+        payments.filter(F.col("id") % 2 == k).coalesce(1).write.parquet(f"{tmp_path}/in/part-{k}")
+        for _ in range(2):
+            q, totals = start_settlement(spark, payments_file_stream(spark, glob), invoices, f"{tmp_path}/state", f"{tmp_path}/cp")
+            q.awaitTermination()
+    assert len(totals.run.outputs("batch=*")) == 2
+    totals.append(payments, 0)
+    assert rows_of(settle_from_totals(invoices, totals.current())) == rows_of(sales.settle_sales(invoices, payments))

@@ -74,3 +74,8 @@ def contains_ci(haystack, needle: str) -> Column:
 def like_escape(term: str) -> str:
     """A LIKE pattern for a term whose '%' and '_' stay wildcards and whose backslashes are literal."""
     return "%" + term.replace("\\", "\\\\") + "%"
+
+
+def spelling_key(c) -> Column:
+    """Text without any white space and case, equal for spellings of one product name; NULL reads ''."""
+    return fold_case(F.regexp_replace(null_as_empty(c), r"(?U)" + _SPACE + "+", ""))

@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from tyrebook.functions.text import fold_case, strip_ws
 from tyrebook.operators.running import in_ranges, sums_before
+from tyrebook.schema import CONDITIONS
 
 
 def first_seen(values: DataFrame, group_cols: Sequence[str], large: bool = False) -> DataFrame:
@@ -92,6 +93,33 @@ def search_vocabulary(stock: DataFrame) -> DataFrame:
     return first_seen(values, ["business_id"]).select("business_id", "value", "source", "position")
 
 
+def suggestion_lists(businesses: DataFrame, stock: DataFrame, customers: DataFrame,
+                     seed_sizes: Sequence[str] = (), seed_brands: Sequence[str] = ()) -> DataFrame:
+    """Two lists per business without repeats: ``checkout`` and ``customer``.
+
+    Checkout suggests sizes, brands and patterns of the business's lots, newest first, the given sizes
+    and brands after its own, and then the conditions; customer suggests names, then phones.
+    """
+    own = businesses.select(F.col("id").alias("business_id"))
+
+    def entries(name: str, columns: dict[str, int]) -> Column:
+        return F.array(*[F.struct(F.lit(name).alias("list"), F.col(c).alias("value"), _place(rank, 0, -F.col("id")))
+                         for c, rank in columns.items()])
+
+    given = [("checkout", v, _place(rank, 1, F.lit(i)))
+             for rank, values in enumerate((seed_sizes, seed_brands, (), CONDITIONS)) for i, v in enumerate(values)]
+    parts = [stock.select("business_id", F.inline(entries("checkout", {"size": 0, "brand": 1, "pattern_model": 2}))),
+             customers.select("business_id", F.inline(entries("customer", {"name": 0, "phone": 1})))]
+    values = parts[0].unionByName(parts[1]).join(own, "business_id", "left_semi").unionByName(
+        own.select("business_id", F.inline(F.array(*[
+            F.struct(F.lit(name).alias("list"), F.lit(v).alias("value"), place) for name, v, place in given]))))
+    return first_seen(values, ["business_id", "list"], large=True)
+
+
+def _place(rank: int, given: int, key: Column) -> Column:
+    return F.struct(F.lit(rank).alias("r"), F.lit(given).alias("g"), key.cast("long").alias("k")).alias("seq")
+
+
 def distinct_first_seen(customers: DataFrame, column: str = "vehicle_type") -> DataFrame:
     """Per tenant: distinct values of one customer column in id order of first appearance."""
     values = (customers.filter(F.col("business_id").isNotNull())

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tyrebook.operators import backfill as bf
+from tyrebook.operators import references
 from tyrebook.operators.changes import Changes
 from tyrebook.operators.ids import assign_ids, invoice_number
 from tyrebook.operators.intake import receive_stock as _receive_stock
@@ -328,6 +329,22 @@ def assign_ids_query(spark, root):
                       invoice_number(F.col("new_id")).alias("invoice_number"))
 
 
+def merge_customers(spark, root, run_dir: str | None = None):
+    """Merges repeated registrations of regular customers; lists the removed ones."""
+    run = _run(spark, "merge_customers", run_dir)
+    res = references.merge_customers(read_table(spark, root, "customers"), read_table(spark, root, "invoices"), run.save)
+    _save_all(run, res.changes)
+    return run.save("report", res.merged)
+
+
+def audit_references(spark, root, run_dir: str | None = None):
+    """Checks all references between tables and writes the faulty rows."""
+    run = _run(spark, "audit_references", run_dir)
+    res = references.audit_references({n: read_table(spark, root, n) for n in LEDGER_TABLES}, run.save)
+    run.save("faults", res.faults)
+    return run.save("report", res.report)
+
+
 def onboard_businesses(spark, root):
     tables = {n: read_table(spark, root, n) for n in LEDGER_TABLES}
     res = _onboard(read_feed(spark, root, "signups"), tables)

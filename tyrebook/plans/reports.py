@@ -7,6 +7,7 @@ report parameters below are the defaults a daily run uses.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,10 @@ from tyrebook.functions.money import parse_price, rewrite_ngn_text, whole_naira
 from tyrebook.operators import customers as cust
 from tyrebook.operators import dashboards as dash
 from tyrebook.operators import inventory as inv
-from tyrebook.operators import sales
+from tyrebook.operators import products, sales, statements
 from tyrebook.operators import vocabulary as vocab
+from tyrebook.operators.display import display_money
+from tyrebook.operators.movements import stock_movements as _stock_movements
 from tyrebook.operators.search import date_range as _date_range
 from tyrebook.operators.search import search_rows as _search_rows
 from tyrebook.session import new_run_dir
@@ -71,10 +74,29 @@ def stock_by_business(spark, root):
     return inv.stock_by_business(_t(spark, root, "stock"), _t(spark, root, "business_settings"))
 
 
+# Sizes and brands suggested to every tenant after its own.
+SEEDS = {"seed_sizes": ("215/45 R19", "175 R13C"), "seed_brands": ("Veltrax", "Nordune")}
+
+
 def stock_vocabulary(spark, root):
-    return vocab.stock_vocabulary(_t(spark, root, "stock"), _t(spark, root, "businesses"),
-                                  seed_sizes=("215/45 R19", "175 R13C"),
-                                  seed_brands=("Veltrax", "Nordune"))
+    return vocab.stock_vocabulary(_t(spark, root, "stock"), _t(spark, root, "businesses"), **SEEDS)
+
+
+def suggestion_lists(spark, root):
+    return vocab.suggestion_lists(_t(spark, root, "businesses"), _t(spark, root, "stock"), _t(spark, root, "customers"), **SEEDS)
+
+
+def stock_movements(spark, root):
+    return _stock_movements(_t(spark, root, "stock"), _t(spark, root, "sale_items"), _t(spark, root, "invoices"),
+                            read_feed(spark, root, "stock_log", dedupe=False))
+
+
+def reorder_plan(spark, root, as_of: date = AS_OF, days: int = 30):
+    return products.reorder_plan(_t(spark, root, "invoices"), _t(spark, root, "sale_items"), _t(spark, root, "stock"), as_of, days)
+
+
+def product_performance(spark, root):
+    return products.product_performance(_t(spark, root, "invoices"), _t(spark, root, "sale_items"), _t(spark, root, "stock"))
 
 
 def search_vocabulary(spark, root):
@@ -178,6 +200,22 @@ def format_report_money(spark, root):
                                                  "payment_history_summary")])
 
 
+def display_reports(spark, root):
+    """The money of every report in one table of (report, row_id, column_name, display)."""
+    invoices, items, payments = _ledger3(spark, root)
+    reports = {
+        "stock_list": (stock_list(spark, root), "id"), "low_stock": (low_stock(spark, root), "id"),
+        "sales_report": (sales.sales_report(invoices, items, payments), "sale_id"),
+        "cancelled_sales": (sales.cancelled_sales(invoices, items, payments), "sale_id"),
+        "outstanding_balances": (sales.outstanding_balances(invoices, items), "sale_id"),
+        "payment_register": (sales.payment_register(payments, invoices), "payment_id"),
+        "payment_history": (sales.payment_history(payments, invoices), "payment_id"),
+        "business_overview": (business_overview(spark, root), "business_id"),
+    }
+    return reduce(DataFrame.unionByName, [
+        display_money(report, key).select(F.lit(name).alias("report"), "*") for name, (report, key) in reports.items()])
+
+
 def rewrite_money_text(spark, root):
     texts = sales.payments_text(_t(spark, root, "payments"))
     return texts.select("sale_id", rewrite_ngn_text("methods_text").alias("methods_text"),
@@ -245,6 +283,14 @@ def customer_vocabulary(spark, root):
     return vocab.customer_vocabulary(_t(spark, root, "customers"))
 
 
+def customer_statement(spark, root):
+    return statements.customer_statement(_t(spark, root, "customers"), _t(spark, root, "invoices"), _t(spark, root, "payments"))
+
+
+def monthly_performance(spark, root):
+    return statements.monthly_performance(_t(spark, root, "invoices"), _t(spark, root, "payments"))
+
+
 def distinct_first_seen(spark, root):
     return vocab.distinct_first_seen(_t(spark, root, "customers"), "vehicle_type")
 

@@ -1,6 +1,7 @@
 """Streaming queries over a ledger folder: each reads its feed as a stream,
 runs until everything available has been processed, and returns the final
-state it keeps current.
+state it keeps current. Given the ``run_dir`` of an earlier call, a stream goes on
+from where that one left off.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ def _glob(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parque[t]"
 
 
-def stream_settle_payments(spark, root, max_files: int | None = None):
-    run = new_run_dir(spark, "stream_settle_payments")
+def stream_settle_payments(spark, root, max_files: int | None = None, run_dir: str | None = None):
+    run = run_dir or new_run_dir(spark, "stream_settle_payments")
     invoices = read_table(spark, root, "invoices")
     q, totals = start_settlement(spark, payments_file_stream(spark, _glob(root, "payments"), max_files),
                                  invoices, f"{run}/state", f"{run}/checkpoint")
@@ -31,8 +32,8 @@ def stream_settle_payments(spark, root, max_files: int | None = None):
     return settle_from_totals(invoices, totals.current())
 
 
-def stream_dashboard(spark, root, max_files: int | None = None):
-    run = new_run_dir(spark, "stream_dashboard")
+def stream_dashboard(spark, root, max_files: int | None = None, run_dir: str | None = None):
+    run = run_dir or new_run_dir(spark, "stream_dashboard")
     qs, stock_t, sales_t = start_dashboard(
         spark, table_file_stream(spark, "stock", _glob(root, "stock"), max_files),
         table_file_stream(spark, "invoices", _glob(root, "invoices"), max_files),
@@ -44,8 +45,8 @@ def stream_dashboard(spark, root, max_files: int | None = None):
                                 stock_t.current(), sales_t.current())
 
 
-def stream_post_sales(spark, root, max_files: int | None = None):
-    run = new_run_dir(spark, "stream_post_sales")
+def stream_post_sales(spark, root, max_files: int | None = None, run_dir: str | None = None):
+    run = run_dir or new_run_dir(spark, "stream_post_sales")
     base = Ledger.load(spark, root)
     q, log = start_posting(spark, requests_file_stream(spark, _glob(root, "sale_requests"), max_files),
                            base, f"{run}/state", f"{run}/checkpoint")

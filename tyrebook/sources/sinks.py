@@ -71,6 +71,15 @@ class RunFolder:
             raise FileNotFoundError(f"{self.root} has no finished output {name}")
         return self.spark.read.parquet(path)
 
+    def outputs(self, pattern: str) -> dict[str, str]:
+        """Names of the finished outputs that match a glob, each with the folder of its finished attempt."""
+        found: dict[str, str] = {}
+        for marker in _matches(self.spark, f"{self.root}/{pattern}/*/_SUCCESS"):
+            folder = marker.rpartition("/")[0]
+            depth = pattern.count("/") + 2
+            found.setdefault("/".join(folder.split("/")[-depth:-1]), folder)
+        return found
+
     def changes(self, table: str) -> Changes:
         """What this run did to a table."""
         return Changes(**{kind: self.load(f"{kind}/{table}") for kind in KINDS if self.finished(f"{kind}/{table}")})

@@ -1,8 +1,7 @@
 """Keep every tenant's dashboard current while invoice and stock rows stream in.
 
-Stock rows are counted per (tenant, quantity) and invoices summed per tenant
-by streaming aggregations; each micro-batch upserts the changed groups into
-versioned tables, and the dashboard joins them to the businesses.
+Every micro-batch appends its lots counted per (tenant, quantity) or its sales
+summed per tenant; the dashboard joins the sums of all batches to the businesses.
 """
 
 from __future__ import annotations
@@ -13,27 +12,37 @@ from pyspark.sql import functions as F
 from tyrebook.functions.status import is_active
 from tyrebook.operators.inventory import tenant_thresholds
 from tyrebook.schema import LOW_STOCK_DEFAULT, MONEY, ledger_schema
-from tyrebook.streaming.versioned import VersionedTable
+from tyrebook.streaming.sums import BatchSums
 
-def zero():
-    return F.lit(0).cast(MONEY)
 STOCK_SCHEMA = "business_id long, quantity long, lots long"
 SALES_SCHEMA = ("business_id long, units_sold long, total_sales_value decimal(28,2), "
                 "total_profit decimal(28,2), outstanding_balance decimal(28,2)")
 
 
-def stock_counts_stream(stock: DataFrame) -> DataFrame:
+def zero():
+    return F.lit(0).cast(MONEY)
+
+
+def stock_counts(stock: DataFrame) -> DataFrame:
     return (stock.filter(F.col("business_id").isNotNull())
             .groupBy("business_id", "quantity").agg(F.count(F.lit(1)).alias("lots")))
 
 
-def sales_sums_stream(invoices: DataFrame) -> DataFrame:
+def add_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("business_id", "quantity").agg(F.sum("lots").alias("lots"))
+
+
+def add_sales(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("business_id").agg(*[F.sum(c).alias(c) for c in sums.columns if c != "business_id"])
+
+
+def sales_sums(invoices: DataFrame) -> DataFrame:
     return (invoices.filter(F.col("business_id").isNotNull() & is_active("sale_status"))
             .groupBy("business_id").agg(
                 F.sum(F.coalesce("total_quantity", "quantity_sold", F.lit(0))).cast("long").alias("units_sold"),
-                F.sum(F.coalesce("total_amount", zero())).alias("total_sales_value"),
-                F.sum(F.coalesce("total_profit", "profit", zero())).alias("total_profit"),
-                F.sum(F.coalesce("balance", zero())).alias("outstanding_balance")))
+                F.sum(F.coalesce("total_amount", zero())).cast("decimal(28,2)").alias("total_sales_value"),
+                F.sum(F.coalesce("total_profit", "profit", zero())).cast("decimal(28,2)").alias("total_profit"),
+                F.sum(F.coalesce("balance", zero())).cast("decimal(28,2)").alias("outstanding_balance")))
 
 
 def dashboard_from_state(businesses: DataFrame, settings: DataFrame, stock_counts: DataFrame,
@@ -57,18 +66,11 @@ def dashboard_from_state(businesses: DataFrame, settings: DataFrame, stock_count
 
 def start_dashboard(spark: SparkSession, stock_stream: DataFrame, invoice_stream: DataFrame,
                     state_root: str, checkpoint_root: str, trigger_once: bool = True):
-    """Start both aggregations; returns (queries, stock table, sales table)."""
-    stock_t = VersionedTable(spark, f"{state_root}/stock_counts", ["business_id", "quantity"],
-                             STOCK_SCHEMA)
-    sales_t = VersionedTable(spark, f"{state_root}/sales_sums", ["business_id"], SALES_SCHEMA)
-    queries = []
-    for agg, table, name in ((stock_counts_stream(stock_stream), stock_t, "stock"),
-                             (sales_sums_stream(invoice_stream), sales_t, "sales")):
-        w = (agg.writeStream.outputMode("update")
-             .option("checkpointLocation", f"{checkpoint_root}/{name}")
-             .foreachBatch(lambda b, i, t=table: t.upsert(i, b)))
-        w = w.trigger(availableNow=True) if trigger_once else w
-        queries.append(w.start())
+    """Start both streams; returns (queries, stock counts, sales sums)."""
+    stock_t = BatchSums(spark, f"{state_root}/stock_counts", stock_counts, add_counts, STOCK_SCHEMA)
+    sales_t = BatchSums(spark, f"{state_root}/sales_sums", sales_sums, add_sales, SALES_SCHEMA)
+    queries = [stock_t.start(stock_stream, f"{checkpoint_root}/stock", trigger_once),
+               sales_t.start(invoice_stream, f"{checkpoint_root}/sales", trigger_once)]
     return queries, stock_t, sales_t
 
 

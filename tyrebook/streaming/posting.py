@@ -24,42 +24,29 @@ from tyrebook.schema import FEED_SCHEMAS
 from tyrebook.session import materialize
 from tyrebook.sources.feeds import distinct_requests
 from tyrebook.sources.ledger import Ledger
-from tyrebook.sources.sinks import path_exists
+from tyrebook.sources.sinks import RunFolder
 
 CHANGES = ("requests", "summary", "decisions", "new_invoices", "new_lines", "new_payments", "sold",
            "new_customers", "updated_customers")
 
 
 class PostingLog:
-    """The per-batch change folders of a checkout stream."""
+    """The changes that each batch of a checkout stream made, in a folder of its own."""
 
     def __init__(self, spark: SparkSession, root: str, base: Ledger):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.run = RunFolder(spark, root)
         self.base = base
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.root}/batch={batch_id}"
-
     def done(self, batch_id: int) -> bool:
-        return path_exists(self.spark, f"{self._folder(batch_id)}/_done/_SUCCESS")
-
-    def _finished(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return []
-        ids = [int(s.getPath().getName()[len("batch="):]) for s in fs.listStatus(p)
-               if s.getPath().getName().startswith("batch=")]
-        return sorted(i for i in ids if self.done(i))
+        return self.run.finished(f"batch={batch_id}/done") is not None
 
     def live(self) -> list[int]:
         """Finished batches since (and including) the last reset."""
-        ids = self._finished()
-        resets = [i for i in ids if path_exists(self.spark, f"{self._folder(i)}/_reset/_SUCCESS")]
-        start = resets[-1] if resets else None
-        return [i for i in ids if start is None or i >= start]
+        markers = list(self.run.outputs("batch=*/done").values())
+        found = sorted(tuple(r) for r in self.spark.read.schema("batch int, reset boolean").parquet(*markers).collect()) if markers else []
+        start = max((batch for batch, reset in found if reset), default=0)
+        return [batch for batch, _ in found if batch >= start]
 
     def changes(self, name: str) -> DataFrame | None:
         ids = self.live()
@@ -67,7 +54,7 @@ class PostingLog:
             return None
         out = None
         for i in ids:
-            df = self.spark.read.parquet(f"{self._folder(i)}/{name}").withColumn("_batch", F.lit(i))
+            df = self.run.load(f"batch={i}/{name}").withColumn("_batch", F.lit(i))
             out = df if out is None else out.unionByName(df)
         return out
 
@@ -105,12 +92,10 @@ class PostingLog:
         return None if df is None else df.drop("_batch")
 
     def write(self, batch_id: int, frames: dict[str, DataFrame], reset: bool) -> None:
-        folder = self._folder(batch_id)
         for name in CHANGES:
-            frames[name].write.mode("overwrite").parquet(f"{folder}/{name}")
-        if reset:
-            self.spark.range(1).write.mode("overwrite").parquet(f"{folder}/_reset")
-        self.spark.range(1).write.mode("overwrite").parquet(f"{folder}/_done")
+            self.run.save(f"batch={batch_id}/{name}", frames[name])
+        marker = self.spark.range(1).select(F.lit(batch_id).alias("batch"), F.lit(reset).alias("reset"))
+        self.run.save(f"batch={batch_id}/done", marker)
 
 
 def start_posting(spark: SparkSession, requests_stream: DataFrame, base: Ledger, state_root: str,

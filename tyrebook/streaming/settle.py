@@ -1,8 +1,7 @@
 """Keep invoice settlement current while payment rows stream in.
 
-Active payments are summed per (invoice, method) by a streaming aggregation
-whose state lives in the checkpoint; each micro-batch upserts the changed
-totals into a versioned table, from which headers are settled.
+Every micro-batch appends its active payments summed per (invoice, method); headers are settled from the
+sums of all batches.
 """
 
 from __future__ import annotations
@@ -14,15 +13,19 @@ from tyrebook.functions.money import whole_naira
 from tyrebook.functions.status import is_active
 from tyrebook.operators.sales import active_invoices, ordered_join, own_payments, settled
 from tyrebook.schema import MONEY, ledger_schema
-from tyrebook.streaming.versioned import VersionedTable
+from tyrebook.streaming.sums import BatchSums
 
 TOTALS_SCHEMA = "sale_id long, payment_method string, amount decimal(28,2), first_id long"
 
 
-def method_totals_stream(payments: DataFrame) -> DataFrame:
+def method_totals(payments: DataFrame) -> DataFrame:
     return (payments.filter(is_active("payment_status"))
             .groupBy("sale_id", "payment_method")
-            .agg(F.sum("amount_paid").alias("amount"), F.min("id").alias("first_id")))
+            .agg(F.sum("amount_paid").cast("decimal(28,2)").alias("amount"), F.min("id").alias("first_id")))
+
+
+def add_totals(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("sale_id", "payment_method").agg(F.sum("amount").alias("amount"), F.min("first_id").alias("first_id"))
 
 
 def settle_from_totals(invoices: DataFrame, totals: DataFrame) -> DataFrame:
@@ -39,23 +42,9 @@ def settle_from_totals(invoices: DataFrame, totals: DataFrame) -> DataFrame:
 
 def start_settlement(spark: SparkSession, payments_stream: DataFrame, invoices: DataFrame,
                      state_root: str, checkpoint: str, trigger_once: bool = True):
-    """Start the settlement stream; returns (query, totals table)."""
-    totals = VersionedTable(spark, f"{state_root}/method_totals", ["sale_id", "payment_method"],
-                            TOTALS_SCHEMA)
-    headers_root = f"{state_root}/headers"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        totals.upsert(batch_id, batch)
-        touched = batch.select("sale_id").distinct()
-        current = totals.current().join(touched, "sale_id", "left_semi")
-        settle_from_totals(invoices.join(touched.withColumnRenamed("sale_id", "id"), "id",
-                                         "left_semi"), current) \
-            .write.mode("overwrite").parquet(f"{headers_root}/batch={batch_id}")
-
-    writer = (method_totals_stream(own_payments(payments_stream, invoices)).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(apply))
-    writer = writer.trigger(availableNow=True) if trigger_once else writer
-    return writer.start(), totals
+    """Start the settlement stream; returns (query, totals)."""
+    totals = BatchSums(spark, f"{state_root}/method_totals", method_totals, add_totals, TOTALS_SCHEMA)
+    return totals.start(own_payments(payments_stream, invoices), checkpoint, trigger_once), totals
 
 
 def payments_file_stream(spark: SparkSession, path_glob: str, max_files: int | None = None) -> DataFrame:
