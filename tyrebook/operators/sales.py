@@ -16,8 +16,10 @@ from tyrebook.functions.money import money_text, whole_naira
 from tyrebook.functions.status import is_active, settlement
 from tyrebook.functions.text import null_as_empty
 from tyrebook.operators.inventory import effective_settings
+from tyrebook.operators.search import date_range, search_rows
 from tyrebook.schema import (ACTIVE, CANCELLED, DEFAULT_BUSINESS_NAME, DEFAULT_RECEIPT_FOOTER, MONEY,
                              WALK_IN)
+from tyrebook.session import materialize
 
 SALE_KEYS = ("sale_id", "business_id")
 
@@ -233,7 +235,7 @@ def recent_sales(invoices: DataFrame, sale_items: DataFrame, payments: DataFrame
     Headers are cut to the newest k first, and only their lines and payments
     are aggregated.
     """
-    top = newest_invoices(invoices, k)
+    top = materialize(newest_invoices(invoices, k))
     keep = top.select("sale_id")
     report = sales_report(invoices.join(keep.withColumnRenamed("sale_id", "id"), "id", "left_semi"),
                           sale_items.join(keep, "sale_id", "left_semi"),
@@ -393,18 +395,23 @@ def receipts(invoices: DataFrame, sale_items: DataFrame, businesses: DataFrame,
         F.coalesce("receipt_footer", F.lit(DEFAULT_RECEIPT_FOOTER)).alias("receipt_footer"))
 
 
-def filter_sales(report: DataFrame, term: str | None = None, status: str | None = None,
-                 method: str | None = None, start: date | None = None,
+def filter_sales(invoices: DataFrame, sale_items: DataFrame, payments: DataFrame, term: str | None = None,
+                 status: str | None = None, method: str | None = None, start: date | None = None,
                  end: date | None = None) -> DataFrame:
-    """Sales report rows matching a free-text term, status, method text and date range."""
-    from tyrebook.operators.search import date_range, search_rows
-    out = search_rows(report, term, [c for c in report.columns if c != "business_id"])
+    """Sales report rows matching a free-text term, status, method text and date range.
+
+    Status and dates stand on the headers, so they choose the sales first, and only the lines and payments
+    of these are aggregated.
+    """
+    chosen = date_range(active_invoices(invoices), "sale_date", start, end)
     if status:
-        out = out.filter(F.col("payment_status") == status)
+        chosen = chosen.filter(F.col("payment_status") == status)
+    keep = chosen.select(F.col("id").alias("sale_id"))
+    report = sales_report(chosen, sale_items.join(keep, "sale_id", "left_semi"), payments.join(keep, "sale_id", "left_semi"))
+    out = search_rows(report, term, [c for c in report.columns if c != "business_id"])
     if method and method.strip():
         out = out.filter(F.lower("payment_methods_used").contains(method.strip().lower()))
-    return date_range(out, "sale_date", start, end)
-
+    return out
 
 
 AUDITED_FIELDS = ("total_quantity", "total_amount", "amount_paid", "balance", "payment_status",

@@ -1,7 +1,7 @@
 """Report queries over a ledger folder: each takes (spark, ledger_dir).
 
-The folder holds one Parquet table per ledger table and request feed. The
-report parameters below are the defaults a daily run uses.
+The folder holds one Parquet table per ledger table and request feed. Reports with
+search terms or dates take them as further arguments.
 """
 
 from __future__ import annotations
@@ -48,13 +48,13 @@ def low_stock(spark, root):
     return inv.low_stock(_t(spark, root, "stock"), _t(spark, root, "business_settings"))
 
 
-def search_stock(spark, root):
-    return inv.search_stock(_t(spark, root, "stock"), size=" 215/45 ", brand="kor", pattern="",
-                            supplier="Any", condition="New")
+def search_stock(spark, root, size: str | None = " 215/45 ", brand: str | None = "kor", pattern: str | None = "",
+                 supplier: str | None = "Any", condition: str | None = "New"):
+    return inv.search_stock(_t(spark, root, "stock"), size, brand, pattern, supplier, condition)
 
 
-def quick_search_stock(spark, root):
-    return inv.quick_search_stock(_t(spark, root, "stock"), " ID 7 Kor ")
+def quick_search_stock(spark, root, term: str | None = " ID 7 Kor "):
+    return inv.quick_search_stock(_t(spark, root, "stock"), term)
 
 
 def effective_settings(spark, root):
@@ -118,14 +118,13 @@ def cancelled_sales(spark, root):
     return sales.cancelled_sales(*_ledger3(spark, root))
 
 
-def recent_sales(spark, root):
-    return sales.recent_sales(*_ledger3(spark, root), k=20)
+def recent_sales(spark, root, k: int | None = 20):
+    return sales.recent_sales(*_ledger3(spark, root), k=k)
 
 
-def filter_sales(spark, root):
-    report = sales.sales_report(*_ledger3(spark, root))
-    return sales.filter_sales(report, term=" KOR ", status="Part Payment", method="cash",
-                              start=date(2025, 1, 1), end=date(2025, 12, 31)).select(
+def filter_sales(spark, root, term: str | None = " KOR ", status: str | None = "Part Payment", method: str | None = "cash",
+                 start: date | None = date(2025, 1, 1), end: date | None = date(2025, 12, 31)):
+    return sales.filter_sales(*_ledger3(spark, root), term, status, method, start, end).select(
         "business_id", "sale_id", "invoice_number", "sale_date", "payment_status",
         "payment_methods_used")
 
@@ -163,14 +162,14 @@ def outstanding_balances(spark, root):
     return sales.outstanding_balances(_t(spark, root, "invoices"), _t(spark, root, "sale_items"))
 
 
-def filter_receivables(spark, root):
+def filter_receivables(spark, root, as_of: date = AS_OF):
     out = sales.outstanding_balances(_t(spark, root, "invoices"), _t(spark, root, "sale_items"))
-    return sales.receivables_by_mode(out, AS_OF)
+    return sales.receivables_by_mode(out, as_of)
 
 
-def overdue_invoices(spark, root):
+def overdue_invoices(spark, root, as_of: date = AS_OF):
     out = sales.outstanding_balances(_t(spark, root, "invoices"), _t(spark, root, "sale_items"))
-    return sales.overdue_invoices(out, AS_OF)
+    return sales.overdue_invoices(out, as_of)
 
 
 def item_facets(spark, root):
@@ -297,16 +296,16 @@ def distinct_first_seen(spark, root):
 
 # --- generic row tools -------------------------------------------------------
 
-def search_rows(spark, root):
+def search_rows(spark, root, term: str | None = " Kor urban "):
     listed = inv.stock_list(_t(spark, root, "stock"))
     cols = [c for c in listed.columns if c != "business_id"]
-    return _search_rows(listed, " Kor urban ", cols).select("business_id", "id")
+    return _search_rows(listed, term, cols).select("business_id", "id")
 
 
-def date_range(spark, root):
+def date_range(spark, root, start: date | None = date(2026, 6, 1), end: date | None = None):
     inv_ = _t(spark, root, "invoices").select(F.col("id").alias("sale_id"), "business_id",
                                                "promised_payment_date")
-    return _date_range(inv_, "promised_payment_date", date(2026, 6, 1), None)
+    return _date_range(inv_, "promised_payment_date", start, end)
 
 
 def clean_money_columns(spark, root):
@@ -334,6 +333,6 @@ def reconcile_invoices(spark, root):
     return sales.reconcile_invoices(*_ledger3(spark, root))
 
 
-def aged_receivables(spark, root):
+def aged_receivables(spark, root, as_of: date = AS_OF):
     out = sales.outstanding_balances(_t(spark, root, "invoices"), _t(spark, root, "sale_items"))
-    return sales.aged_receivables(out, AS_OF)
+    return sales.aged_receivables(out, as_of)
