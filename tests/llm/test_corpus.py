@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tyrebook.llm import encoding, exact, fingerprints, neardup, packing, repeats, scoring, toxicity, urls, webpages, wordtree
+from tyrebook.llm import encoding, exact, fingerprints, neardup, packing, repeats, scoring, toxicity, urls, webpages, wordgroups
 from tyrebook.llm.graphs import components
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -173,13 +173,30 @@ def test_words_of_a_class_are_predicted_from_the_words_before(spark):
     assert score[1] > score[2] + 0.3 and score[3] > score[4] + 0.3
 
 
-def test_leaves_of_a_class_have_the_probability_one():
+def test_groups_of_a_class_have_the_probability_one():
     rng = np.random.default_rng(6)
-    tree = wordtree.plant(rng.integers(1, 90, 2 << 4).astype(float), 4, 20)
-    leaf, places = np.arange(32), np.full(32, 3)
-    assert np.allclose(10 ** wordtree.log_leaves(tree, leaf, places, places) * tree.mass.reshape(2, -1).sum(axis=1).repeat(16), tree.mass, rtol=1e-4)
-    wordtree.learn(tree, (np.zeros(len(tree.words), np.float32), np.zeros(32, np.float32)), rng.integers(0, 32, 500), *rng.integers(0, 8, (2, 500)))
-    assert np.allclose((10 ** wordtree.log_leaves(tree, leaf, places, places)).reshape(2, -1).sum(axis=1), 1, atol=1e-4)
+    model = wordgroups.untrained(rng.integers(1, 90, 2 * wordgroups.GROUPS).astype(float))
+    group, places = np.arange(2 * wordgroups.GROUPS), np.full(2 * wordgroups.GROUPS, 3)
+    assert np.allclose(10 ** wordgroups.log_groups(model, group, places, places), model.share.ravel(), rtol=1e-4)
+    follow = rng.integers(0, 8, 5000)
+    seen = np.zeros(len(model.words), np.float32), np.zeros(len(model.groups), np.float32)
+    for _ in range(5):
+        wordgroups.learn(model, seen, follow * 40, follow, follow + 100)
+    chance = 10 ** wordgroups.log_groups(model, group, places, places + 100)
+    assert np.allclose(chance.reshape(2, -1).sum(axis=1), 1, atol=1e-4) and chance[120] > 0.5
+
+
+def test_known_words_and_base_scores_equal_brute_force(spark):
+    """Made-up texts."""
+    rng = np.random.default_rng(8)
+    texts = [" ".join(rng.choice(["Ab", "aB", "c", "d\n", "é", "long-word"], rng.integers(0, 12))) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate([*texts, None, "unseen ab"])), "doc_id long, text string")
+    seen = Counter(w for t in texts[:40] for w in [*t.replace("A", "a").replace("B", "b").split(), None])
+    for r in scoring.score_texts(docs, docs.where("doc_id < 40")).collect():
+        words = [*((*texts, "", "unseen ab")[r.doc_id]).replace("A", "a").replace("B", "b").split(), None]
+        base = sum(np.log10((seen[w] + 1) / (seen.total() + len(seen) + 1)) for w in words)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in seen for w in words), seen.total())
+        assert r.base_score == pytest.approx(base) and r.score < 0
 
 
 def test_toxicity_on_held_out_texts(spark):

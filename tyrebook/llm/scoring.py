@@ -1,8 +1,9 @@
 """Log-probabilities of whole texts from a log-bilinear neural model.
 
-A word is predicted in two steps: its class from the classes of the two words before it, and then the
-word within its class from those two words themselves. The most frequent words are classes of their own;
-all others share classes by their last letters, which also serve words never seen before.
+A word is predicted in three steps: its class from the classes of the two words before it, its group within
+the class from those two words themselves, and the word by its share of the group's counts. The most
+frequent words are classes of their own; all others share classes by their last letters, which also serve
+words never seen before.
 
 The first step is a log-bilinear model: context matrices turn the vectors of the last two classes into
 a prediction, whose product with a class's vector says how likely that class is. Spark counts the class
@@ -11,8 +12,9 @@ model is trained on these counts with noise-contrastive estimation. Matrix produ
 then give normalised log-probabilities.
 
 The second step, also log-bilinear, has vectors of words and learns from every word of all training
-texts; see ``wordtree``. It starts from exact counts of all words. They stay spread over the cluster; tasks
-only hold the ``COMMON`` most frequent ones, and all other words of the texts are joined with their counts.
+texts; see ``wordgroups``. The third takes exact counts of all words. They stay spread over the cluster; tasks
+only hold the ``COMMON`` most frequent ones, and all other words of the texts, each at most a 20,000th of all,
+are joined with their counts.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tyrebook.llm import wordtree
+from tyrebook.llm import wordgroups
 from tyrebook.llm.toxicity import held_out
 from tyrebook.llm.words import LOWER, hash_words, slices, split_words
 from tyrebook.session import new_run_dir
@@ -35,7 +37,7 @@ END = SINGLES
 COMMON = 20_000
 END_KEY = -1
 SHARED = CLASSES - END - 1
-DIMENSIONS, NOISE, BATCH, STEPS = 32, 64, 4096, 1500
+DIMENSIONS, NOISE, STEPS = 32, 16, 300
 
 
 class Tokens(NamedTuple):
@@ -90,52 +92,47 @@ def classes(tokens: Tokens, common: Lookup, at: np.ndarray) -> tuple[np.ndarray,
     return own, triple
 
 
-def place_words(tokens: Tokens, own: np.ndarray, tree: wordtree.Tree) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens of shared classes, their leaves, and the places of the two tokens before each."""
+def place_words(tokens: Tokens, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens of shared classes, their groups, and the places of the two tokens before each."""
     at = np.flatnonzero(own > END)
     places = []
     for back in (1, 2):
         before = np.full(len(own), END_KEY)
         same = tokens.row[back:] == tokens.row[:-back]
         before[back:][same] = tokens.key[:-back][same]
-        places.append(wordtree.context_places(before[at], back, tree))
-    return at, wordtree.leaf_of(tokens.key[at], own[at] - END - 1, tree.depth), *places
+        places.append(wordgroups.context_places(before[at], back))
+    return at, wordgroups.group_of(tokens.key[at], own[at] - END - 1), *places
 
 
 def train_classes(triple: np.ndarray, count: np.ndarray) -> np.ndarray:
     """Log10-probability of each class (last axis) after each pair of classes.
 
-    Noise-contrastive estimation: the model learns to tell counted triples from ones whose last class
-    is drawn by frequency alone. Steps follow Adam with a falling rate.
+    Noise-contrastive estimation: the model learns to tell all counted triples, weighted by their counts,
+    from ones whose last class follows frequency alone. Steps follow Adam with a falling rate.
     """
-    rng = np.random.default_rng(5)
-    unigram = np.bincount(triple % CLASSES, count, CLASSES) + 1.0
+    counted = np.bincount(triple, count, CLASSES**3).reshape(-1, CLASSES)
+    unigram = counted.sum(axis=0) + 1
     unigram /= unigram.sum()
-    share = np.cumsum(count) / max(1, count.sum())
-    weights = [rng.normal(0, 0.1, (CLASSES, DIMENSIONS)), np.zeros((CLASSES, DIMENSIONS)), np.log(unigram),
-               np.eye(DIMENSIONS) * 0.5, np.eye(DIMENSIONS) * 0.5]
-    weights[1] = weights[0].copy()
+    held = np.flatnonzero(counted.sum(axis=1))
+    real = (counted[held] / max(1, counted.sum())).astype(np.float32)
+    noise = (NOISE * real.sum(axis=1, keepdims=True) * unigram).astype(np.float32)
+    far, near = np.divmod(held, CLASSES)
+    to_far, to_near = ((np.arange(CLASSES)[:, None] == c).astype(np.float32) for c in (far, near))
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(0, 0.1, (CLASSES, DIMENSIONS))
+    weights = [w.astype(np.float32) for w in (vectors, vectors.copy(), np.log(unigram), np.eye(DIMENSIONS) * 0.5, np.eye(DIMENSIONS) * 0.5)]
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
-    for step in range(1, STEPS + 1 if len(triple) else 1):
-        drawn = triple[np.searchsorted(share, rng.random(BATCH)).clip(0, len(triple) - 1)]
-        last, near, far = drawn % CLASSES, drawn // CLASSES % CLASSES, drawn // CLASSES**2
-        noise = rng.choice(CLASSES, NOISE, p=unigram)
+    offset = np.log(NOISE * unigram).astype(np.float32)
+    for step in range(1, STEPS + 1 if len(held) else 1):
         context, word, bias, one, two = weights
-        ahead = context[near] @ one + context[far] @ two
-        true = (ahead * word[last]).sum(axis=1) + bias[last] - np.log(NOISE * unigram[last])
-        false = ahead @ word[noise].T + bias[noise] - np.log(NOISE * unigram[noise])
-        up, down = 1 / (1 + np.exp(true)), -1 / (1 + np.exp(-false))
-        back = up[:, None] * word[last] + down @ word[noise]
-        hot = [np.zeros((CLASSES, BATCH)) for _ in range(3)]
-        for h, c in zip(hot, (last, near, far), strict=True):
-            h[c, np.arange(BATCH)] = 1
-        to_word, to_bias = hot[0] @ (up[:, None] * ahead), hot[0] @ up
-        np.add.at(to_word, noise, down.T @ ahead)
-        np.add.at(to_bias, noise, down.sum(axis=0))
-        slopes = [hot[1] @ (back @ one.T) + hot[2] @ (back @ two.T), to_word, to_bias, context[near].T @ back, context[far].T @ back]
-        rate = 0.02 * (1 - step / (STEPS + 1))
+        ahead = (context @ one)[near] + (context @ two)[far]
+        chance = 1 / (1 + np.exp(offset - bias - ahead @ word.T))
+        slope = real * (1 - chance) - noise * chance
+        back = slope @ word
+        by_near, by_far = to_near @ back, to_far @ back
+        slopes = [by_near @ one.T + by_far @ two.T, slope.T @ ahead, slope.sum(axis=0), context.T @ by_near, context.T @ by_far]
+        rate = 0.05 * (1 - step / (STEPS + 1))
         for w, s, (mean, square) in zip(weights, slopes, moments, strict=True):
-            s = s / BATCH
             mean += 0.1 * (s - mean)
             square += 0.01 * (s * s - square)
             w += rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
@@ -174,34 +171,31 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
     single[np.flatnonzero(key != END_KEY)[:SINGLES]] = np.arange(min(SINGLES, (key != END_KEY).sum()))
     order = np.argsort(key)
     common = Lookup(key[order], count[order], single[order])
-    totals = counts.agg(F.sum("n"), F.count("*"), F.count(F.when(F.col("n") >= wordtree.REPEATS, 1))).first()
-    total, distinct, repeated = (int(x or 0) for x in totals)
-    depth = wordtree.levels(repeated, SHARED)
+    total, distinct = (int(x or 0) for x in counts.agg(F.sum("n"), F.count("*")).first())
 
-    def weigh_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def weigh_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaf = wordtree.leaf_of(batch["key"].to_numpy(), batch["shape"].to_numpy().astype(np.int64) - END - 1, depth)
-            yield pa.RecordBatch.from_arrays([pa.array(leaf), pa.array(batch["n"].to_numpy() + 1)], ["leaf", "n"])
+            group = wordgroups.group_of(batch["key"].to_numpy(), batch["shape"].to_numpy().astype(np.int64) - END - 1)
+            yield pa.RecordBatch.from_arrays([pa.array(group), pa.array(batch["n"].to_numpy() + 1)], ["group", "n"])
 
-    leaves = counts.where(F.col("shape") > END).mapInArrow(weigh_leaves, "leaf long, n long").groupBy("leaf").agg(F.sum("n").alias("n")).toArrow()
-    mass = np.ones(SHARED << depth)
-    mass[leaves["leaf"].to_numpy()] += leaves["n"].to_numpy()
+    groups = counts.where(F.col("shape") > END).mapInArrow(weigh_groups, "group long, n long").groupBy("group").agg(F.sum("n").alias("n")).toArrow()
+    mass = np.ones(SHARED * wordgroups.GROUPS)
+    mass[groups["group"].to_numpy()] += groups["n"].to_numpy()
     own = single >= 0
-    np.subtract.at(mass, wordtree.leaf_of(key[own], top["shape"].to_numpy()[own].astype(np.int64) - END - 1, depth), count[own] + 1)
-    planted = spark.sparkContext.broadcast(mass)
+    np.subtract.at(mass, wordgroups.group_of(key[own], top["shape"].to_numpy()[own].astype(np.int64) - END - 1), count[own] + 1)
 
     def train_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = wordtree.plant(planted.value, depth, repeated)
-        seen = np.zeros(len(tree.words), np.float32), np.zeros(len(tree.nodes), np.float32)
+        model = wordgroups.untrained(mass)
+        seen = np.zeros(len(model.words), np.float32), np.zeros(len(model.groups), np.float32)
         for batch in batches:
             for begin, end in slices(batch["text"]):
                 tokens = read_tokens(batch["text"][begin:end])
-                wordtree.learn(tree, seen, *place_words(tokens, classes(tokens, common, common.find(tokens.key))[0], tree)[1:])
-        yield from wordtree.blocks(tree, seen)
+                wordgroups.learn(model, seen, *place_words(tokens, classes(tokens, common, common.find(tokens.key))[0])[1:])
+        yield from wordgroups.blocks(model, seen)
 
-    learned = (train.select("text").coalesce(spark.sparkContext.defaultParallelism).mapInArrow(train_words, wordtree.BLOCKS)
-               .groupBy("kind", "block").applyInArrow(wordtree.average, wordtree.BLOCKS).select("kind", "block", "vectors").toArrow())
-    words = spark.sparkContext.broadcast(wordtree.assemble(wordtree.plant(mass, depth, repeated), learned))
+    learned = (train.select("text").coalesce(spark.sparkContext.defaultParallelism).mapInArrow(train_words, wordgroups.BLOCKS)
+               .groupBy("kind", "block").applyInArrow(wordgroups.average, wordgroups.BLOCKS).select("kind", "block", "vectors").toArrow())
+    words = spark.sparkContext.broadcast(wordgroups.assemble(wordgroups.untrained(mass), learned))
 
     def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(CLASSES**3, np.int32)
@@ -227,9 +221,9 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
                 known = at >= 0
                 log = np.where(known, logs[at], 0) if len(logs) else np.zeros(len(at))
                 by_row = lambda w, t=tokens: np.bincount(t.row, w, t.rows)
-                shared, leaf, *before = place_words(tokens, own, words.value)
+                shared, group, *before = place_words(tokens, own)
                 inside = np.zeros(len(own))
-                inside[shared] = log[shared] + wordtree.log_leaves(words.value, leaf, *before) - np.log10(words.value.mass[leaf])
+                inside[shared] = log[shared] + wordgroups.log_groups(words.value, group, *before) - np.log10(mass[group])
                 model = by_row(chance.value[triple] + inside)
                 rare = np.flatnonzero(~known)
                 offsets = np.searchsorted(tokens.row[rare], np.arange(tokens.rows + 1)).astype(np.int32)
