@@ -233,8 +233,10 @@ def score_texts(docs: DataFrame, train: DataFrame) -> DataFrame:
                      pa.array(by_row(log)), pa.array(model), pa.ListArray.from_arrays(offsets, tokens.key[rare])],
                     ["doc_id", "text_key", "n_tokens", "n_common", "base", "model", "rare"])
 
-    scored = (docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-              .mapInArrow(score_common, "doc_id long, text_key long, n_tokens long, n_common long, base double, model double, rare array<long>"))
+    schema = "doc_id long, text_key long, n_tokens long, n_common long, base double, model double, rare array<long>"
+    folder = new_run_dir(spark, "scored-common")
+    docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(score_common, schema).write.parquet(folder)
+    scored = spark.read.schema(schema).parquet(folder)
     logged = F.log10(F.coalesce("n", F.lit(0)) + 1)
     rare = (scored.select("text_key", F.explode("rare").alias("key")).join(counts.select("key", "n"), "key", "left")
             .groupBy("text_key").agg(F.sum(logged).alias("log"), F.count("n").alias("known"), F.count("*").alias("all")))
