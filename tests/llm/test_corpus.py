@@ -181,9 +181,9 @@ def test_groups_of_a_class_have_the_probability_one():
     follow = rng.integers(0, 8, 5000)
     seen = np.zeros(len(model.words), np.float32), np.zeros(len(model.groups), np.float32)
     for _ in range(5):
-        wordgroups.learn(model, seen, follow * 40, follow, follow + 100)
+        wordgroups.learn(model, seen, follow * 30, follow, follow + 100)
     chance = 10 ** wordgroups.log_groups(model, group, places, places + 100)
-    assert np.allclose(chance.reshape(2, -1).sum(axis=1), 1, atol=1e-4) and chance[120] > 0.5
+    assert np.allclose(chance.reshape(2, -1).sum(axis=1), 1, atol=1e-4) and chance[90] > 0.5
 
 
 def test_known_words_and_base_scores_equal_brute_force(spark):
