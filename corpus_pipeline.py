@@ -19,9 +19,9 @@ from tyrebook.session import new_run_dir
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops the documents that the toxicity models find rather toxic."""
+    """Drops the documents that the toxicity models find rather toxic; without labels all score 0.5 and stay."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    return score_toxicity(docs, labels, column="_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    return score_toxicity(docs, labels, column="_toxicity").where("_toxicity <= 0.5").drop("_toxicity")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tyrebook.llm import encoding, exact, fingerprints, neardup, packing, repeats, scoring, toxicity, urls, webpages, wordgroups
 from tyrebook.llm.graphs import components
@@ -97,6 +98,18 @@ def test_repeated_passages(docs):
     assert rows[4].text is None and rows[2].n_removed == 0
 
 
+def test_other_columns_never_clash(spark, docs):
+    """Columns named like those that the operators use inside."""
+    names = ["doc", "best", "_id", "_sha256", "node", "host", "_windows", "aside_3", "N_WORDS", "url"]
+    rows = docs.select("doc_id", "text", *(F.lit(k).alias(name) for k, name in enumerate(names)))
+    rules = spark.createDataFrame([("org", "/", "allow")], "host string, path string, verdict string")
+    for operator in (repeats.remove_repeats, exact.drop_copies, neardup.drop_near_duplicates, lambda d: urls.match_urls(d, rules, "text")):
+        found = operator(rows)
+        kept = [name for name in names if found.columns.count(name) and dict(found.dtypes)[name] == "int"]
+        assert len(kept) >= 9 and found.first() is not None
+        assert all(r[name] == names.index(name) for r in found.select(*kept).collect() for name in kept)
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("b.org", "/x", "block"), ("org", "/", "allow"), (None, "/", "block")], "host string, path string, verdict string")
     pages = spark.createDataFrame([("http://A.B.org/x?q",), ("http://ab.org/x",), ("http://b.org",), (None,), ("b.org/x",)], "url string")

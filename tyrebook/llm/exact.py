@@ -17,6 +17,7 @@ from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
+from tyrebook.llm.names import set_aside
 from tyrebook.session import materialize
 
 BLOCK_CHARS = 16384
@@ -81,6 +82,11 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without copies, with all their columns; see ``find_copies``."""
+    return set_aside(docs, ("doc_id", "text"), keep_latest)
+
+
+def keep_latest(docs: DataFrame) -> DataFrame:
+    """``drop_copies`` for documents whose other columns can't clash."""
     kept = find_copies(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
     keyed = docs.withColumn("_sha256", F.sha2(normalized(F.col("text")), 256))
     return (keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_sha256") == F.col("_sha")), "left_semi")

@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tyrebook.llm.graphs import components
+from tyrebook.llm.names import set_aside
 from tyrebook.llm.words import hash_runs, hash_words, mix, slices, split_words
 from tyrebook.session import materialize, new_run_dir
 
@@ -219,6 +220,11 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     A row without an id only stays if its whole group has none. Ids may repeat: the text's hash tells
     rows of one id apart.
     """
+    return set_aside(docs, ("doc_id", "text"), keep_first)
+
+
+def keep_first(docs: DataFrame) -> DataFrame:
+    """``drop_near_duplicates`` for documents whose other columns can't clash."""
     first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id").alias("_id"), F.col("node").alias("_text")))
     kept = place_documents(docs).groupBy("root").agg(first.alias("first")).select("first._id", "first._text")
     keyed = docs.withColumn("_node", F.xxhash64(F.coalesce("text", F.lit(""))))

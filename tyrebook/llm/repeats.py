@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
+from tyrebook.llm.names import set_aside
 from tyrebook.llm.words import Words, hash_runs, hash_words, mix, slices, split_words
 
 WINDOW_WORDS = 13
@@ -132,8 +133,12 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     other, and rows without a doc_id come last. A null text has no words and stays null. Columns
     already named like the two new ones are replaced.
     """
+    return set_aside(docs, ("doc_id", "text"), lambda docs: strip_repeats(docs, size))
+
+
+def strip_repeats(docs: DataFrame, size: int) -> DataFrame:
+    """``remove_repeats`` for documents whose other columns can't clash."""
     added = ["n_words", "n_removed"]
-    docs = docs.drop(*added)
     names = docs.columns
     last = F.coalesce("doc_id", F.lit(LAST_ID))
     found = repeated_windows(docs.select(last.alias("doc"), "text"), size).groupBy("doc").agg(F.collect_list("window").alias("_windows"))

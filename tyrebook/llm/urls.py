@@ -16,6 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tyrebook.llm.names import set_aside
+
 MOST_BLOCKS = 1 << 19
 RULES_PER_BLOCK = 32
 BLOCK_WORDS = 8
@@ -48,10 +50,12 @@ def match_urls(urls: DataFrame, rules: DataFrame, column: str = "url") -> DataFr
     null in any column are ignored. Columns of ``urls`` that bear one of the four names are replaced;
     rows that repeat are all kept.
     """
+    return set_aside(urls.withColumn("_url", F.col(column)), ("_url",), lambda urls: find_rules(urls, rules))
+
+
+def find_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """``match_urls`` for the column ``_url``, which goes, and other columns that can't clash."""
     spark = urls.sparkSession
-    added = ["host", "path", "rule", "verdict"]
-    urls = urls.select("*", F.col(column).alias("_url")) if column in added else urls.withColumn("_url", F.col(column))
-    urls = urls.drop(*added)
     located = F.expr("case when contains(_url, '://') then substring(_url, locate('://', _url) + 3) end")
     host = F.translate(F.coalesce(F.regexp_extract(located, "^[^/?#]*", 0), F.lit("")), UPPER, LOWER)
     urls = urls.withColumns({"host": host, "path": F.coalesce(F.regexp_extract(located, "^[^/?#]*([^?#]*)", 1), F.lit(""))}).drop("_url")
