@@ -140,6 +140,22 @@ def test_marks_around_the_article_do_not_hide_it():
     assert webpages.main_text(f'<div class="cookie-notice"><p>{text}</p></div>') == ""
 
 
+def test_sections_named_like_furniture_stay():
+    """Made-up pages whose ids repeat their headings, as many sites generate them."""
+    text, more = "A text of some length that tells about the matter. " * 3, "It also has a second part, which is not short either."
+    start, whole = f"<article><h1>Engines</h1><p>{text}</p>", f"Engines\n{text.strip()}"
+    for tag in "section", "div":
+        for heading, name in ("Search", "search"), ("2. Related work", "related-work"), ("Discussion", "discussion"):
+            page = f'{start}<{tag} id="{name}"><h2>{heading}</h2><p>{more}</p><p>Short.</p></{tag}></article>'
+            assert webpages.main_text(page) == f"{whole}\n{heading}\n{more}\nShort.", (tag, name)
+        links = "".join(f"<li><a href=/{k}>Another story {k}</a></li>" for k in range(3))
+        assert webpages.main_text(f'{start}<{tag} id="related"><h3>Related</h3><ul>{links}</ul></{tag}></article>') == whole
+        assert webpages.main_text(f'{start}<{tag} id="comments"><h3>Comments</h3><p>{more}</p></{tag}></article>') == whole
+    assert webpages.main_text(f'{start}<h2 id="share">Share</h2><p>{more}</p></article>') == f"{whole}\nShare\n{more}"
+    assert webpages.main_text(f'{start}<div id="newsletter"><h3>Get our newsletter</h3><p>{more}</p></div></article>') == whole
+    assert webpages.main_text(f'{start}<div class="related"><h3>Related</h3><p>{more}</p></div></article>') == whole
+
+
 def test_fingerprints_survive_an_edit():
     rng = np.random.default_rng(1)
     text = " ".join(map(str, rng.integers(0, 10**6, 300)))

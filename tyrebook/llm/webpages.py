@@ -25,6 +25,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HIDDEN = frozenset("audio button canvas datalist head iframe math noscript object script select style svg template textarea title video".split())
 ARTICLE = frozenset("article main".split())
 FURNITURE = frozenset("aside dialog footer form menu nav".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that a new one of their kind closes, up to the nearest element that holds them.
 CLOSED_BY_NEXT = {"p": BLOCKS - {"p"}, "li": frozenset(["ul", "ol", "menu"]), "dt": frozenset(["dl"]), "dd": frozenset(["dl"]),
                   "td": frozenset(["tr", "table"]), "th": frozenset(["tr", "table"]), "tr": frozenset(["table"])}
@@ -34,21 +35,25 @@ complementary consent contentinfo cookie cookies disclaimer discussion disqus fo
 navigation newsletter notice notification pagination popup promo recommended related replies reply search share sharing
 sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
 ARTICLE_NAMES = frozenset(["articlebody", "main"])
+#: Of these, the ones that mark furniture even as the id of a section.
+PANEL_NAMES = frozenset("comment comments disqus newsletter replies reply signup subscribe".split())
+MARKED, MAYBE_TOPIC = 2, 1
 
 #: Labelled blocks: words, link share, words before, link share before, words after, link share after,
-#: place (1 in an article, 0 on a page without one, -1 outside the page's article), furniture, content.
+#: place (1 in an article, 0 on a page without one, -1 outside the page's article), mark (2 furniture,
+#: 1 an id that may also name the section's topic), content.
 LABELLED = """
-   6 1.00   0 0.00   8 1.00   0 1   0
-   1 1.00   1 1.00   1 1.00  -1 1   0
-   9 0.00   1 1.00  12 0.00  -1 1   0
-  14 0.00  60 0.00   0 0.00  -1 1   0
-  40 0.00  55 0.00  70 0.00  -1 1   0
-  25 0.10  80 0.00  90 0.00   1 1   0
- 120 0.00   3 0.00   0 0.00   0 1   0
-   2 0.00   4 0.00  50 0.00   1 1   0
-  30 0.00  40 0.00  45 0.00   1 1   0
-   8 0.00   6 0.00   9 0.00   0 1   0
-  60 0.00  30 0.00  20 0.00   0 1   0
+   6 1.00   0 0.00   8 1.00   0 2   0
+   1 1.00   1 1.00   1 1.00  -1 2   0
+   9 0.00   1 1.00  12 0.00  -1 2   0
+  14 0.00  60 0.00   0 0.00  -1 2   0
+  40 0.00  55 0.00  70 0.00  -1 2   0
+  25 0.10  80 0.00  90 0.00   1 2   0
+ 120 0.00   3 0.00   0 0.00   0 2   0
+   2 0.00   4 0.00  50 0.00   1 2   0
+  30 0.00  40 0.00  45 0.00   1 2   0
+   8 0.00   6 0.00   9 0.00   0 2   0
+  60 0.00  30 0.00  20 0.00   0 2   0
    7 0.00   2 1.00  50 0.00  -1 0   0
   30 0.00   3 0.00   8 0.00  -1 0   0
   60 0.00   2 1.00  70 0.00  -1 0   0
@@ -70,6 +75,10 @@ LABELLED = """
   80 0.00   1 1.00   5 1.00   1 0   1
    3 0.00   3 0.00   1 1.00   1 0   1
    2 1.00   1 1.00   1 1.00   1 0   1
+   2 0.00  60 0.00   4 1.00   1 0   1
+   1 0.00  50 0.00   5 1.00   1 0   1
+   4 0.00  30 0.00   1 1.00   1 0   1
+   2 0.00  17 0.00   3 0.90   1 0   1
   45 0.00   6 0.00  50 0.00   0 0   1
   90 0.05  45 0.00  70 0.00   0 0   1
   30 0.10  60 0.00  12 0.00   0 0   1
@@ -94,12 +103,33 @@ LABELLED = """
    5 1.00  60 0.00  30 0.00   0 0   0
   25 0.90   3 1.00   4 1.00   0 0   0
   30 0.80  20 0.90  60 0.00   0 0   0
+   1 0.00  60 0.00  40 0.00   1 1   1
+   2 0.00  80 0.00   6 0.00   1 1   1
+   1 0.00   4 0.00  12 0.00   1 1   1
+  70 0.00   1 0.00  90 0.00   1 1   1
+  35 0.10   2 0.00   3 0.00   1 1   1
+   5 0.00  40 0.00  30 0.00   1 1   1
+   4 0.00   8 0.00   0 0.00   1 1   1
+  20 0.05   2 0.00   4 1.00   1 1   1
+   1 0.00  60 0.00   5 1.00   1 1   0
+   2 0.00  30 0.00   1 1.00   1 1   0
+   5 1.00   1 0.00   6 1.00   1 1   0
+   6 1.00   5 1.00  40 0.00   1 1   0
+   3 1.00   2 0.00   0 0.00   1 1   0
+  20 0.90   2 0.00  18 0.90   1 1   0
+  40 0.00   1 0.00  50 0.00  -1 1   0
+   2 0.00  40 0.00  30 0.00  -1 1   0
+  45 0.00   1 0.00  60 0.00   0 1   1
+   1 0.00  50 0.00  45 0.00   0 1   1
+   1 0.00  50 0.00   4 1.00   0 1   0
+   4 1.00   1 0.00   5 1.00   0 1   0
 """
 
 
 #: A comment, a declaration, or a tag: its slash, name and attributes.
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+|[^>]*)>""", re.DOTALL)
-NAMED = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+NAMED = re.compile(r"""(?<![\w-])(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+LETTERS = re.compile(r"[^\W\d_]+")
 #: Attributes that say that an element is the page's article, whatever its tag.
 ROLE = re.compile(r"""\b(?:role\s*=\s*["']?main|itemprop\s*=\s*["']?articlebody)(?=["'\s]|\Z)""", re.IGNORECASE)
 #: Elements whose content is text up to their own end tag, whatever it looks like.
@@ -107,10 +137,13 @@ RAW = {tag: re.compile(rf"</{tag}\b", re.IGNORECASE) for tag in ("script", "styl
 
 
 class BlockReader:
-    """Collects (text, words, linked words, in an article, in furniture) of each block of a page.
+    """Collects (text, words, linked words, in an article, mark) of each block of a page.
 
-    Everything inside an element marked as furniture is furniture. But forms and names like "has-sidebar"
-    also surround whole articles, so marks around the page's article don't count; see ``page_wide``.
+    A mark holds for everything inside its element. But forms and names like "has-sidebar" also surround
+    whole articles, so marks around the page's article don't count; see ``page_wide``. Many sites derive
+    ids from headings: "search" or "related-work" may be a chapter of the article. Ids of headings are
+    no marks, and those of sections, or of elements that begin with a heading of the same words, leave
+    the decision to the words and links of the blocks.
     """
 
     def __init__(self) -> None:
@@ -120,12 +153,15 @@ class BlockReader:
         self.open: list[tuple[str, bool, int, bool, bool, int]] = [("", False, 0, False, False, 0)]
         #: The mark around each mark, and its name; 0 is no mark.
         self.marks: list[tuple[int, int | frozenset[str]]] = [(0, 0)]
+        self.levels = [0]
+        #: Words of the ids that are marks only if no heading with these words begins their element.
+        self.topics: dict[int, list[str]] = {}
         #: The innermost mark of each outermost article; 0 is no article.
         self.articles = [0]
         self.parts: list[str] = []
         self.linked = 0
 
-    def read(self, page: str) -> list[tuple[str, int, int, bool, bool]]:
+    def read(self, page: str) -> list[tuple[str, int, int, bool, int]]:
         at = 0
         while found := MARKUP.search(page, at):
             self.add_text(page[at:found.start()])
@@ -140,10 +176,10 @@ class BlockReader:
                     self.start_tag(tag, found[3])
         self.add_text(page[at:])
         self.end_block()
-        ignored, furniture = self.page_wide(), [False]
-        for around, name in self.marks[1:]:
-            furniture.append(furniture[around] or name not in ignored)
-        return [(*block[:4], furniture[block[4]]) for block in self.blocks]
+        ignored, strongest = self.page_wide(), [0]
+        for (around, name), level in zip(self.marks[1:], self.levels[1:], strict=True):
+            strongest.append(max(strongest[around], 0 if name in ignored else level))
+        return [(*block[:4], strongest[block[4]]) for block in self.blocks]
 
     def page_wide(self) -> set[int | frozenset[str]]:
         """Names of the marks on and around the page's article: of the outermost ones, that with most words outside links.
@@ -170,7 +206,10 @@ class BlockReader:
         if self.parts:
             words = "".join(self.parts).split()
             if words:
-                self.blocks.append((" ".join(words), len(words), min(self.linked, len(words)), *self.open[-1][1:3], self.open[-1][5]))
+                text, (tag, article, mark, _, _, outermost) = " ".join(words), self.open[-1]
+                self.blocks.append((text, len(words), min(self.linked, len(words)), article, mark, outermost))
+                if (topic := self.topics.pop(mark, None)) and tag in HEADINGS and LETTERS.findall(text.lower()) == topic:
+                    self.levels[mark] = MAYBE_TOPIC
             self.parts, self.linked = [], 0
 
     def start_tag(self, tag: str, attributes: str) -> None:
@@ -184,16 +223,28 @@ class BlockReader:
         if tag in VOID:
             return
         _, article, mark, hidden, link, outermost = self.open[-1]
-        names = {w for m in NAMED.finditer(attributes) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())} if "=" in attributes else set()
-        article |= tag in ARTICLE or bool(names & ARTICLE_NAMES)
-        found = names & FURNITURE_NAMES | {tag} & FURNITURE | (set() if article else (names | {tag}) & {"header"})
+        names, own_id = set(), ""
+        for found in NAMED.finditer(attributes) if "=" in attributes else ():
+            value = (found[2] or found[3] or found[4] or "").lower()
+            if found[1].lower() == "id":
+                own_id = value
+            else:
+                names.update(re.split(r"[\s_-]+", value))
+        id_names = set(re.split(r"[\s_-]+", own_id)) if own_id and tag not in HEADINGS else set()
+        article |= tag in ARTICLE or bool((names | id_names) & ARTICLE_NAMES)
+        found = names & FURNITURE_NAMES | {tag} & FURNITURE | id_names & PANEL_NAMES | (set() if article else (names | id_names | {tag}) & {"header"})
+        sure = bool(found)
+        found |= id_names & FURNITURE_NAMES
         begins = not outermost and (tag in ARTICLE or "=" in attributes and ROLE.search(attributes) is not None)
         if tag in ("html", "body"):
             mark = 0
         elif found:
             # Articles side by side with the same mark, as in a list of posts, share its name.
             self.marks.append((mark, frozenset(found) if begins else len(self.marks)))
+            self.levels.append(MARKED if sure or tag != "section" else MAYBE_TOPIC)
             mark = len(self.marks) - 1
+            if not sure and tag != "section":
+                self.topics[mark] = LETTERS.findall(own_id)
         if begins:
             self.articles.append(mark)
             outermost = len(self.articles) - 1
@@ -224,13 +275,13 @@ class BlockReader:
                 self.linked += len(text.split())
 
 
-def describe(blocks: list[tuple[str, int, int, bool, bool]]) -> np.ndarray:
+def describe(blocks: list[tuple[str, int, int, bool, int]]) -> np.ndarray:
     """The eight figures of each block, in the order of the labelled table."""
-    words, linked, article, furniture = (np.array([b[k] for b in blocks], float) for k in range(1, 5))
+    words, linked, article, mark = (np.array([b[k] for b in blocks], float) for k in range(1, 5))
     own = np.stack([words, linked / words], axis=1)
     around = np.pad(own, ((1, 1), (0, 0)))
     place = article if not article.any() else 2 * article - 1
-    return np.concatenate([own, around[:-2], around[2:], place[:, None], furniture[:, None]], axis=1)
+    return np.concatenate([own, around[:-2], around[2:], place[:, None], mark[:, None]], axis=1)
 
 
 def grow(x: np.ndarray, y: np.ndarray) -> tuple | bool:
