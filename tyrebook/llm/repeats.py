@@ -9,8 +9,8 @@ exactly. Past about 100 million anchors the sketch fills up and lets more window
 grouping, which changes no result.
 
 Of the windows that repeat within an Arrow batch all but the first are settled there, so even a
-passage in every document sends one row a batch to the grouping. Windows are told apart by 64-bit
-hashes.
+passage in every document sends one row a batch to the grouping. Windows are told apart by 96 bits of
+two hashes, so that even among the 10^13 windows of 100 TB no two different ones are likely to agree.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ PART_CELLS = 1 << 20
 LAST_ID = 2**63 - 1
 
 
-def hash_windows(column: pa.Array, size: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of the texts; first word, hash and anchor of each window."""
+def hash_windows(column: pa.Array, size: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of the texts and their hashes; first word, hash and anchor of each window."""
     words = split_words(column)
     key = hash_words(words)
     window, anchor = hash_runs(key, size), hash_runs(key, min(size, ANCHOR_WORDS))
@@ -44,7 +44,15 @@ def hash_windows(column: pa.Array, size: int) -> tuple[Words, np.ndarray, np.nda
         lowest = np.minimum(lowest[:-step], lowest[step:]) if len(lowest) > step else lowest[:0]
         reach += step
     start = np.flatnonzero(words.row[:len(window)] == words.row[size - 1:]) if len(window) else np.zeros(0, np.int64)
-    return words, start, window[start], lowest[start]
+    return words, key, start, window[start], lowest[start]
+
+
+def second_hashes(key: np.ndarray, start: np.ndarray, size: int) -> np.ndarray:
+    """Another 32 bits of the windows that begin at these words, independent of their first hash."""
+    key, out = mix(~key), np.zeros(len(start), np.uint64)
+    for k in range(size):
+        out = mix(out + key[start + k])
+    return (out >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
 def sketch_cells(anchor: np.ndarray) -> list[np.ndarray]:
@@ -65,7 +73,7 @@ def sketch_windows(docs: DataFrame, size: int) -> np.ndarray:
         cells = np.zeros(SKETCH_ROWS << SKETCH_BITS, np.uint8)
         for batch in batches:
             for begin, end in slices(batch["text"]):
-                words, start, _, anchor = hash_windows(batch["text"][begin:end], size)
+                words, _, start, _, anchor = hash_windows(batch["text"][begin:end], size)
                 new = np.flatnonzero(np.diff(anchor, prepend=~anchor[:1]) | np.diff(words.row[start], prepend=-1).astype(np.uint64))
                 row = words.row[start[new]].astype(np.uint64)
                 for cell in sketch_cells(anchor[new[first_of_each(mix(row) + anchor[new])]]):
@@ -101,9 +109,9 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc"].to_numpy()
-            docs_, windows = [], []
+            docs_, windows, checks = [], [], []
             for begin, end in slices(batch["text"]):
-                words, start, window, anchor = hash_windows(batch["text"][begin:end], size)
+                words, key, start, window, anchor = hash_windows(batch["text"][begin:end], size)
                 likely = np.ones(len(start), bool)
                 for cell in sketch_cells(anchor):
                     likely &= (bits.value[cell >> 3] >> (7 - (cell & 7)).astype(np.uint8) & 1).astype(bool)
@@ -111,16 +119,18 @@ def repeated_windows(docs: DataFrame, size: int) -> DataFrame:
                 once = first_of_each(mix(own.astype(np.uint64)) + window)
                 docs_.append(own[once])
                 windows.append(window[once])
-            doc, window = np.concatenate(docs_), np.concatenate(windows)
-            order = np.lexsort((doc, window))
-            doc, window = doc[order], window[order]
-            first = np.diff(window, prepend=~window[:1]) != 0
+                checks.append(second_hashes(key, start[likely][once], size))
+            doc, window, check = np.concatenate(docs_), np.concatenate(windows), np.concatenate(checks)
+            order = np.lexsort((doc, check, window))
+            doc, window, check = doc[order], window[order], check[order]
+            first = (np.diff(window, prepend=~window[:1]) != 0) | (np.diff(check, prepend=~check[:1]) != 0)
             settled = ~first & (doc > doc[np.maximum.accumulate(np.where(first, np.arange(len(doc)), 0))])
             keep = first | settled
-            yield pa.RecordBatch.from_arrays([pa.array(doc[keep]), pa.array(window[keep].view(np.int64)), pa.array(settled[keep])], ["doc", "window", "settled"])
+            yield pa.RecordBatch.from_arrays([pa.array(doc[keep]), pa.array(window[keep].view(np.int64)), pa.array(check[keep]), pa.array(settled[keep])],
+                                             ["doc", "window", "check", "settled"])
 
-    found = docs.select("doc", "text").mapInArrow(candidates, "doc long, window long, settled boolean")
-    group = Window.partitionBy(F.when(F.col("settled"), F.xxhash64("doc", "window")).otherwise(F.col("window")), "settled")
+    found = docs.select("doc", "text").mapInArrow(candidates, "doc long, window long, check int, settled boolean")
+    group = Window.partitionBy(F.when(F.col("settled"), F.xxhash64("doc", "window")).otherwise(F.col("window")), "check", "settled")
     return found.withColumn("first", F.min("doc").over(group)).where("settled or doc > first").select("doc", "window")
 
 
@@ -148,7 +158,7 @@ def strip_repeats(docs: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             for begin, end in slices(batch["text"]):
                 part = batch.slice(begin, end - begin)
-                words, start, window, _ = hash_windows(part["text"], size)
+                words, _, start, window, _ = hash_windows(part["text"], size)
                 first, at = words.first(), np.searchsorted(start, words.first())
                 text, removed = part["text"].to_pylist(), np.zeros(words.rows, np.int64)
                 for row in np.flatnonzero(part["_windows"].is_valid()):
