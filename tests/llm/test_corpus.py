@@ -184,6 +184,43 @@ def test_packing_places_every_token_once(docs):
     assert sum(r.length for r in rows) == sum(r.doc_tokens for r in rows if r.start == 0)
 
 
+@pytest.mark.parametrize("counts", [{1: 2000}, {3: 5000}, {1: 7, 3: 11, 9: 500, 100: 90, 129: 60, 1024: 5}, {1023: 3, 2: 9}, {}])
+def test_short_rests_leave_little_room(counts):
+    """Every rest has a place of its own, no sequence is too full, and few are needed."""
+    bundles, items = packing.bundle(counts, 1024)
+    assert sum(b.bundled + counts[n] - b.bundled for n, b in bundles.items()) == sum(counts.values())
+    assert sum(size * count for size, count in items.items()) * packing.LENGTH_STEP <= 1.06 * sum(n * c for n, c in counts.items()) + 200
+    places = packing.plan(items, 1024 // packing.LENGTH_STEP)
+    filled: dict[int, int] = {}
+    for size, count in items.items():
+        for rank in range(count):
+            at = np.searchsorted(places[size].first, rank, "right") - 1
+            sequence = int(places[size].sequence[at] + (rank - places[size].first[at]) // places[size].each[at])
+            filled[sequence] = filled.get(sequence, 0) + size * packing.LENGTH_STEP
+    assert max(filled.values(), default=0) <= 1024
+    assert len(filled) <= 1.1 * sum(n * c for n, c in counts.items()) / 1024 + 2
+
+
+def test_empty_texts_share_sequences(spark):
+    rows = packing.pack_documents(spark.range(2000).selectExpr("id doc_id", "'' text"), f"{TOKENIZERS}/byte_bpe_50k.tiktoken").collect()
+    assert len({r.sequence_id for r in rows}) == 2 and len({(r.sequence_id, r.offset) for r in rows}) == 2000
+
+
+def test_passages_equal_brute_force(spark):
+    """Made-up texts of few words, so that many windows repeat."""
+    rng = np.random.default_rng(3)
+    texts = [" ".join(rng.choice(["a", "b"], rng.integers(0, 60))) for _ in range(150)]
+    seen, want = {}, {}
+    for doc, text in enumerate(texts):
+        words, gone = text.split(), set()
+        for k in range(len(words) - 5):
+            if seen.setdefault(tuple(words[k:k + 6]), doc) < doc:
+                gone.update(range(k, k + 6))
+        want[doc] = len(gone), " ".join(w for k, w in enumerate(words) if k not in gone)
+    rows = repeats.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5), 6).collect()
+    assert {r.doc_id: (r.n_removed, r.text) for r in rows} == want
+
+
 def test_class_model_is_normalised_and_learns():
     triple = np.array([1 * 128 + 2, 2 * 128 + 1])
     chance = 10.0 ** scoring.train_classes(triple, np.array([500.0, 500.0])).reshape(-1, 128)

@@ -1,17 +1,20 @@
 """Packing documents into training sequences by cutting-stock column generation.
 
 A document's token ids are cut into full sequences and a rest. The rests are to be laid into sequences
-with little room left over: a cutting-stock problem. Its data is the histogram of rest lengths, rounded
-up to steps of ``LENGTH_STEP`` tokens, so it has the same few hundred numbers for any corpus. A linear
-program chooses how often to use each pattern of lengths; new patterns come from a knapsack that prices
+with little room left over: a cutting-stock problem. Its data is the histogram of rest lengths in steps of
+``LENGTH_STEP`` tokens, so it has the same few hundred numbers for any corpus. Long rests are rounded up to
+full steps. Short ones would lose too much that way; as many of one length as fill whole steps exactly are
+bundled and laid as one. A linear program chooses how often to use each pattern of lengths; new patterns come from a knapsack that prices
 lengths by the program's dual values, until none would help. The counts are rounded down, the few
 rests over are laid first-fit, and then every rest finds its place by its rank among those of its length.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -39,6 +42,18 @@ class Places(NamedTuple):
     sequence: np.ndarray
 
 
+class Bundles(NamedTuple):
+    """For one length in tokens: rests in a bundle and rests in bundles, then size in steps and first rank among
+    the items of that size, of the bundles and of the rests that lie alone."""
+
+    each: int
+    bundled: int
+    size: int
+    first: int
+    alone_size: int
+    alone_first: int
+
+
 def best_pattern(value: np.ndarray, size: np.ndarray, room: int) -> tuple[float, np.ndarray]:
     """Unbounded knapsack by dynamic programming: the dearest pattern of sizes that fits."""
     best, last = np.zeros(room + 1), np.full(room + 1, -1)
@@ -99,8 +114,23 @@ def solve(size: np.ndarray, demand: np.ndarray, room: int) -> tuple[np.ndarray,
     return np.concatenate([basis.T[used], np.array(rest).reshape(-1, len(size))]), np.concatenate([times[used], np.ones(len(rest))]).astype(np.int64)
 
 
+def bundle(counts: dict[int, int], room: int) -> tuple[dict[int, Bundles], dict[int, int]]:
+    """How the rests of each length become items of whole steps, and the number of items of each size."""
+    bundles, items = {}, Counter()
+    for length, count in sorted(counts.items()):
+        each = LENGTH_STEP // math.gcd(length, LENGTH_STEP) if length * LENGTH_STEP <= room else 1
+        alone_size = min(math.ceil(length / LENGTH_STEP), room // LENGTH_STEP)
+        size = each * length // LENGTH_STEP if each > 1 else alone_size
+        whole = count // each
+        first = items[size]
+        items[size] += whole
+        bundles[length] = Bundles(each, whole * each, size, first, alone_size, items[alone_size])
+        items[alone_size] += count - whole * each
+    return bundles, {size: count for size, count in items.items() if count}
+
+
 def plan(counts: dict[int, int], room: int) -> dict[int, Places]:
-    """Where the documents of each length go, by their rank."""
+    """Where the items of each size go, by their rank."""
     size = np.array(sorted(counts))
     patterns, times = solve(size, np.array([counts[s] for s in size.tolist()], float), room) if len(size) else (np.zeros((0, 0)), np.zeros(0, np.int64))
     begin = np.cumsum(times) - times
@@ -144,33 +174,39 @@ def pack_documents(docs: DataFrame, ranks: str, room: int = SEQUENCE_TOKENS) ->
     and length in the document's ids, their ids_crc32 (little-endian unsigned 32-bit), doc_tokens,
     sequence_id and offset in the sequence. Repeated rows are documents of their own.
     """
-    steps = room // LENGTH_STEP
-    pieces = cut_documents(docs, ranks, room).withColumn("size", F.ceil(F.col("length") / LENGTH_STEP).cast("int"))
+    pieces = cut_documents(docs, ranks, room)
     pieces = materialize(pieces.withColumn("spread", F.xxhash64("doc_id", "start", "ids_crc32")))
-    counts = {r["size"]: r["count"] for r in pieces.groupBy("size").count().collect()}
-    places = plan(counts, steps)
+    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    bundles, items = bundle(counts, room)
+    places = plan(items, room // LENGTH_STEP)
 
     parts = max(1, sum(counts.values()) // RANKED_TOGETHER)
     pieces = pieces.withColumn("part", F.pmod("spread", F.lit(parts)))
-    before = (pieces.groupBy("size", "part").count()
-              .withColumn("before", F.sum("count").over(Window.partitionBy("size").orderBy("part")) - F.col("count")).drop("count"))
-    rank = F.row_number().over(Window.partitionBy("size", "part").orderBy("spread", "doc_id", "start")) - 1
-    ranked = pieces.withColumn("rank", rank).join(before, ["size", "part"]).withColumn("rank", F.col("rank") + F.col("before"))
+    before = (pieces.groupBy("length", "part").count()
+              .withColumn("before", F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")).drop("count"))
+    rank = F.row_number().over(Window.partitionBy("length", "part").orderBy("spread", "doc_id", "start")) - 1
+    ranked = pieces.withColumn("rank", rank).join(before, ["length", "part"]).withColumn("rank", F.col("rank") + F.col("before"))
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, rank = batch["size"].to_numpy(), batch["rank"].to_numpy()
-            sequence, slot = np.zeros(len(size), np.int64), np.zeros(len(size), np.int64)
+            length, rank = batch["length"].to_numpy(), batch["rank"].to_numpy()
+            size, item, inside, sequence, slot = np.zeros((5, len(rank)), np.int64)
+            for n in np.unique(length).tolist():
+                own, b = np.flatnonzero(length == n), bundles[n]
+                alone = rank[own] >= b.bundled
+                size[own] = np.where(alone, b.alone_size, b.size)
+                item[own] = np.where(alone, b.alone_first + rank[own] - b.bundled, b.first + rank[own] // b.each)
+                inside[own] = np.where(alone, 0, rank[own] % b.each)
             for s in np.unique(size).tolist():
                 own = np.flatnonzero(size == s)
-                at = np.searchsorted(places[s].first, rank[own], "right") - 1
-                within = rank[own] - places[s].first[at]
+                at = np.searchsorted(places[s].first, item[own], "right") - 1
+                within = item[own] - places[s].first[at]
                 sequence[own] = places[s].sequence[at] + within // places[s].each[at]
-                slot[own] = s * room + within % places[s].each[at]
+                slot[own] = (s * room + within % places[s].each[at]) * LENGTH_STEP + inside[own]
             yield pa.RecordBatch.from_arrays([*(batch[k] for k in names), pa.array(sequence), pa.array(slot)], [*names, "sequence_id", "slot"])
 
-    laid = ranked.select(*names, "size", "rank").mapInArrow(place, ", ".join(f"{k} long" for k in [*names, "sequence_id", "slot"]))
+    laid = ranked.select(*names, "rank").mapInArrow(place, ", ".join(f"{k} long" for k in [*names, "sequence_id", "slot"]))
     offset = F.sum("length").over(Window.partitionBy("sequence_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1))
     return laid.withColumn("offset", F.coalesce(offset, F.lit(0))).drop("slot")
 
