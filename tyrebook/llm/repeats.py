@@ -9,8 +9,8 @@ exactly. Past about 100 million anchors the sketch fills up and lets more window
 grouping, which changes no result.
 
 Of the windows that repeat within an Arrow batch all but the first are settled there, so even a
-passage in every document sends one row a batch to the grouping. Windows are told apart by 96 bits of
-two hashes, so that even among the 10^13 windows of 100 TB no two different ones are likely to agree.
+passage in every document sends one row a batch to the grouping. Windows are told apart by 88 bits of
+two hashes: even among the 10^13 windows of 100 TB, less than one pair of different ones should agree.
 """
 
 from __future__ import annotations
@@ -48,11 +48,11 @@ def hash_windows(column: pa.Array, size: int) -> tuple[Words, np.ndarray, np.nda
 
 
 def second_hashes(key: np.ndarray, start: np.ndarray, size: int) -> np.ndarray:
-    """Another 32 bits of the windows that begin at these words, independent of their first hash."""
+    """Another 24 bits of the windows that begin at these words, independent of their first hash."""
     key, out = mix(~key), np.zeros(len(start), np.uint64)
     for k in range(size):
         out = mix(out + key[start + k])
-    return (out >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    return (out >> np.uint64(40)).astype(np.int32)
 
 
 def sketch_cells(anchor: np.ndarray) -> list[np.ndarray]:
