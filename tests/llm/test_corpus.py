@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -98,6 +100,25 @@ def test_repeated_passages(docs):
     assert rows[4].text is None and rows[2].n_removed == 0
 
 
+def test_a_sketch_takes_two_bits_a_cell():
+    """Every Python worker of an executor holds one; random made-up words."""
+    words = np.random.default_rng(1).integers(0, 300, (40, 60))
+    texts = [" ".join(map(str, row)) for row in np.concatenate([words, words[:15]])]
+    seen = Counter()
+    for text in texts:
+        *_, anchor = repeats.hash_windows(pa.array([text]), 13)
+        seen.update({(k, int(c)) for k, cells in enumerate(repeats.sketch_cells(anchor)) for c in cells})
+    tracemalloc.start()
+    parts = [*repeats.sketch_texts(iter([pa.RecordBatch.from_arrays([pa.array(t)], ["text"]) for t in (texts[:20], texts[20:])]), 13)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1.2 * 2 * (repeats.SKETCH_ROWS << repeats.SKETCH_BITS) / 8
+    for name, least in (("once", 1), ("more", 2)):
+        found = {b["part"][0].as_py() * repeats.PART_CELLS + int(c) for b in parts
+                 for c in np.flatnonzero(np.unpackbits(np.frombuffer(zlib.decompress(b[name][0].as_py()), np.uint8)))}
+        assert found == {cell for (_, cell), count in seen.items() if count >= least}
+
+
 def test_other_columns_never_clash(spark, docs):
     """Columns named like those that the operators use inside."""
     names = ["doc", "best", "_id", "_sha256", "node", "host", "_windows", "aside_3", "N_WORDS", "url"]

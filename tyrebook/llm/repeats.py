@@ -64,27 +64,42 @@ def first_of_each(key: np.ndarray) -> np.ndarray:
     return np.unique(key, return_index=True)[1]
 
 
+def pack_cells(cell: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of a packed sketch row that hold these cells (sorted, distinct), and their bits there."""
+    first = np.flatnonzero(np.diff(cell >> 3, prepend=-1))
+    return cell[first] >> 3, np.bitwise_or.reduceat((128 >> (cell & 7)).astype(np.uint8), first) if len(first) else np.zeros(0, np.uint8)
+
+
+def sketch_texts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The parts of a task's sketch: which cells count one document or more, and which two or more.
+
+    A cell takes two bits, as every Python worker holds a whole sketch.
+    """
+    once, more = np.zeros((2, (SKETCH_ROWS << SKETCH_BITS) // 8), np.uint8)
+    for batch in batches:
+        for begin, end in slices(batch["text"]):
+            words, _, start, _, anchor = hash_windows(batch["text"][begin:end], size)
+            new = np.flatnonzero(np.diff(anchor, prepend=~anchor[:1]) | np.diff(words.row[start], prepend=-1).astype(np.uint64))
+            row = words.row[start[new]].astype(np.uint64)
+            for cell in sketch_cells(anchor[new[first_of_each(mix(row) + anchor[new])]]):
+                cell, count = np.unique(cell, return_counts=True)
+                at, bits = pack_cells(cell)
+                more[at] |= once[at] & bits
+                once[at] |= bits
+                at, bits = pack_cells(cell[count > 1])
+                more[at] |= bits
+    for part in range(len(once) * 8 // PART_CELLS):
+        held = slice(part * PART_CELLS // 8, (part + 1) * PART_CELLS // 8)
+        if once[held].any():
+            packed = [pa.array([zlib.compress(cells[held].tobytes(), 1)]) for cells in (once, more)]
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *packed], ["part", "once", "more"])
+
+
 def sketch_windows(docs: DataFrame, size: int) -> np.ndarray:
     """Which cells of the added-up sketch count two documents or more, as packed bits."""
     parts = (SKETCH_ROWS << SKETCH_BITS) // PART_CELLS
     schema = "part int, once binary, more binary"
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells = np.zeros(SKETCH_ROWS << SKETCH_BITS, np.uint8)
-        for batch in batches:
-            for begin, end in slices(batch["text"]):
-                words, _, start, _, anchor = hash_windows(batch["text"][begin:end], size)
-                new = np.flatnonzero(np.diff(anchor, prepend=~anchor[:1]) | np.diff(words.row[start], prepend=-1).astype(np.uint64))
-                row = words.row[start[new]].astype(np.uint64)
-                for cell in sketch_cells(anchor[new[first_of_each(mix(row) + anchor[new])]]):
-                    cell, count = np.unique(cell, return_counts=True)
-                    cells[cell] = np.minimum(cells[cell] + np.minimum(count, 2), 2)
-        for part in range(parts):
-            held = cells[part * PART_CELLS:(part + 1) * PART_CELLS]
-            if held.any():
-                packed = [pa.array([zlib.compress(np.packbits(held == k).tobytes(), 1)]) for k in (1, 2)]
-                yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), *packed], ["part", "once", "more"])
-
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, list[np.ndarray]] = {}
         for batch in batches:
@@ -95,7 +110,7 @@ def sketch_windows(docs: DataFrame, size: int) -> np.ndarray:
         for part, (once, more) in total.items():
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([b""]), pa.array([zlib.compress(more.tobytes(), 1)])], ["part", "once", "more"])
 
-    added = docs.select("text").mapInArrow(sketch, schema).repartition("part").mapInArrow(add, schema)
+    added = docs.select("text").mapInArrow(lambda batches: sketch_texts(batches, size), schema).repartition("part").mapInArrow(add, schema)
     bits = np.zeros((parts, PART_CELLS // 8), np.uint8)
     for row in added.select("part", "more").toLocalIterator():
         bits[row["part"]] = np.frombuffer(zlib.decompress(bytes(row["more"])), np.uint8)
