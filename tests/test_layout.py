@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tyrebook.operators.running import in_ranges, sums_before
 from tyrebook.plans import jobs
-from tyrebook.sources.ledger import highest_id, next_stored_id, read_table
+from tyrebook.schema import LEDGER_TABLES
+from tyrebook.sources.ledger import conform, highest_id, next_stored_id, read_table
 from tyrebook.sources.sinks import CSV_READ, RunFolder, export_csv
 
 
@@ -27,6 +29,32 @@ def test_a_small_tenant_has_one_file_and_a_large_one_several_in_order(spark, tmp
     assert spark.read.options(**CSV_READ).csv(str(tmp_path / "out")).count() == 4000
 
 
+def test_a_header_backfill_moves_only_the_invoices_it_fills(spark, small_dir, tmp_path, monkeypatch):
+    """Made-up sales, of which one in 2,000 has no lines."""
+    for name in set(LEDGER_TABLES) - {"invoices", "sale_items"}:
+        shutil.copyfile(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    made = spark.range(1, 20001).select("id", F.col("id").alias("sale_id"), F.lit(1).alias("business_id"), F.lit(3).alias("stock_id"), F.lit(2).alias("quantity_sold"),
+                                        F.lit(10).alias("selling_price"), F.lit("2026-01-05").alias("sale_date"), F.sha2(F.col("id").cast("string"), 256).alias("customer_notes"))
+    conform(made, "invoices").write.parquet(f"{tmp_path}/invoices.parquet")
+    conform(made.where("id % 2000 > 0"), "sale_items").write.parquet(f"{tmp_path}/sale_items.parquet")
+    plans, save = {}, RunFolder.save
+
+    def record(run, name, make, **options):
+        df = make() if callable(make) else make
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return save(run, name, df, **options)
+
+    monkeypatch.setattr(RunFolder, "save", record)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        report = jobs.backfill_sale_headers(spark, str(tmp_path), run_dir=str(tmp_path / "run"))
+        assert sorted((r.sale_id, r.total_amount, r.customer_type) for r in report.collect()) == [(k, 20, "Walk-in Customer") for k in range(2000, 20001, 2000)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning" not in plans["changed/invoices"]
+
+
 def test_a_snapshot_lets_one_tenant_skip_most_row_groups(spark, small_dir, tmp_path):
     jobs.load_ledger(spark, small_dir, run_dir=str(tmp_path), group_bytes=16 << 10)
     table = RunFolder(spark, str(tmp_path)).load("sale_items")

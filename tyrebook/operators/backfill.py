@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tyrebook.functions.text import empty_as_null
@@ -81,14 +81,20 @@ def legacy_invoices(invoices: DataFrame, sale_items: DataFrame) -> DataFrame:
             .join(has_lines, "id", "left_anti"))
 
 
-def legacy_lines(legacy: DataFrame) -> DataFrame:
-    """One line per selected legacy invoice, built from its legacy columns (no id yet)."""
+def _line_money() -> tuple[Column, Column, Column, Column, Column]:
+    """Selling and buying price, total, cost and profit of the line that an invoice's legacy columns hold."""
     sell = F.coalesce("selling_price", F.lit(0)).cast(MONEY)
     buy = F.coalesce("buying_price", F.lit(0)).cast(MONEY)
     total = (sell * F.col("quantity_sold")).cast(MONEY)
     cost = (buy * F.col("quantity_sold")).cast(MONEY)
     profit = F.when(F.col("profit").isNull() | (F.col("profit") == 0), total - cost) \
         .otherwise(F.col("profit")).cast(MONEY)
+    return sell, buy, total, cost, profit
+
+
+def legacy_lines(legacy: DataFrame) -> DataFrame:
+    """One line per selected legacy invoice, built from its legacy columns (no id yet)."""
+    sell, buy, total, cost, profit = _line_money()
     return legacy.select(
         F.col("id").alias("sale_id"), "business_id", "stock_id", "size", "brand",
         F.coalesce("pattern_model", F.lit("")).alias("pattern_model"), "condition",
@@ -105,6 +111,35 @@ def backfill_sale_items(invoices: DataFrame, sale_items: DataFrame) -> tuple[Dat
     return new, sale_items.unionByName(new)
 
 
+def _header_values(quantity: Column, total: Column, cost: Column, profit: Column) -> dict[str, Column]:
+    """What the line of a legacy invoice puts into each NULL header field."""
+    return {
+        "invoice_number": invoice_number(F.col("id")),
+        "customer_type": F.lit(WALK_IN),
+        "customer_name": F.lit(WALK_IN),
+        "total_quantity": quantity,
+        "total_amount": total,
+        "total_cost": cost,
+        "total_profit": profit,
+        "payment_method": F.lit("Cash"),
+        "amount_paid": total,
+        "balance": F.lit(0).cast(MONEY),
+        "payment_status": F.lit("Paid"),
+        "created_at": F.col("sale_date").cast("timestamp_ntz"),
+    }
+
+
+def fill_headers(invoices: DataFrame, legacy: Column | None = None) -> DataFrame:
+    """Fills the NULL header fields of legacy invoices from the line that their own columns hold.
+
+    ``legacy`` tells which rows these are; by default all.
+    """
+    _, _, total, cost, profit = _line_money()
+    legacy = F.lit(True) if legacy is None else legacy
+    return invoices.withColumns({c: F.when(legacy, F.coalesce(F.col(c), value)).otherwise(F.col(c))
+                                 for c, value in _header_values(F.col("quantity_sold"), total, cost, profit).items()})
+
+
 def backfill_sale_headers(invoices: DataFrame, new_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(filled header fields of the selected invoices, the new invoices table).
 
@@ -116,24 +151,8 @@ def backfill_sale_headers(invoices: DataFrame, new_lines: DataFrame) -> tuple[Da
                          F.col("line_cost").alias("_c"), F.col("line_profit").alias("_p"))
     j = invoices.join(l, "id", "left")
     sel = F.coalesce(F.col("_sel"), F.lit(False))
-
-    def fill(c: str, value):
-        return F.when(sel, F.coalesce(F.col(c), value)).otherwise(F.col(c))
-
-    filled = {
-        "invoice_number": fill("invoice_number", invoice_number(F.col("id"))),
-        "customer_type": fill("customer_type", F.lit(WALK_IN)),
-        "customer_name": fill("customer_name", F.lit(WALK_IN)),
-        "total_quantity": fill("total_quantity", F.col("_q")),
-        "total_amount": fill("total_amount", F.col("_t")),
-        "total_cost": fill("total_cost", F.col("_c")),
-        "total_profit": fill("total_profit", F.col("_p")),
-        "payment_method": fill("payment_method", F.lit("Cash")),
-        "amount_paid": fill("amount_paid", F.col("_t")),
-        "balance": fill("balance", F.lit(0).cast(MONEY)),
-        "payment_status": fill("payment_status", F.lit("Paid")),
-        "created_at": fill("created_at", F.col("sale_date").cast("timestamp_ntz")),
-    }
+    filled = {c: F.when(sel, F.coalesce(F.col(c), value)).otherwise(F.col(c))
+              for c, value in _header_values(*map(F.col, ("_q", "_t", "_c", "_p"))).items()}
     table = j.select(*[filled[c].alias(c) if c in filled else F.col(c) for c in invoices.columns])
     report = j.filter(sel).select(F.col("id").alias("sale_id"),
                                   *[filled[c].alias(c) for c in filled])
