@@ -29,6 +29,15 @@ def test_a_small_tenant_has_one_file_and_a_large_one_several_in_order(spark, tmp
     assert spark.read.options(**CSV_READ).csv(str(tmp_path / "out")).count() == 4000
 
 
+def test_several_tasks_write_the_files_of_many_small_tenants(spark, tmp_path):
+    """Made-up rows of 60 tenants."""
+    rows = spark.range(600).select((F.col("id") % 60).alias("business_id"), F.col("id").alias("sale_id"))
+    export_csv(rows, str(tmp_path / "out"), partition_by="business_id", order={"sale_id": "desc"})
+    files = list((tmp_path / "out").glob("business_id=*/*.csv"))
+    assert len(files) == len({f.parent for f in files}) == 60
+    assert len({f.name.split("-")[1] for f in files}) >= spark.sparkContext.defaultParallelism
+
+
 def test_a_header_backfill_moves_only_the_invoices_it_fills(spark, small_dir, tmp_path, monkeypatch):
     """Made-up sales, of which one in 2,000 has no lines."""
     for name in set(LEDGER_TABLES) - {"invoices", "sale_items"}:
